@@ -1,0 +1,11 @@
+"""Large constants for use in expressions."""
+
+import json
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """A nested literal, sent as one JSON string that Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
