@@ -11,6 +11,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 TOKEN = r"[\p{L}\p{N}]+"
 GAP = r"[^\p{L}\p{N}]+"
 _SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
+SENTENCE_BREAK = f"(?<=[.!?]){_SPACE_RUN}"
 
 
 def trim_padding(text: Column | str) -> Column:
@@ -44,7 +45,7 @@ def sentences(text: Column | str) -> Column:
     Dots inside links and numbers therefore do not cut. A blank text has no sentences.
     """
     stripped = F.btrim(text, F.lit(WHITE_SPACE))
-    return F.array_remove(F.split(stripped, f"(?<=[.!?]){_SPACE_RUN}"), "")
+    return F.array_remove(F.split(stripped, SENTENCE_BREAK), "")
 
 
 def tokens(text: Column | str) -> Column:
@@ -52,12 +53,12 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN), 0)
 
 
-def split_pieces(text: Column | str) -> Column:
+def split_pieces(text: Column | str, token: str = TOKEN, gap: str = GAP) -> Column:
     """Cut a text into gaps and tokens, losing nothing. Tokens are at the odd indexes.
 
     A space is put in front so that the first piece is always a gap; `join_pieces` takes it off.
     """
-    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"{TOKEN}|{GAP}"), 0)
+    return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"{gap}|{token}"), 0)
 
 
 def join_pieces(pieces: Column | str) -> Column:
@@ -69,3 +70,9 @@ def parse_count(text: Column | str) -> Column:
     """Read a count: padded ASCII digits with an optional sign that fit 64 bits, otherwise null."""
     pattern = r"\A[\x00-\x20]*+([+-]?[0-9]++)[\x00-\x20]*+\z"
     return F.regexp_extract(text, pattern, 1).try_cast("bigint")
+
+
+def file_name(uri: Column | str) -> Column:
+    """The last part of a file's URI, with percent escapes undone."""
+    name = F.substring_index(uri, "/", -1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -16,7 +16,7 @@ from postlens.functions.hashing import token_positions
 from postlens.functions.strings import is_blank, parse_count
 from postlens.functions.unicode import casefold
 from postlens.ml.encodings import ENCODING, feature_vector, is_usable_vector
-from postlens.ml.transformer import Transformer
+from postlens.ml.transformer import Transformer, is_remote
 from postlens.operators.normalization import Normalizer
 from postlens.schemas import COUNT_COLUMNS
 
@@ -103,8 +103,8 @@ class CustomEncoder(Encoder):
 class TransformerEncoder(Encoder):
     """A pretrained transformer's last hidden state at the first token.
 
-    ``folder`` holds ``model.onnx`` and ``tokenizer.json``, and must be readable on every executor:
-    a shared mount, or a folder sent along with ``spark-submit --archives``. ``uncased`` folds the
+    ``folder`` holds ``model.onnx`` and ``tokenizer.json``. A plain path must be valid on every
+    executor, while a folder in HDFS or an object store is copied to them. ``uncased`` folds the
     text by the Turkish rule first, which the tokenizers of uncased models do not do themselves.
     """
 
@@ -115,7 +115,10 @@ class TransformerEncoder(Encoder):
     name = "transformer"
 
     def encode(self, posts: DataFrame, text: str = "tweet_text") -> DataFrame:
-        network = CustomEncoder(self.name, partial(Transformer, self.folder, self.max_tokens), self.size)
+        if is_remote(self.folder):
+            posts.sparkSession.sparkContext.addFile(self.folder, recursive=True)
+        load = partial(Transformer, self.folder, self.max_tokens)
+        network = CustomEncoder(self.name, load, self.size)
         prepared = posts.withColumn("_input", casefold(text) if self.uncased else F.col(text))
         return network.encode(prepared, "_input").drop("_input")
 

@@ -9,6 +9,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, fields, replace
 from functools import reduce
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,6 +108,18 @@ def load_detector(spark: SparkSession, path: str, custom: Sequence[Encoder] = ()
     return detectors[0]
 
 
+def load_mllib_classifier(path: str) -> Classifier:
+    """The winner of a saved ``TrainValidationSplitModel`` over a logistic regression."""
+    best = TrainValidationSplitModel.load(path).bestModel
+    if isinstance(best, PipelineModel):
+        if len(best.stages) != 1:
+            raise ValueError("a pipeline that transforms its features cannot be imported")
+        best = best.stages[0]
+    coefficients = tuple(best.coefficients.toArray().tolist())
+    settings = best.getThreshold(), best.getRegParam(), best.getMaxIter()
+    return Classifier(best.intercept, coefficients, *settings)
+
+
 def score_with_saved(
     posts: DataFrame,
     path: str,

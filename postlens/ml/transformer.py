@@ -3,9 +3,10 @@
 import os
 import sys
 from collections.abc import Iterator, Sequence
+from urllib.parse import urlparse
 
 import numpy as np
-from pyspark import cloudpickle
+from pyspark import SparkFiles, cloudpickle
 
 # Sent to the workers with each job, so that they do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -13,6 +14,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TOKENS_PER_RUN = 4096
 
 
+def is_remote(folder: str) -> bool:
+    """Whether a folder has to be fetched before a worker can open its files."""
+    return urlparse(folder).scheme not in ("", "file")
+
+
 class Transformer:
     """Maps a batch of texts to the last hidden state of each one's first token.
 
@@ -24,6 +30,8 @@ class Transformer:
         import onnxruntime
         from tokenizers import Tokenizer
 
+        path = urlparse(folder).path.rstrip("/")
+        folder = SparkFiles.get(os.path.basename(path)) if is_remote(folder) else path
         self._tokenizer = Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()

@@ -100,9 +100,12 @@ def estimate_account_counts(records: DataFrame, precision: int = 14) -> DataFram
     per_dump = records.groupBy("source_file").agg(
         F.count("*").alias("n_posts"), F.hll_sketch_agg(account, precision).alias("sketch")
     )
-    return per_dump.rollup("source_file").agg(
-        F.sum("n_posts").alias("n_posts"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("accounts_estimate"),
+    overall = per_dump.agg(
+        F.coalesce(F.sum("n_posts"), F.lit(0)).alias("n_posts"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+    return per_dump.unionByName(overall, allowMissingColumns=True).select(
+        "source_file", "n_posts", F.hll_sketch_estimate("sketch").alias("accounts_estimate")
     )
 
 

@@ -55,7 +55,7 @@ def running_totals(
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumns(running | totals)
         .where(F.isnull("_opening"))
-        .drop("_slice", "_opening")
+        .select(*rows.columns, *running, *totals)
     )
 
 

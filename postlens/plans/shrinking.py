@@ -4,8 +4,6 @@ Kept lines are copied as they are. Every field survives, including those that no
 and no pass over the archive is spent on inferring a schema.
 """
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +22,10 @@ def shrink_lines(lines: DataFrame, language: str = LANGUAGE) -> DataFrame:
     return original_messages(messages, language).select("day", "hour", "line")
 
 
-def shrink_archive(
-    spark: SparkSession,
-    archive: str,
-    target: str,
-    language: str = LANGUAGE,
-    hours: Collection[Hour] | None = None,
-) -> None:
-    """Shrink all hours, or the given ones. Only the hours that get posts are replaced."""
+def shrink_archive(spark: SparkSession, archive: str, target: str, language: str = LANGUAGE) -> None:
+    """Shrink all hours in one scan. Of an earlier output, only hours that get posts are replaced."""
     require_separate(spark, archive, target)
-    write_hourly_json(shrink_lines(read_archive_lines(spark, archive, hours), language), target)
+    write_hourly_json(shrink_lines(read_archive_lines(spark, archive), language), target)
 
 
 def refresh_shrunk_archive(
@@ -54,6 +46,7 @@ def refresh_shrunk_archive(
         changed = current.exceptAll(spark.read.schema(current.schema).parquet(manifest))
     redone = sorted(Hour(row.day, row.hour) for row in changed.collect())
     if redone:
-        shrink_archive(spark, archive, target, language, redone)
+        lines = read_archive_lines(spark, archive, redone)
+        write_hourly_json(shrink_lines(lines, language), target)
         current.write.mode("overwrite").parquet(manifest)
     return redone

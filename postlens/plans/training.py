@@ -147,7 +147,7 @@ def train_on_posts(
     detector, best = Detector(encoder, tuning.classifier), tuning.best
     save_detector(spark, detector, model_path)
     tested = score_encoded(examples.where(F.col("split") == TEST), tuning.classifier)
-    FileSystem(spark, roc_path).write_text(roc_path, metrics.roc_line(tested).first().curve)
+    FileSystem(spark, roc_path).write(roc_path, metrics.roc_line(tested).first().curve.encode())
 
     report = TrainingReport(
         n_pos=n_pos,

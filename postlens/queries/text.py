@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import strings, unicode
-from postlens.ml.encoders import NormalizingEncoder, TokenEncoder
+from postlens.ml.encoders import NormalizingEncoder, TokenEncoder, TransformerEncoder
 from postlens.ml.encodings import ENCODING
-from postlens.operators import normalization
+from postlens.operators import morphology, normalization
 from postlens.operators.curation import is_complete, text_record
 from postlens.operators.sampling import with_text
 from postlens.queries import sql_terms as terms
@@ -104,6 +104,13 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized.select("post_id", "normalized")
 
 
+def normalize_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with informal Turkish corrected by a spelling model learnt from all posts."""
+    posts = _posts(spark, data_dir)
+    corrected = morphology.correct_spelling(posts, morphology.learn_spelling(posts))
+    return corrected.select("post_id", "corrected", "n_corrected")
+
+
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ones are among each post's 768 features, for the cased and the uncased encoder."""
     encodings = [
@@ -120,6 +127,14 @@ def embed_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("post_id", F.col(ENCODING).alias("positions"))
 
 
+def embed_with_transformer(
+    spark: SparkSession, data_dir: str, model_folder: str, uncased: bool = False
+) -> DataFrame:
+    """Every post's 768 ``features`` from the exported transformer in ``model_folder``."""
+    encoded = TransformerEncoder(model_folder, uncased).encode(with_text(_posts(spark, data_dir)))
+    return encoded.select("post_id", F.col(ENCODING).alias("features"))
+
+
 def lexicon_normalizer(spark: SparkSession, data_dir: str) -> normalization.Normalizer:
     """The default normaliser, with the data folder's spelling lexicon."""
     return normalization.Normalizer(lexicon=read_table(spark, data_dir, "spelling_lexicon"))

@@ -4,12 +4,14 @@ Both are read as raw lines, so that a job parses only the members it needs and c
 without losing a field. Spark splits bzip2 files, so one very busy hour is read by many tasks.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.defaults import ALL_HOURS
+from postlens.functions.strings import file_name
 from postlens.schemas import Hour
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.tables import ANY_FILE_AGE
@@ -35,25 +37,23 @@ def read_archive_lines(
 
     Files of other hours are never opened, and hours without files are skipped.
     """
-    files = spark.read.options(**_LOOKUP_OPTIONS).text(_day_folders(spark, root, hours))
+    folders, pattern = _select(spark, root, hours)
+    files = spark.read.options(**_LOOKUP_OPTIONS).text(folders)
     path = F.col("_metadata.file_path")
-    return files.where(_in_hours(path, hours)).select(*_location(path), F.col("value").alias("line"))
+    return files.where(path.rlike(pattern)).select(*_location(path), F.col("value").alias("line"))
 
 
 def list_archive_files(
     spark: SparkSession, root: str, hours: Collection[Hour] | None = None
 ) -> DataFrame:
     """List ``day, hour, file_name, n_bytes, modified_at`` without opening any file."""
-    reader = spark.read.format("binaryFile").options(**_LOOKUP_OPTIONS)
+    folders, pattern = _select(spark, root, hours)
+    files = spark.read.options(**_LOOKUP_OPTIONS).load(folders, "binaryFile")
     path = F.col("path")
-    return (
-        reader.load(_day_folders(spark, root, hours))
-        .where(_in_hours(path, hours))
-        .select(
-            *_location(path),
-            F.col("length").alias("n_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
+    return files.where(path.rlike(pattern)).select(
+        *_location(path),
+        F.col("length").alias("n_bytes"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
@@ -81,23 +81,23 @@ def read_hourly_json(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned_lines(spark, root, "day string, hour string")
 
 
-def _day_folders(spark: SparkSession, root: str, hours: Collection[Hour] | None) -> list[str]:
+def _select(spark: SparkSession, root: str, hours: Collection[Hour] | None) -> tuple[list[str], str]:
+    """The day folders to list, and a pattern for the paths of the wanted files in them.
+
+    Spark applies a test on the path alone to its file listing, before it reads anything.
+    """
     files = FileSystem(spark, root)
     if not files.exists(root):
         raise FileNotFoundError(f"no archive at {root}")
-    folders = files.glob(f"{root}/{_TWO_DIGITS}")
-    if hours is None:
-        return folders
-    days = {hour.day for hour in hours}
-    return [folder for folder in folders if folder[-2:] in days]
-
-
-def _in_hours(path: Column, hours: Collection[Hour] | None) -> Column:
-    """A test on the path alone, which Spark applies to the file listing before it reads."""
-    below_root = F.substring_index(path, "/", -3)
-    if hours is None:
-        return below_root.rlike(r"\A\d\d/\d\d/")
-    return F.substring_index(below_root, "/", 2).isin([f"{day}/{hour}" for day, hour in hours])
+    folders, wanted = files.glob(f"{root}/{_TWO_DIGITS}"), r"\d\d/\d\d"
+    if hours is not None:
+        by_day = defaultdict(list)
+        for day, hour in sorted(hours):
+            by_day[day].append(hour)
+        folders = [folder for folder in folders if folder[-2:] in by_day]
+        wanted = "|".join(f"{day}/(?:{'|'.join(some)})" for day, some in by_day.items())
+    depth = len([part for part in files.qualified(root).split("/") if part])
+    return folders, rf"\A(?:[^/]++/++){{{depth}}}(?:{wanted})/[^/]++\z"
 
 
 def _location(path: Column) -> list[Column]:
@@ -105,5 +105,5 @@ def _location(path: Column) -> list[Column]:
     return [
         F.substring(below_root, 1, 2).alias("day"),
         F.substring(below_root, 4, 2).alias("hour"),
-        F.substring_index(path, "/", -1).alias("file_name"),
+        file_name(path).alias("file_name"),
     ]

@@ -6,20 +6,32 @@ character, and a record ends at LF or CRLF outside quotes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from postlens.functions.strings import parse_count
+from postlens.functions.strings import file_name, parse_count
 from postlens.schemas import CANONICAL_COLUMNS, COUNT_COLUMNS, DUMP_COLUMNS
+from postlens.sources.large_csv import find_records
 from postlens.sources.tables import ANY_FILE_AGE
 
 # Left to detect the line ending, Spark would also rewrite CRLF inside quoted text. So records are
 # always cut at LF, and `_without_record_ends` takes off the CR that this leaves behind.
-_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
+_READ_OPTIONS = {
+    "header": True,
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    # The default for this is NUL, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 # With a null marker that no file holds, only an unquoted empty field is read as null.
 _KEEP_EMPTY_OPTIONS = {"nullValue": "\uffffnull\uffff"}
 
+MIN_SPLIT_BYTES = 256 * 2**20
+# Dividing a file takes about this many times the work of reading it whole.
+_SPLIT_COST = 3
+
 WRITE_OPTIONS = {
     "header": True,
     "quoteAll": True,
@@ -30,25 +42,42 @@ WRITE_OPTIONS = {
 
 
 def read_csv(
-    spark: SparkSession, path: str, file_column: str | None = None, keep_empty: bool = False
+    spark: SparkSession,
+    path: str,
+    file_column: str | None = None,
+    keep_empty: bool = False,
+    min_split_bytes: int = MIN_SPLIT_BYTES,
 ) -> DataFrame:
     """Read a file, folder or pattern of files that share a header, with all columns as strings.
 
     Values are neither trimmed nor converted. Short records are filled with nulls and long ones are
     cut. Empty fields are null, but with ``keep_empty`` a quoted one is the empty string.
     ``file_column`` names an extra first column for the name of each record's file.
+
+    A file above ``min_split_bytes`` that would keep one core busy long after the others have
+    finished is divided among many tasks; see `postlens.sources.large_csv`.
     """
     options = _READ_OPTIONS | (_KEEP_EMPTY_OPTIONS if keep_empty else {})
-    columns = [name.removesuffix("\r") for name in spark.read.options(**options).csv(path).columns]
-    records = spark.read.schema(_strings(columns)).options(**options).csv(path)
-    return _without_record_ends(records, file_column)
+    header = spark.read.options(**options).csv(path).columns
+    schema = _strings([name.removesuffix("\r") for name in header])
+    files = spark.read.schema(schema).options(**options).csv(path)
+    stragglers = _stragglers(files, path, min_split_bytes)
+    if stragglers is None:
+        return _name_files(_without_record_ends(files), file_column)
+
+    found, covered = find_records(spark, path, stragglers)
+    record = F.regexp_replace("record", r"\r\z", "")
+    fields = F.from_csv(record, schema.toDDL(), options).alias("fields")
+    divided = found.where(~F.col("record").isin("", "\r")).select("file", fields)
+    whole = _without_record_ends(files.where(~F.col("_metadata.file_path").isin(covered)))
+    return _name_files(whole.union(divided.select("file", "fields.*")), file_column)
 
 
 def stream_dumps(spark: SparkSession, folder: str, file_column: str | None = None) -> DataFrame:
-    """Follow a folder of post dumps, reading each new file once, as `read_csv` would."""
+    """Follow a folder of post dumps, reading each new file once, in a task of its own."""
     reader = spark.readStream.schema(_strings(DUMP_COLUMNS))
-    records = reader.options(**_READ_OPTIONS, **ANY_FILE_AGE).csv(folder)
-    return _without_record_ends(records, file_column)
+    files = reader.options(**_READ_OPTIONS, **ANY_FILE_AGE).csv(folder)
+    return _name_files(_without_record_ends(files), file_column)
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -72,9 +101,28 @@ def _strings(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _without_record_ends(records: DataFrame, file_column: str | None) -> DataFrame:
-    """Drop empty CRLF lines, and the CR after a record's last field if that was not quoted."""
-    names = ["`" + name.replace("`", "``") + "`" for name in records.columns]
+def _stragglers(files: DataFrame, path: str, min_bytes: int) -> Column | None:
+    """A test for the files that are worth dividing, or None if there are none."""
+
+    def splittable_above(n_bytes: int) -> Column:
+        plain = F.col("_metadata.file_name").rlike(r"(?i)\.(csv|txt|bz2)\z")
+        return plain & (F.col("_metadata.file_size") > n_bytes)
+
+    if files.where(splittable_above(min_bytes)).isEmpty():
+        return None
+    spark = files.sparkSession
+    total = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    fair_share = total // spark.sparkContext.defaultParallelism
+    test = splittable_above(max(min_bytes, _SPLIT_COST * fair_share))
+    return None if files.where(test).isEmpty() else test
+
+
+def _without_record_ends(files: DataFrame) -> DataFrame:
+    """Drop empty CRLF lines, and the CR after a record's last field if that was not quoted.
+
+    The result starts with the path of each record's file.
+    """
+    names = ["`" + name.replace("`", "``") + "`" for name in files.columns]
 
     def is_last(index: int) -> str:
         return " AND ".join(f"{name} IS NULL" for name in names[index + 1 :]) or "true"
@@ -84,6 +132,10 @@ def _without_record_ends(records: DataFrame, file_column: str | None) -> DataFra
                 nullif(replace({name}, '\r'), ''), {name}) AS {name}"""
         for index, name in enumerate(names)
     ]
-    if file_column:
-        fields.insert(0, f"url_decode(replace(_metadata.file_name, '+', '%2B')) AS `{file_column}`")
-    return records.where(rf"NOT ({names[0]} <=> '\r' AND {is_last(0)})").selectExpr(*fields)
+    records = files.where(rf"NOT ({names[0]} <=> '\r' AND {is_last(0)})")
+    return records.selectExpr("_metadata.file_path AS _path", *fields)
+
+
+def _name_files(records: DataFrame, file_column: str | None) -> DataFrame:
+    names = [file_name("_path").alias(file_column)] if file_column else []
+    return records.select(*names, "*").drop("_path")

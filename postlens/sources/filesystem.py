@@ -30,11 +30,11 @@ class FileSystem:
         matches = self._files.globStatus(self._path(pattern)) or []
         return [match.getPath().toString() for match in matches]
 
-    def write_text(self, path: str, text: str = "") -> None:
+    def write(self, path: str, content: bytes = b"") -> None:
         """Create or overwrite one small file, along with its folder."""
         stream = self._files.create(self._path(path), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -1,0 +1,134 @@
+"""Finding the records of a very large multi-line CSV file with many tasks.
+
+A line break may be data, so Spark gives such a file to a single task, and one monthly dump can hold
+up a whole job. Here the file is read as plain lines in ordinary splits instead. A record ends at a
+line break after an even number of quotes, so a task only has to know whether its split begins
+inside a quoted field. It guesses that from the lines themselves. Afterwards every guess is checked
+against how the split before it ended, and a file that fails the check is left to Spark's reader.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from postlens.workspace import materialize
+
+# Sent to the workers with each job, so that they do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_FIELD = r'(?:(?:"[^"]*")+|[^",]*)'
+_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD})*\r?\z"
+
+# A row is either a whole record, or the summary of a split: where it starts, the end of a record
+# that began earlier (head), the start of one that ends later (tail), and whether all went well.
+_FINDINGS = pa.schema(
+    {
+        "file": pa.string(),
+        "record": pa.binary(),
+        "start": pa.int64(),
+        "head": pa.binary(),
+        "tail": pa.binary(),
+        "sound": pa.bool_(),
+    }
+)
+
+
+def find_records(spark: SparkSession, path: str, files: Column) -> tuple[DataFrame, list[str]]:
+    """Cut the files that pass a test on ``_metadata`` into unparsed records, without headers.
+
+    Returns the ``file, record`` rows, and the paths of the files that they cover.
+    """
+    lines = (
+        spark.read.text(path, lineSep="\n")
+        .where(files)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.col("value").cast("binary").alias("line"),
+        )
+    )
+    findings = materialize(lines.mapInArrow(_scan_task, from_arrow_schema(_FINDINGS)))
+
+    in_file = Window.partitionBy("file").orderBy("start")
+    tail_before, is_last = F.lag("tail").over(in_file), F.lead("start").over(in_file).isNull()
+    joined = F.concat(tail_before, F.lit(b"\n"), "head")
+    fits = (
+        F.col("sound")
+        & (tail_before.isNull() == F.isnull("head"))
+        & ~(is_last & F.isnotnull("tail"))
+        & F.coalesce(joined.cast("string").rlike(_WELL_FORMED), F.lit(True))
+    )
+    splits = findings.where(F.isnotnull("start"))
+    seams = materialize(splits.select("file", joined.alias("record"), fits.alias("fits")))
+    verdicts = seams.groupBy("file").agg(F.bool_and("fits").alias("fits"))
+    covered = [row.file for row in verdicts.where("fits").collect()]
+
+    records = findings.select("file", "record").union(seams.select("file", "record"))
+    records = records.where(F.isnotnull("record") & F.col("file").isin(covered))
+    return records.withColumn("record", F.col("record").cast("string")), covered
+
+
+def _scan_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (file, start), runs in groupby(_runs_by_split(batches), key=lambda run: run[0]):
+        for found in _scan_split(start, (lines for _, lines in runs)):
+            size = len(next(iter(found.values())))
+            blank = {field.name: pa.nulls(size, field.type) for field in _FINDINGS}
+            yield pa.record_batch(blank | found | {"file": pa.repeat(file, size)}, schema=_FINDINGS)
+
+
+def _runs_by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Array]]:
+    """Cut batches where one split ends and the next begins, since a task may read several."""
+    for batch in batches:
+        files, starts, lines = batch.columns
+        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        cuts = [0, *(index + 1 for index in pc.indices_nonzero(changes).to_pylist()), len(batch)]
+        for first, end in zip(cuts, cuts[1:]):
+            yield (files[first].as_py(), starts[first].as_py()), lines[first:end].cast(pa.binary())
+
+
+def _scan_split(start: int, runs: Iterable[pa.Array]) -> Iterator[dict]:
+    pending, head, sound = pa.array([], pa.binary()), None, True
+    header_due, inside = start == 0, None
+    for run in runs:
+        if inside is None:
+            inside = start > 0 and _begins_inside_quotes(run)
+        records, pending = _assemble(pa.concat_arrays([pending, run]), inside)
+        if len(records) and inside:
+            head, records, inside = records[0].as_py(), records[1:], False
+        if len(records) and header_due:
+            sound, records, header_due = bool(records[0].as_py()), records[1:], False
+        sound = sound and _is_well_formed(records).false_count == 0
+        yield {"record": records}
+    tail = b"\n".join(pending.to_pylist()) if len(pending) else None
+    sound = sound and not inside and not header_due
+    yield {"start": [start], "head": [head], "tail": [tail], "sound": [sound]}
+
+
+def _begins_inside_quotes(lines: pa.Array) -> bool:
+    """Whether more of the lines make well-formed records once an opening quote is put first."""
+
+    def explained_bytes(candidate: pa.Array) -> int:
+        records, _ = _assemble(candidate)
+        sizes = pc.binary_length(records.filter(_is_well_formed(records))).to_numpy()
+        return int(sizes.sum()) + len(sizes)
+
+    return explained_bytes(pa.concat_arrays([pa.array([b'"']), lines])) > explained_bytes(lines)
+
+
+def _assemble(lines: pa.Array, inside: bool = False) -> tuple[pa.Array, pa.Array]:
+    """The records that end within ``lines``, and the lines that are left over."""
+    quotes = np.cumsum(pc.count_substring(lines, '"').to_numpy()) + inside
+    bounds = np.concatenate([[0], np.flatnonzero(quotes % 2 == 0) + 1]).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, lines), b"\n"), lines[bounds[-1] :]
+
+
+def _is_well_formed(records: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(records, _WELL_FORMED)

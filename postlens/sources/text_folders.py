@@ -88,7 +88,7 @@ def write_hour_folders(lines: DataFrame, root: str, hours: Collection[Hour]) ->
 
         def seal(hour: Hour) -> tuple[str, str]:
             name = "_".join(hour)
-            files.write_text(f"{staging}/folder={name}/{COMMIT_MARKER}")
+            files.write(f"{staging}/folder={name}/{COMMIT_MARKER}")
             return f"{staging}/folder={name}", f"{root}/{name}"
 
         def move(hour: Hour) -> None:

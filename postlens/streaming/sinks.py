@@ -46,7 +46,7 @@ class KeyedTable:
         updates.withColumn("shard", shard.cast("string")).write.parquet(changes, "overwrite")
         if not files.exists(complete):
             self._merged(self._read(spark, changes)).write.parquet(shards, "overwrite")
-            files.write_text(complete)
+            files.write(complete)
         writer = self._read(spark, shards).hint("rebalance", "shard").write.partitionBy("shard")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 

@@ -1,10 +1,17 @@
 """Helpers that the tests share."""
 
+import bz2
+import contextlib
+import csv
+import io
+import json
 import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from postlens.schemas import DUMP_COLUMNS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>"}
 
@@ -59,3 +66,61 @@ def _same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-14)
     return got == wanted
+
+
+@contextlib.contextmanager
+def setting(spark: SparkSession, name: str, value):
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def write_files(root: Path, contents: dict[str, str]) -> str:
+    """Write text files below ``root`` byte for byte, compressing those whose name asks for it."""
+    for name, text in contents.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(bz2.compress(text.encode()) if name.endswith(".bz2") else text.encode())
+    return str(root)
+
+
+def snapshot(root: Path) -> dict[str, tuple]:
+    """Every file below ``root``, with its content and the time it was written."""
+    files = (path for path in root.rglob("*") if path.is_file())
+    return {str(path): (path.read_bytes(), path.stat().st_mtime_ns) for path in files}
+
+
+def stored_text(folder: Path) -> str:
+    """The data files of an output folder, end to end."""
+    return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+
+
+def stored_lines(folder: Path) -> list[str]:
+    return sorted(stored_text(folder).split("\n")[:-1])
+
+
+def post_line(text: str | None, verified: bool | None = True, **members) -> str:
+    """An archive line with a post that is made up for the tests."""
+    user = {"id": 1, "followers_count": 10, "friends_count": 20, "verified": verified}
+    return json.dumps({"id": 1, "lang": "tr", "text": text, "user": user} | members) + "\n"
+
+
+def dump_text(*records: dict) -> str:
+    """A dump of made-up records, which pass the extraction filters unless they say otherwise."""
+    passing = {"tweet_language": "tr", "is_retweet": "false", "tweet_time": "2020-01-05 10:00"}
+    content = io.StringIO()
+    writer = csv.DictWriter(content, DUMP_COLUMNS)
+    writer.writeheader()
+    writer.writerows(passing | record for record in records)
+    return content.getvalue()
