@@ -53,9 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="command")
     for job in COMMANDS:
         description = inspect.getdoc(job).replace("`", "")
-        command = choices.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        name, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
+        command = choices.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
@@ -79,7 +78,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     elif isinstance(default, bool):
         command.add_argument(option, action="store_true")
     elif isinstance(default, tuple):
-        command.add_argument(option, nargs="+", default=default, help="default: " + " ".join(default))
+        shown = " ".join(default)
+        command.add_argument(option, nargs="+", default=default, help=f"default: {shown}")
     else:
         is_number = int in (parameter.annotation, *typing.get_args(parameter.annotation))
         kind = int if is_number else str

@@ -80,8 +80,12 @@ def score_posts(
     target: str,
     file_format: str = "csv",
     text_column: str = "tweet_text",
+    encoders: tuple[str, ...] = (),
 ) -> None:
-    """Overwrite a Parquet table with scored posts, read from csv, text, parquet or json files."""
+    """Overwrite a Parquet table with scored posts, read from csv, text, parquet or json files.
+
+    All models at the path are applied, or only those that were saved with one of ``encoders``.
+    """
     for source in (model_path, posts):
         require_separate(spark, source, target)
     if file_format == "csv":
@@ -90,7 +94,8 @@ def score_posts(
         table = spark.read.text(posts).toDF(text_column)
     else:
         table = spark.read.load(posts, file_format)
-    store.score_with_saved(table, model_path, text=text_column).write.parquet(target, "overwrite")
+    scored = store.score_with_saved(table, model_path, encoders or None, text_column)
+    scored.write.parquet(target, "overwrite")
 
 
 def score_archive(

@@ -68,8 +68,8 @@ def join_pieces(pieces: Column | str) -> Column:
 
 def parse_count(text: Column | str) -> Column:
     """Read a count: padded ASCII digits with an optional sign that fit 64 bits, otherwise null."""
-    pattern = r"\A[\x00-\x20]*+([+-]?[0-9]++)[\x00-\x20]*+\z"
-    return F.regexp_extract(text, pattern, 1).try_cast("bigint")
+    is_number = F.regexp_like(text, F.lit(r"\A[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"))
+    return F.when(is_number, F.trim(text).try_cast("bigint"))
 
 
 def file_name(uri: Column | str) -> Column:

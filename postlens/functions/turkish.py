@@ -90,7 +90,8 @@ def analyses(word: Column | str) -> Column:
     The ending may be empty. It is given without Turkish letters, and is not checked for harmony.
     """
     plain, length = ascii_form(word), F.length(word)
-    cuts = F.sequence(F.least(F.greatest(length - _LONGEST_ENDING, F.lit(_SHORTEST_STEM)), length), length)
+    earliest_cut = F.greatest(length - _LONGEST_ENDING, F.lit(_SHORTEST_STEM))
+    cuts = F.sequence(F.least(earliest_cut, length), length)
 
     def cut_at(cut: Column) -> Column:
         return F.struct(F.left(word, cut).alias("stem"), F.substr(plain, cut + 1).alias("ending"))

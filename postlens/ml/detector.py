@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.literals import constant
+from postlens.functions.planning import constant
 from postlens.ml.encoders import Encoder
 from postlens.ml.encodings import ENCODING, Classifier, margins, prediction, probability
 
@@ -37,17 +37,22 @@ def score(posts: DataFrame, detectors: Sequence[Detector], text: str = "tweet_te
     for detector in detectors:
         by_encoder.setdefault(detector.encoder, []).append(detector)
 
-    scored, models = posts.withColumn("_margins", constant([], "array<double>")), []
-    for encoder, group in by_encoder.items():
-        encoded = encoder.encode(scored, text)
-        added = margins(encoded, [detector.classifier for detector in group])
-        scored = encoded.withColumn("_margins", F.concat("_margins", added)).drop(ENCODING)
-        models += [{"id": each.model_id, "threshold": each.classifier.threshold} for each in group]
-
+    columns = [f"_margins_{number}" for number in range(len(by_encoder))]
+    for name, (encoder, group) in zip(columns, by_encoder.items()):
+        encoded = encoder.encode(posts, text)
+        classifiers = [detector.classifier for detector in group]
+        posts = encoded.withColumn(name, margins(encoded, classifiers)).drop(ENCODING)
+
+    models = [
+        {"id": detector.model_id, "threshold": detector.classifier.threshold}
+        for group in by_encoder.values()
+        for detector in group
+    ]
     model = F.get(constant(models, "array<struct<id: bigint, threshold: double>>"), "_index")
-    each = scored.drop("margin").select("*", F.posexplode_outer("_margins").alias("_index", "margin"))
-    labelled = each.where(F.lit(bool(models))).withColumn("model_id", model["id"])
-    return _with_verdict(labelled, model["threshold"]).drop("_margins", "_index")
+    all_margins = F.concat(constant([], "array<double>"), *columns)
+    scored = posts.select("*", F.posexplode(all_margins).alias("_index", "_margin"))
+    scored = scored.withColumns({"model_id": model["id"], "margin": F.col("_margin")})
+    return _with_verdict(scored, model["threshold"]).drop("_index", "_margin", *columns)
 
 
 def score_encoded(examples: DataFrame, classifier: Classifier) -> DataFrame:

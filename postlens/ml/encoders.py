@@ -36,7 +36,7 @@ class Encoder(ABC):
 
 @dataclass(frozen=True)
 class TokenEncoder(Encoder):
-    """Marks the hashed position of every token. It needs no weights, and sees words, not meaning."""
+    """Marks the hashed position of every token. It needs no weights, but sees only words."""
 
     uncased: bool = False
     size: int = FEATURE_SIZE

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from postlens.defaults import FEATURE_SIZE
-from postlens.functions.literals import constant
+from postlens.functions.planning import constant
 
 ENCODING = "encoding"
 

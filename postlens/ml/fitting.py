@@ -84,13 +84,13 @@ class Fitter:
 
     def fit(self, reg_param: float, max_iter: int = MAX_ITERS[0], threshold: float = 0.5) -> Fit:
         """Fit to convergence or ``max_iter``. Without examples every post gets even odds."""
+        settings = threshold, reg_param, max_iter
         if self.n_rows == 0:
-            return Fit(Classifier(0.0, (0.0,) * self._size, threshold, reg_param, max_iter), None, 0)
+            return Fit(Classifier(0.0, (0.0,) * self._size, *settings), None, 0)
         model = LogisticRegression(regParam=reg_param, maxIter=max_iter).fit(self._examples)
         coefficients = tuple(model.coefficients.toArray().tolist())
         losses = model.summary.objectiveHistory
-        classifier = Classifier(model.intercept, coefficients, threshold, reg_param, max_iter)
-        return Fit(classifier, losses[-1], len(losses) - 1)
+        classifier = Classifier(model.intercept, coefficients, *settings)
 
     def fit_each_limit(self, reg_param: float, max_iters: Sequence[int]) -> dict[int, Fit]:
         """A fit for each iteration limit. One that converges early serves all higher limits."""
@@ -139,5 +139,6 @@ def tune(
 
 
 def _validate(examples: DataFrame, candidates: list[Classifier]) -> dict[Classifier, float | None]:
-    scored = examples.select("label", F.posexplode(margins(examples, candidates)).alias("candidate", "margin"))
-    return {candidates[row.candidate]: row.auc for row in exact_auc(scored, ["candidate"]).collect()}
+    each = F.posexplode(margins(examples, candidates)).alias("candidate", "margin")
+    areas = exact_auc(examples.select("label", each), ["candidate"])
+    return {candidates[row.candidate]: row.auc for row in areas.collect()}

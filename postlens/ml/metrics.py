@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.defaults import THRESHOLDS
-from postlens.functions.literals import constant
+from postlens.functions.planning import constant
 from postlens.ml.encodings import prediction
 from postlens.operators.ordering import running_totals
 from postlens.schemas import FLAGGED, VERIFIED
@@ -91,11 +91,14 @@ def estimate_auc(
     def weight(label: int) -> Column:
         return F.sum(F.when(F.col("label") == label, F.col("n")).otherwise(0))
 
-    counts = points.groupBy(*by, score).agg(weight(FLAGGED).alias("pos"), weight(VERIFIED).alias("neg"))
+    counts = points.groupBy(*by, score).agg(
+        weight(FLAGGED).alias("pos"), weight(VERIFIED).alias("neg")
+    )
     highest_first = Window.partitionBy(*by).orderBy(F.desc(score))
     area = _area(counts.withColumn("pos_running", F.sum("pos").over(highest_first)), by)
     # Every quantile carried the size of its whole class.
-    return area.withColumns({name: F.expr(f"{name} div {quantiles}") for name in ("n_pos", "n_neg")})
+    sizes = {name: F.expr(f"{name} div {quantiles}") for name in ("n_pos", "n_neg")}
+    return area.withColumns(sizes)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = (), score: str = "margin") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.defaults import LANGUAGE
-from postlens.functions.literals import constant
+from postlens.functions.planning import constant
 from postlens.functions.strings import strip_carriage_returns
 from postlens.operators.curation import in_language, parse_text_records
 from postlens.operators.messages import with_message

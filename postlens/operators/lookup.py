@@ -22,9 +22,10 @@ def lookup(
 
     The table is measured first and broadcast if it is small. If it is not, only the entries of the
     ``hot_keys`` most frequent keys are, and the remaining rows are joined by shuffle. No key among
-    those holds more than one in ``hot_keys`` of all rows.
+    those holds more than one in ``hot_keys`` of all rows. ``table`` is read more than once, so it
+    should be stored.
     """
-    on, table = list(on), materialize(table)
+    on = list(on)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), on, "left")

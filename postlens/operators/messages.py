@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.functions.planning import once
 from postlens.schemas import POST_FIELDS, message_type
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -21,9 +22,7 @@ def with_message(lines: DataFrame, fields: tuple[str, ...] = POST_FIELDS) -> Dat
     parsed = F.from_json(wrapped, f"pair array<{message_type(fields)}>", _STRICT_JSON)
     pair = F.col("_parsed.pair")
     message = F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
-    # Filters cannot move below a generator. Without it, each would parse the line again.
-    once = lines.withColumn("_parsed", F.explode(F.array(parsed)))
-    return once.withColumn("message", message).drop("_parsed")
+    return lines.withColumn("_parsed", once(parsed)).withColumn("message", message).drop("_parsed")
 
 
 def parse_messages(lines: DataFrame, fields: tuple[str, ...] = POST_FIELDS) -> DataFrame:

@@ -17,7 +17,7 @@ from postlens.functions import turkish
 from postlens.functions.strings import SENTENCE_BREAK, join_pieces, split_pieces
 from postlens.functions.unicode import casefold, unicode_normalize
 from postlens.operators.lookup import lookup
-from postlens.workspace import materialize
+from postlens.workspace import materialize, run_concurrently
 
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 # Links, mentions, hashtags, HTML entities and suffixes after an apostrophe are never corrected.
@@ -37,6 +37,10 @@ class SpellingModel:
     defaults: DataFrame
     contexts: DataFrame
 
+    def as_lexicon(self) -> DataFrame:
+        """The context-free corrections as ``variant, standard``, for a `Normalizer` to use."""
+        return self.defaults.selectExpr("word AS variant", "reading AS standard")
+
 
 def learn_spelling(posts: DataFrame, text: str = "tweet_text") -> SpellingModel:
     """Count words and word pairs in one scan, and derive the corrections that they support.
@@ -54,7 +58,8 @@ def learn_spelling(posts: DataFrame, text: str = "tweet_text") -> SpellingModel:
 
     ranked = readings.select("word", "reading", "n").unionByName(_reinflections(vocabulary))
     defaults = ranked.groupBy("word").agg(_likeliest("n").alias("reading"))
-    return SpellingModel(defaults, _contexts(pairs, readings))
+    tables = [defaults, _contexts(pairs, readings)]
+    return SpellingModel(*run_concurrently(posts.sparkSession, materialize, tables))
 
 
 def correct_spelling(
@@ -70,7 +75,8 @@ def correct_spelling(
         votes = model.contexts.where(F.col("side") == side).select(
             "word", F.col("neighbour").alias(side), F.struct("support", "reading").alias(f"_{side}")
         )
-        doubtful = lookup(doubtful.withColumn(side, turkish.ascii_form(side)), votes, ["word", side])
+        plain_neighbour = doubtful.withColumn(side, turkish.ascii_form(side))
+        doubtful = lookup(plain_neighbour, votes, ["word", side])
 
     reading = F.coalesce(F.greatest("_before", "_after")["reading"], "reading", "word")
     change = F.struct("slot", turkish.in_case_of("reading", "typed"))
@@ -134,7 +140,8 @@ def _informal_spellings(vocabulary: DataFrame) -> DataFrame:
         turkish.ascii_form("spoken"),
     )
     return (
-        vocabulary.select(F.col("word").alias("reading"), turkish.spoken_form("word").alias("spoken"), "n")
+        vocabulary.withColumnRenamed("word", "reading")
+        .withColumn("spoken", turkish.spoken_form("reading"))
         .select(F.explode(F.array_distinct(spellings)).alias("word"), "reading", "n")
         .where(F.col("word") != F.col("reading"))
     )
@@ -144,7 +151,9 @@ def _run_together(pairs: DataFrame) -> DataFrame:
     """Each repeated word pair that ends in a particle, as a reading of the two without a space."""
     apart = pairs.where((F.col("n") > 1) & F.isnotnull("before") & turkish.is_particle("word"))
     return apart.select(
-        F.concat("before", "word").alias("word"), F.concat_ws(" ", "before", "word").alias("reading"), "n"
+        F.concat("before", "word").alias("word"),
+        F.concat_ws(" ", "before", "word").alias("reading"),
+        "n",
     )
 
 
@@ -188,7 +197,7 @@ def _contexts(pairs: DataFrame, readings: DataFrame) -> DataFrame:
     )
     support = F.sum("n") - (F.col("word") == F.col("reading")).cast("int")
     return (
-        lookup(sides, spellings, ["reading"])
+        lookup(sides, materialize(spellings), ["reading"])
         .withColumn("word", F.explode("spellings"))
         .groupBy("word", "side", turkish.ascii_form("neighbour").alias("neighbour"), "reading")
         .agg(support.alias("support"))

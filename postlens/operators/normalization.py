@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.literals import constant
+from postlens.functions.planning import constant
 from postlens.functions.strings import (
     collapse_whitespace,
     join_pieces,
@@ -22,6 +22,7 @@ from postlens.functions.unicode import (
     unicode_normalize,
 )
 from postlens.operators.lookup import lookup
+from postlens.workspace import materialize
 
 MAX_INLINE_ENTRIES = 20_000
 _MAX_INLINE_ENTRY_BYTES = 256
@@ -51,14 +52,17 @@ class Lexicon:
             .agg(F.min("standard").alias("standard"))
         )
 
-    def correct(self, posts: DataFrame, text: str, output: str, count: str | None = None) -> DataFrame:
+    def correct(
+        self, posts: DataFrame, text: str, output: str, count: str | None = None
+    ) -> DataFrame:
         """Replace each matching token once, leaving all else as it is. ``count`` gets how many."""
         if self._buckets is None:
             posts, standard_of = self._join_standards(posts, text)
         else:
             standard_of = self._inline_standard
-        found = F.transform("_pieces", lambda piece, index: F.when(index % 2 == 1, standard_of(piece)))
-        results = {output: join_pieces(F.zip_with("_found", "_pieces", lambda a, b: F.coalesce(a, b)))}
+        found = F.transform("_pieces", lambda piece, at: F.when(at % 2 == 1, standard_of(piece)))
+        replaced = F.zip_with("_found", "_pieces", lambda new, old: F.coalesce(new, old))
+        results = {output: join_pieces(replaced)}
         if count:
             n_found = F.array_size(F.array_compact("_found"))
             results[count] = F.coalesce(n_found, F.lit(0)).cast("bigint")
@@ -103,13 +107,14 @@ class Lexicon:
             .distinct()
             .withColumn("variant", casefold("token", self._turkish))
         )
+        standards = F.map_from_entries(F.collect_list(F.struct("token", "standard")))
         per_text = (
-            lookup(words, self._standards, ["variant"])
+            lookup(words, materialize(self._standards), ["variant"])
             .where(F.isnotnull("standard"))
             .groupBy("_text_id")
-            .agg(F.map_from_entries(F.collect_list(F.struct("token", "standard"))).alias("_standards"))
+            .agg(standards.alias("_standards"))
         )
-        joined = lookup(keyed, per_text, ["_text_id"]).drop("_text_id")
+        joined = lookup(keyed, materialize(per_text), ["_text_id"]).drop("_text_id")
         return joined, lambda token: F.try_element_at("_standards", token)
 
 

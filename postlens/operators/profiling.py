@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import creation_month
-from postlens.functions.literals import constant
+from postlens.functions.planning import constant
 from postlens.functions.strings import parse_count
 from postlens.operators.ordering import median_of_ranks, value_ranks
 from postlens.schemas import COUNT_COLUMNS
@@ -33,7 +33,9 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def filter_funnel(rows: DataFrame, tests: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+def filter_funnel(
+    rows: DataFrame, tests: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
     """Count ``n_total`` and, under each test's name, the rows that pass it and all before it."""
     counts, passed = [F.count("*").alias("n_total")], F.lit(True)
     for name, test in tests.items():

@@ -135,21 +135,20 @@ def balance_classes(posts: DataFrame, key: str = "post_id", seed: int = SEED) ->
     return posts.withColumns({"n_min": F.lit(n_min).cast("bigint"), "kept": sampler.keep(n_min)})
 
 
-def with_post_ids(posts: DataFrame, copies_per_task: int = 100_000) -> DataFrame:
+def with_post_ids(posts: DataFrame, copies_per_block: int = 10_000) -> DataFrame:
     """Add a ``post_id`` to a table without a key: a hash of each row and its number among copies.
 
     Unlike a row number, it does not depend on file order. Copies are counted before the shuffle and
-    then restored, those of a very common row in blocks that go to different tasks.
+    restored in blocks that go to different tasks, so the result is evenly partitioned.
     """
-    columns = posts.columns
-    counted = posts.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    rare = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(1).cast("bigint"))
-    common = (
-        counted.where(copies > copies_per_task)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_task))))
+    columns, copies, first = posts.columns, F.col("_copies"), F.col("_first")
+    last = F.least(first + copies_per_block - 1, copies)
+    post_id = F.xxhash64(F.to_json(F.struct(*columns)), "_copy")
+    return (
+        posts.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_block))))
         .repartition(shuffle_tasks(posts.sparkSession), "_first", *columns)
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
+        .select(post_id.alias("post_id"), *columns)
     )
-    copy = F.explode(F.sequence(first, F.least(first + copies_per_task - 1, copies)))
-    post_id = F.xxhash64(F.to_json(F.struct(*columns)), "_copy")
-    return rare.union(common).withColumn("_copy", copy).select(post_id.alias("post_id"), *columns)

@@ -1,6 +1,6 @@
 """Jobs that build line corpora: text folders with one post or record per line."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,6 +16,8 @@ from postlens.sources.archive import hours_of, list_archive_files, read_archive_
 from postlens.sources.csv_files import read_csv
 from postlens.sources.filesystem import FileSystem, require_separate
 
+COMMIT_BYTES = 2**40
+
 
 @dataclass(frozen=True)
 class CorpusReport:
@@ -92,20 +94,22 @@ def resume_text_records(
     days: Iterable[str | int] = RECORD_DAYS,
     hours: Iterable[str | int] = ALL_HOURS,
     language: str = LANGUAGE,
+    commit_bytes: int = COMMIT_BYTES,
 ) -> list[Hour]:
     """Finish a stopped `archive_text_records` run, and return the hours that this took.
 
     Committed hours stay as they are, even empty ones, and their archive files are not read. Every
-    other hour that has files or leftovers is rebuilt from the archive alone and committed.
+    other hour that has files or leftovers is rebuilt from the archive alone. Hours are committed
+    after about every ``commit_bytes`` of input, which is all that another stop can cost.
     """
     pending = set(hours_of(days, hours)) - text_folders.committed_hours(spark, target)
-    present = _hours_with_files(spark, archive, pending) | text_folders.started_hours(spark, target)
-    to_do = sorted(pending & present)
-    if to_do:
-        lines = read_archive_lines(spark, archive, to_do)
-        records = curation.text_records(parse_messages(lines, curation.TEXT_RECORD_FIELDS), language)
-        text_folders.write_hour_folders(records, target, to_do)
-    return to_do
+    left_over = pending & text_folders.started_hours(spark, target)
+    sizes = dict.fromkeys(left_over, 0) | _bytes_per_hour(spark, archive, pending)
+    for batch in _batches(sizes, commit_bytes):
+        lines = read_archive_lines(spark, archive, batch)
+        messages = parse_messages(lines, curation.TEXT_RECORD_FIELDS)
+        text_folders.write_hour_folders(curation.text_records(messages, language), target, batch)
+    return sorted(sizes)
 
 
 def verified_text_corpus(spark: SparkSession, records: str, target: str) -> CoverageReport:
@@ -136,12 +140,25 @@ def archive_to_verified_corpus(
     return verified_text_corpus(spark, records, target)
 
 
-def _hours_with_files(spark: SparkSession, archive: str, hours: Collection[Hour]) -> set[Hour]:
-    listed = list_archive_files(spark, archive, hours).select("day", "hour").distinct()
-    return {Hour(*row) for row in listed.collect()}
+def _bytes_per_hour(spark: SparkSession, archive: str, hours: Collection[Hour]) -> dict[Hour, int]:
+    sizes = list_archive_files(spark, archive, hours).groupBy("day", "hour").sum("n_bytes")
+    return {Hour(day, hour): n_bytes for day, hour, n_bytes in sizes.collect()}
+
+
+def _batches(sizes: dict[Hour, int], batch_bytes: int) -> Iterator[list[Hour]]:
+    batch, filled = [], 0
+    for hour, n_bytes in sorted(sizes.items()):
+        batch.append(hour)
+        filled += n_bytes
+        if filled >= batch_bytes:
+            yield batch
+            batch, filled = [], 0
+    if batch:
+        yield batch
 
 
 def _write_corpus(lines: DataFrame, target: str, overwrite: bool) -> CorpusReport:
     counts = Observation()
-    text_folders.write_lines(lines.observe(counts, F.count("*").alias("n_lines")), target, overwrite)
+    counted = lines.observe(counts, F.count("*").alias("n_lines"))
+    text_folders.write_lines(counted, target, overwrite)
     return announce(CorpusReport(**counts.get))

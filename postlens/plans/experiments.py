@@ -59,7 +59,8 @@ def learning_curve(
     spark, posts = posts.sparkSession, with_text(posts)
     sampler = ClassSampler(posts, seed=seed)
     widest = max(limits, key=sampler.balanced_size)
-    encoded = encode_examples(posts.withColumn("split", balanced_split(sampler, widest, seed)), encoder)
+    split = balanced_split(sampler, widest, seed)
+    encoded = encode_examples(posts.withColumn("split", split), encoder)
 
     def try_limit(limit: int) -> dict:
         n_per_class = sampler.balanced_size(limit)

@@ -30,4 +30,5 @@ def export_roc_curves(scored: DataFrame, target: str) -> DataFrame:
     """Overwrite ``target`` with one text file per model, and return their ``model_id, curve``."""
     curves = roc_line(scored, ["model_id"])
     curves.write.partitionBy("model_id").mode("overwrite").text(target)
-    return read_partitioned_lines(scored.sparkSession, target, "model_id bigint").toDF(*curves.columns)
+    stored = read_partitioned_lines(scored.sparkSession, target, "model_id bigint")
+    return stored.withColumnRenamed("line", "curve")

@@ -22,8 +22,10 @@ def shrink_lines(lines: DataFrame, language: str = LANGUAGE) -> DataFrame:
     return original_messages(messages, language).select("day", "hour", "line")
 
 
-def shrink_archive(spark: SparkSession, archive: str, target: str, language: str = LANGUAGE) -> None:
-    """Shrink all hours in one scan. Of an earlier output, only hours that get posts are replaced."""
+def shrink_archive(
+    spark: SparkSession, archive: str, target: str, language: str = LANGUAGE
+) -> None:
+    """Copy one language's original posts to a folder per hour, replacing only the hours written."""
     require_separate(spark, archive, target)
     write_hourly_json(shrink_lines(read_archive_lines(spark, archive), language), target)
 

@@ -83,18 +83,19 @@ def train_detector(
     """Train on two canonical CSV corpora, as `train_on_posts` describes.
 
     Texts are encoded by the exported model in the folder ``transformer``, or else by hashed tokens.
+    ``id_column`` names a unique extra column, if the corpora have one, to identify scored posts by.
     """
     for corpus in (flagged, verified):
         require_separate(spark, corpus, model_path)
     encoder = TransformerEncoder(transformer, uncased) if transformer else TokenEncoder(uncased)
     posts = load_corpora(spark, flagged, verified)
     if id_column:
-        keyed = posts.select(F.col(id_column).alias("post_id"), "label", "tweet_text")
+        named = posts.select(F.col(id_column).alias("post_id"), "label", "tweet_text")
+        keyed = named.repartition(shuffle_tasks(spark), "post_id")
     else:
         keyed = with_post_ids(posts.select("label", "tweet_text"))
     # Stored once in even parts, the posts are not parsed again and the encoder gets every core.
-    even = materialize(keyed.repartition(shuffle_tasks(spark), "post_id"))
-    return train_on_posts(even, encoder, model_path, roc_path, limit, seed=seed)
+    return train_on_posts(materialize(keyed), encoder, model_path, roc_path, limit, seed=seed)
 
 
 def raw_to_detector(
@@ -113,7 +114,8 @@ def raw_to_detector(
     flagged, verified = f"{target}/flagged", f"{target}/verified"
     write_flagged_corpus(records, flagged, language, period)
     write_verified_corpus(messages, verified, language)
-    return train_detector(spark, flagged, verified, f"{target}/model", f"{target}/roc.txt", **options)
+    model_path, roc_path = f"{target}/model", f"{target}/roc.txt"
+    return train_detector(spark, flagged, verified, model_path, roc_path, **options)
 
 
 def load_corpora(spark: SparkSession, flagged: str, verified: str) -> DataFrame:

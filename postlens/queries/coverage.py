@@ -17,8 +17,8 @@ def audit_output_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_OUTPUT_FOLDERS_SQL = """
     WITH folders AS (
-        SELECT folder,
-               folder IN (SELECT folder FROM output_markers WHERE file_name = '_SUCCESS') AS committed
+        SELECT folder, folder IN (
+            SELECT folder FROM output_markers WHERE file_name = '_SUCCESS') AS committed
         FROM (SELECT folder FROM output_lines UNION SELECT folder FROM output_markers))
     SELECT folder, committed,
            count(DISTINCT file_name) FILTER (starts_with(file_name, 'part-')) AS n_files,

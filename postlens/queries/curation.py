@@ -75,7 +75,8 @@ def flatten_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FLATTEN_AUTHOR_SQL = f"""
     SELECT * EXCLUDE (tweet_text, tweet_time)
-    FROM (SELECT id, {terms.CANONICAL_OF_MESSAGE}, "user".verified AS verified FROM archive_posts)"""
+    FROM (SELECT id, {terms.CANONICAL_OF_MESSAGE}, "user".verified AS verified
+          FROM archive_posts)"""
 
 
 def resolve_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +178,7 @@ INFER_ARCHIVE_SCHEMA_SQL = f"""
         FROM (SELECT *, unnest(json_keys(value)) AS name FROM members))
     SELECT path,
            CASE json_type(value) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
-                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS kind,
+                WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                ELSE 'number' END AS kind,
            count(*) AS n_lines, count(DISTINCT (day, hour)) AS n_hours
     FROM members WHERE path IS NOT NULL AND json_type(value) <> 'NULL' GROUP BY ALL"""

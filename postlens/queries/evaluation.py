@@ -88,8 +88,9 @@ THRESHOLD_SWEEP_SQL = f"""
     SELECT model_id, threshold, count(*) FILTER (flagged = 1) AS n_flagged,
            avg(label) FILTER (flagged = 1) AS precision, avg(flagged) FILTER (label = 1) AS recall,
            avg((flagged = label)::INT) AS accuracy,
-           row_number() OVER (PARTITION BY model_id
-                              ORDER BY count(*) FILTER (flagged = label) DESC, threshold) = 1 AS is_best
+           row_number() OVER (
+               PARTITION BY model_id ORDER BY count(*) FILTER (flagged = label) DESC, threshold
+           ) = 1 AS is_best
     FROM judged GROUP BY model_id, threshold"""
 
 

@@ -13,7 +13,7 @@ from postlens.workspace import new_folder
 
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's probability of coming from a flagged account, under each saved text model."""
-    posts = read_table(spark, data_dir, "labelled_posts", spread=True).select("post_id", "tweet_text")
+    posts = read_table(spark, data_dir, "labelled_posts", spread=True).drop("label")
     scored = score_with_saved(posts, table_path(data_dir, "saved_models"), ["cased", "uncased"])
     return scored.select("model_id", "post_id", "probability")
 
@@ -54,7 +54,8 @@ def top_scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_SCORED_POSTS_SQL = f"""
     SELECT model_id, day,
-           (row_number() OVER (PARTITION BY model_id, day ORDER BY max(margin) DESC, id))::INT AS rank,
+           row_number() OVER (PARTITION BY model_id, day ORDER BY max(margin) DESC, id)::INT
+               AS rank,
            id, max(probability) AS probability
     FROM {terms.SCORED_MESSAGES} WHERE id IS NOT NULL GROUP BY model_id, day, id
     QUALIFY rank <= 20"""

@@ -89,8 +89,10 @@ def extract_flagged_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTRACT_FLAGGED_BY_MONTH_SQL = """
     SELECT period, count(source_file) AS n_posts,
-           count(*) FILTER (source_file <> 'posts_' || replace(period, '-', '_') || '.csv') AS n_late
-    FROM (SELECT strftime(DATE '2019-07-01' + to_months(range::INT), '%Y-%m') AS period FROM range(9))
+           count(*) FILTER (source_file <> 'posts_' || replace(period, '-', '_') || '.csv')
+               AS n_late
+    FROM (SELECT strftime(DATE '2019-07-01' + to_months(range::INT), '%Y-%m') AS period
+          FROM range(9))
     LEFT JOIN (SELECT * FROM flagged_posts WHERE tweet_language = 'tr' AND is_retweet = 'false')
         ON contains(tweet_time, period)
     GROUP BY period"""

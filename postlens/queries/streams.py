@@ -12,7 +12,9 @@ from postlens.streaming import corpora, counts
 from postlens.workspace import new_folder
 
 
-def stream_verified_posts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_verified_posts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Grow the canonical corpus of verified authors as archive posts arrive."""
     target, checkpoint = _places(spark, folder)
     messages = stream_table(spark, data_dir, "archive_posts")
@@ -28,8 +30,10 @@ VERIFIED_CORPUS_SQL = terms.as_stored(
 def stream_score_posts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score archive posts with the saved cased models as they arrive."""
     target, checkpoint = _places(spark, folder)
-    messages, models = stream_table(spark, data_dir, "archive_posts"), table_path(data_dir, "saved_models")
-    corpora.stream_scores(messages, models, target, checkpoint, encoders=["cased"]).awaitTermination()
+    messages = stream_table(spark, data_dir, "archive_posts")
+    models = table_path(data_dir, "saved_models")
+    running = corpora.stream_scores(messages, models, target, checkpoint, encoders=["cased"])
+    running.awaitTermination()
     scores = spark.read.schema(corpora.SCORE_SCHEMA).parquet(target)
     return scores.select("model_id", "id", "probability", "prediction")
 
@@ -37,7 +41,9 @@ def stream_score_posts(spark: SparkSession, data_dir: str, folder: str | None =
 POST_SCORES_SQL = f"SELECT model_id, id, probability, prediction FROM {terms.SCORED_MESSAGES}"
 
 
-def stream_hourly_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_hourly_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep counts of archive posts by hour of posting, correcting them as late posts arrive."""
     target, checkpoint = _places(spark, folder)
     messages = stream_table(spark, data_dir, "archive_posts")

@@ -76,8 +76,8 @@ SPLIT_SENTENCES_SQL = rf"""
     FROM (
         SELECT post_id,
                regexp_replace(tweet_text, '^{terms.SPACE}+|{terms.SPACE}+$', '', 'g') AS stripped,
-               string_split(regexp_replace(stripped, '([.!?]){terms.SPACE}+', '\1' || chr(65535), 'g'),
-                            chr(65535)) AS pieces
+               regexp_replace(stripped, '([.!?]){terms.SPACE}+', '\1' || chr(65535), 'g') AS marked,
+               string_split(marked, chr(65535)) AS pieces
         FROM labelled_posts)
     WHERE stripped <> ''"""
 
@@ -141,4 +141,5 @@ def lexicon_normalizer(spark: SparkSession, data_dir: str) -> normalization.Norm
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labelled_posts", spread=True).select("post_id", "tweet_text")
+    posts = read_table(spark, data_dir, "labelled_posts", spread=True)
+    return posts.select("post_id", "tweet_text")

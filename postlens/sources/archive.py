@@ -17,9 +17,8 @@ from postlens.sources.filesystem import FileSystem
 from postlens.sources.tables import ANY_FILE_AGE
 from postlens.sources.text_folders import read_partitioned_lines
 
-_FILE_PATTERN = "*.json.bz2"
 _TWO_DIGITS = "[0-9][0-9]"
-_LOOKUP_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": _FILE_PATTERN}
+_LOOKUP_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.json.bz2"}
 
 
 def hours_of(days: Iterable[str | int], hours: Iterable[str | int] = ALL_HOURS) -> list[Hour]:
@@ -38,9 +37,7 @@ def read_archive_lines(
     Files of other hours are never opened, and hours without files are skipped.
     """
     folders, pattern = _select(spark, root, hours)
-    files = spark.read.options(**_LOOKUP_OPTIONS).text(folders)
-    path = F.col("_metadata.file_path")
-    return files.where(path.rlike(pattern)).select(*_location(path), F.col("value").alias("line"))
+    return _lines(spark.read.options(**_LOOKUP_OPTIONS).text(folders), pattern)
 
 
 def list_archive_files(
@@ -59,9 +56,9 @@ def list_archive_files(
 
 def stream_archive_lines(spark: SparkSession, root: str) -> DataFrame:
     """Follow the archive as its files land, with the columns of `read_archive_lines`."""
-    pattern = f"{root}/{_TWO_DIGITS}/{_TWO_DIGITS}"
-    files = spark.readStream.options(pathGlobFilter=_FILE_PATTERN, **ANY_FILE_AGE).text(pattern)
-    return files.select(*_location(F.col("_metadata.file_path")), F.col("value").alias("line"))
+    _, pattern = _select(spark, root, hours=None)
+    reader = spark.readStream.options(**_LOOKUP_OPTIONS, **ANY_FILE_AGE)
+    return _lines(reader.text(f"{root}/{_TWO_DIGITS}"), pattern)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +78,9 @@ def read_hourly_json(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned_lines(spark, root, "day string, hour string")
 
 
-def _select(spark: SparkSession, root: str, hours: Collection[Hour] | None) -> tuple[list[str], str]:
+def _select(
+    spark: SparkSession, root: str, hours: Collection[Hour] | None
+) -> tuple[list[str], str]:
     """The day folders to list, and a pattern for the paths of the wanted files in them.
 
     Spark applies a test on the path alone to its file listing, before it reads anything.
@@ -100,6 +99,11 @@ def _select(spark: SparkSession, root: str, hours: Collection[Hour] | None) -> t
     return folders, rf"\A(?:[^/]++/++){{{depth}}}(?:{wanted})/[^/]++\z"
 
 
+def _lines(files: DataFrame, pattern: str) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    return files.where(path.rlike(pattern)).select(*_location(path), F.col("value").alias("line"))
+
+
 def _location(path: Column) -> list[Column]:
     below_root = F.substring_index(path, "/", -3)
     return [

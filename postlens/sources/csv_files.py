@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from postlens.functions.planning import once
 from postlens.functions.strings import file_name, parse_count
 from postlens.schemas import CANONICAL_COLUMNS, COUNT_COLUMNS, DUMP_COLUMNS
 from postlens.sources.large_csv import find_records
@@ -30,7 +31,7 @@ _KEEP_EMPTY_OPTIONS = {"nullValue": "\uffffnull\uffff"}
 
 MIN_SPLIT_BYTES = 256 * 2**20
 # Dividing a file takes about this many times the work of reading it whole.
-_SPLIT_COST = 3
+_SPLIT_COST = 5
 
 WRITE_OPTIONS = {
     "header": True,
@@ -123,17 +124,21 @@ def _without_record_ends(files: DataFrame) -> DataFrame:
     The result starts with the path of each record's file.
     """
     names = ["`" + name.replace("`", "``") + "`" for name in files.columns]
-
-    def is_last(index: int) -> str:
-        return " AND ".join(f"{name} IS NULL" for name in names[index + 1 :]) or "true"
-
+    last_value = f"coalesce({', '.join(reversed(names))})"
+    cases = [f"WHEN {name} IS NOT NULL THEN {index}" for index, name in enumerate(names)]
+    last_index = f"CASE {' '.join(reversed(cases))} END"
+    # A value that holds a comma, a quote or a line break was quoted, so its CR is data.
+    is_left_over = rf"""endswith({last_value}, '\r') AND {last_value} RLIKE r'\A[^,"\r\n]*\r\z'"""
     fields = [
-        rf"""if(endswith({name}, '\r') AND {is_last(index)} AND {name} RLIKE r'\A[^,"\r\n]*\r\z',
-                nullif(replace({name}, '\r'), ''), {name}) AS {name}"""
+        rf"if(_left_at = {index}, nullif(replace({name}, '\r'), ''), {name}) AS {name}"
         for index, name in enumerate(names)
     ]
-    records = files.where(rf"NOT ({names[0]} <=> '\r' AND {is_last(0)})")
-    return records.selectExpr("_metadata.file_path AS _path", *fields)
+    return (
+        files.selectExpr("*", "_metadata.file_path AS _path")
+        .withColumn("_left_at", once(F.expr(f"if({is_left_over}, {last_index}, -1)")))
+        .where(rf"_left_at <> 0 OR {names[0]} <> '\r'")
+        .selectExpr("_path", *fields)
+    )
 
 
 def _name_files(records: DataFrame, file_column: str | None) -> DataFrame:

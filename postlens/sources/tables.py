@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlens.functions.literals import constant
+from postlens.functions.planning import constant
 from postlens.sources.filesystem import FileSystem
 
 _ROW_GROUP_BYTES = 128 * 2**20

@@ -40,7 +40,7 @@ def read_committed_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def read_partitioned_lines(spark: SparkSession, root: str, partitions: str) -> DataFrame:
-    """Read text from ``name=value`` folders: the columns of the schema ``partitions``, and ``line``.
+    """Read text from ``name=value`` folders: the columns that ``partitions`` lists, and ``line``.
 
     Declaring their types keeps a folder value like ``02`` from being read as a number.
     """
@@ -73,10 +73,10 @@ def committed_hours(spark: SparkSession, root: str) -> set[Hour]:
 
 
 def write_hour_folders(lines: DataFrame, root: str, hours: Collection[Hour]) -> None:
-    """Write ``day, hour, line`` rows to one committed ``<day>_<hour>`` folder for each of ``hours``.
+    """Write ``day, hour, line`` rows to a committed ``<day>_<hour>`` folder for each of ``hours``.
 
-    All hours are computed by one job, without a shuffle, into a staging folder. Each is then moved
-    into place together with its marker, so no reader sees half an hour. An hour without lines is
+    All hours are computed by one job, without a shuffle, into a staging folder. Each is moved
+    into place and only then marked, so no reader sees half an hour. An hour without lines is
     committed empty, and one that already has a folder is overwritten. Other hours are not touched.
     """
     spark = lines.sparkSession
@@ -86,21 +86,18 @@ def write_hour_folders(lines: DataFrame, root: str, hours: Collection[Hour]) ->
         named = lines.select(F.concat_ws("_", "day", "hour").alias("folder"), "line")
         named.write.partitionBy("folder").text(staging)
 
-        def seal(hour: Hour) -> tuple[str, str]:
-            name = "_".join(hour)
-            files.write(f"{staging}/folder={name}/{COMMIT_MARKER}")
-            return f"{staging}/folder={name}", f"{root}/{name}"
+        def move(name: str) -> None:
+            for staged in files.glob(f"{staging}/folder={name}"):
+                files.rename(staged, f"{root}/{name}")
+            files.write(f"{root}/{name}/{COMMIT_MARKER}")
 
-        def move(hour: Hour) -> None:
-            files.rename(*seal(hour))
-
-        def overwrite(hour: Hour) -> None:
-            staged, target = seal(hour)
-            write_lines(read_lines(spark, [staged]), target, overwrite=True)
+        def overwrite(name: str) -> None:
+            rebuilt = read_lines(spark, files.glob(f"{staging}/folder={name}"))
+            write_lines(rebuilt, f"{root}/{name}", overwrite=True)
 
         with ThreadPoolExecutor(_COMMIT_THREADS) as pool:
-            list(pool.map(move, set(hours) - taken))
-        run_concurrently(spark, overwrite, set(hours) & taken, _COMMIT_THREADS)
+            list(pool.map(move, map("_".join, set(hours) - taken)))
+        run_concurrently(spark, overwrite, map("_".join, set(hours) & taken), _COMMIT_THREADS)
 
 
 def _hours(folders: list[str]) -> set[Hour]:

@@ -2,5 +2,5 @@
 
 Each function starts a query on a streaming DataFrame and returns it. Started again with the same
 checkpoint folder, a query resumes where it stopped and neither loses nor repeats a row. By default
-it processes what has arrived and then stops; give ``every``, like ``"5 minutes"``, to keep it going.
+it processes what has arrived and then stops; ``every``, like ``"5 minutes"``, keeps it going.
 """

@@ -19,7 +19,7 @@ from postlens.sources.csv_files import WRITE_OPTIONS
 from postlens.streaming.sinks import resumable
 
 SCORE_SCHEMA = (
-    "id bigint, author_id bigint, day string, hour string, margin double, model_id bigint,"
+    "id bigint, author_id bigint, day string, hour string, model_id bigint, margin double,"
     " probability double, prediction int"
 )
 

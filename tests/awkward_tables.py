@@ -29,12 +29,13 @@ TEXTS = [
     "l1\nl2\r\nl3\rl4\n",
     "a, b,10,20,true",
     "#etiket ilk sırada",
-    "IŞIK İyi Straße ﬁ ς ş q́ ❤️ 𝐚ｂ ´",
-    "Bir. İki!? Üç 3.5 x.y\x1c\x85 SLM slm",
+    "IŞIK İyi Straße ﬁ ς s\u0327 q\u0301 ❤\ufe0f 𝐚ｂ ´",
+    "Bir. İki!?\u2028Üç 3.5 x.y\x1c\x85 SLM slm",
     "\x00\x01sıfır\x00içinde\x1f",
     "uzun, " * 2500 + "son",
 ]
-COUNTS = [None, "", "0", "7", "7", " 12\t", "+5", "-1", "12.0", "12,400", "n/a", "٣", "1\x7f", "9" * 19]
+COUNTS = [None, "", "0", "7", "7", " 12\t", "+5", "-1"]
+COUNTS += ["12.0", "12,400", "n/a", "٣", "1\x7f", "9" * 19]
 DATES = [None, "", "2019-03-07", "2019-03-07-", "2019-03-", "a-b-c", "--x", "2019/03/07", "ı-😂-z"]
 TIMES = [None, "2020-01-31 23:59", "2020-01-02 03:04", " x2020-01", "2019-12 2020-01", "31.01.2020"]
 FEED_TIMES = [
@@ -71,7 +72,7 @@ SPARSE_LINES = [
     '{"lang":"en","quoted_status":{"lang":"tr","user":{"verified":true}}}',
 ]
 RECORD_LINES = ["", "\r", "a,1,2,true", ",1,-2,true\r\r", "a, b,1,2,false,3,4,true", "1,2,true"]
-RECORD_LINES += ["a,1,2,True", "a,1,2,true ", f"😂,{'9' * 20},0,false", "x y,0,0,true", " a,1"]
+RECORD_LINES += ["a,1,2,True", "a,1,2,true ", f"😂,{'9' * 20},0,false", "x\u2028y,0,0,true", " a,1"]
 FOLDERS = ["flagged/2019_01", "flagged/2019_02", "archive/02_06", "archive/02_07", "archive/10_10"]
 MARKERS = [
     ("flagged/2019_01", "_SUCCESS"),
@@ -80,7 +81,8 @@ MARKERS = [
     ("archive/02_07", "_temporary"),
     ("archive/06_23", "_SUCCESS"),
 ]
-LEXICON = [("slm", "selam"), ("SLM", "merhaba"), ("selam", "x"), ("ışık", "nur topu"), (None, "y"), ("bir", None)]
+LEXICON = [("slm", "selam"), ("SLM", "merhaba"), ("selam", "x"), ("ışık", "nur topu")]
+LEXICON += [(None, "y"), ("bir", None)]
 
 
 def write(folder: Path, like: str) -> str:
@@ -190,7 +192,8 @@ def _tables() -> dict[str, list[dict]]:
         "output_markers": [{"folder": name, "file_name": file} for name, file in MARKERS],
         "labelled_posts": [
             record()
-            | {"post_id": n, "label": pick([0, 1, 1]), "account_creation_date": pick(DATES + FEED_TIMES)}
+            | {"post_id": n, "label": pick([0, 1, 1])}
+            | {"account_creation_date": pick(DATES + FEED_TIMES)}
             for n in range(120)
         ],
         "post_vectors": [
@@ -198,5 +201,5 @@ def _tables() -> dict[str, list[dict]]:
             for n, features in enumerate(3 * vectors)
         ],
         "saved_models": [model(n, *settings) for n, settings in enumerate(models, 1)],
-        "spelling_lexicon": [{"variant": variant, "standard": standard} for variant, standard in LEXICON],
+        "spelling_lexicon": [dict(zip(("variant", "standard"), entry)) for entry in LEXICON],
     }

@@ -20,8 +20,8 @@ def without_marks(text: str) -> str:
 
 
 def standards(entries) -> dict[str, str]:
-    complete = [(standard, fold(variant)) for variant, standard in entries if None not in (variant, standard)]
-    return {variant: standard for standard, variant in sorted(complete, reverse=True)}
+    complete = sorted((entry for entry in entries if None not in entry), key=lambda entry: entry[1])
+    return {fold(variant): standard for variant, standard in reversed(complete)}
 
 
 def respell(text: str, lexicon: dict[str, str]) -> tuple[str, int]:

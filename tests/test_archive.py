@@ -1,7 +1,5 @@
 """Reading, parsing and shrinking the hourly archive. Posts and damaged lines are made up."""
 
-import json
-
 import pytest
 
 from postlens.operators.messages import discover_fields, parse_messages
@@ -29,8 +27,8 @@ def test_a_member_of_the_wrong_type_does_not_lose_the_message(spark):
 
 
 def test_fields_are_found_at_any_depth(spark):
-    deep = json.loads('{"d":' * 30 + "true" + "}" * 30)
-    lines = [json.dumps(deep), '{"a.b": 1, "a": {"b": 2.5, "c": null}, "A": [{"x": 1}]}', '{"a": ""}']
+    deep = '{"d":' * 30 + "true" + "}" * 30
+    lines = [deep, '{"a.b": 1, "a": {"b": 2.5, "c": null}, "A": [{"x": 1}]}', '{"a": ""}']
     found = rows(discover_fields(lines_table(spark, 2 * lines)))
     assert found[:4] == [
         ("A", "array", 2, 1),
@@ -42,7 +40,8 @@ def test_fields_are_found_at_any_depth(spark):
 
 
 def test_day_and_hour_come_from_the_path(spark, tmp_path):
-    files = {"02/06/a.json.bz2": "{}\n\n", "02/06/notes.txt": "x", "02/b.json.bz2": "x", "02/07/.keep": ""}
+    strays = dict.fromkeys(["02/06/notes.txt", "02/b.json.bz2", "02/07/.keep"], "x")
+    files = strays | {"02/06/a.json.bz2": "{}\n\n"}
     root = write_files(tmp_path / "11" / "12", files)
     assert rows(read_archive_lines(spark, root)) == [
         ("02", "06", "a.json.bz2", ""),

@@ -8,10 +8,11 @@ from tests.support import dump_text, post_line, rows, stored_lines, write_files
 
 @pytest.fixture
 def run(spark, tmp_path, capsys):
-    """Run a command line in which ``@`` stands for a folder with raw input, and return its output."""
+    """Run a command line in which ``@`` stands for a folder of raw input, and give its output."""
     posted = {"created_at": "Thu Jan 02 06:01:15 +0000 2020"}
+    records = [{"userid": "u", "tweet_text": f"kırmızı {n}"} for n in range(40)]
     files = {
-        "dumps/posts_2020_01.csv": dump_text(*[{"userid": "u", "tweet_text": f"kırmızı {n}"} for n in range(40)]),
+        "dumps/posts_2020_01.csv": dump_text(*records),
         "archive/02/06/a.json.bz2": "".join(post_line(f"mavi {n}", **posted) for n in range(30)),
         "new.txt": "kırmızı\nmavi\n",
     }
@@ -35,7 +36,8 @@ def test_from_raw_files_to_scores(spark, tmp_path, run):
     assert "n_kept:40" in run("extract-flagged-posts @/dumps @/flagged --period 2020-01")
     run("shrink-archive @/archive @/shrunk")
     assert "n_kept:30" in run("extract-verified-posts @/shrunk @/verified")
-    assert "n_used:50" in run("train-detector @/flagged @/verified @/model @/roc.txt --limit 25 --uncased")
+    report = run("train-detector @/flagged @/verified @/model @/roc.txt --limit 25 --uncased")
+    assert "n_used:50" in report
     run("score-posts @/model @/new.txt @/scores --file-format text")
     scores = spark.read.parquet(f"{tmp_path}/scores").select("tweet_text", "prediction")
     assert rows(scores) == [("kırmızı", 1), ("mavi", 0)]
@@ -46,7 +48,8 @@ def test_from_raw_files_to_scores(spark, tmp_path, run):
 
 
 def test_line_corpora(tmp_path, run):
-    assert "day='02',hour='06'" in run("archive-text-records @/archive @/records --days 2 3 --hours 6")
+    written = run("archive-text-records @/archive @/records --days 2 3 --hours 6")
+    assert "day='02',hour='06'" in written
     assert "n_verified:30" in run("verified-text-corpus @/records @/corpus")
     assert "n_lines:30" in run("consolidate-corpus @/corpus @/one-file --n-files 1")
     assert stored_lines(tmp_path / "one-file") == sorted(f"mavi {n}" for n in range(30))
@@ -69,4 +72,5 @@ def test_streams(spark, tmp_path, run):
     assert "n_kept:30" in run("extract-verified-posts @/shrunk @/from-stream")
     assert "n_pos:40\nn_neg:30" in run("train-detector @/flagged @/verified @/model @/roc.txt")
     assert rows(spark.read.parquet(f"{tmp_path}/hours"))[0][:2] == ("2020-01-02 06:00", 30)
-    assert rows(spark.read.parquet(f"{tmp_path}/accounts"))[0][:4] == ("u", None, 40, "posts_2020_01.csv")
+    (account,) = rows(spark.read.parquet(f"{tmp_path}/accounts"))
+    assert account[:4] == ("u", None, 40, "posts_2020_01.csv")

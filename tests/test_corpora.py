@@ -10,7 +10,8 @@ from tests.support import dump_text, post_line, snapshot, stored_lines, write_fi
 
 def test_flagged_lines_go_to_a_new_committed_folder(spark, tmp_path):
     records = [{"tweet_text": text} for text in ("\t a\r\n\tb  c\n", " ", None)]
-    dump, target = write_files(tmp_path / "dump", {"a.csv": dump_text(*records)}), tmp_path / "lines"
+    dump = write_files(tmp_path / "dump", {"a.csv": dump_text(*records)})
+    target = tmp_path / "lines"
     assert corpora.flagged_text_corpus(spark, dump, str(target)) == CorpusReport(2)
     assert stored_lines(target) == ["", "a b  c"] and (target / "_SUCCESS").exists()
     with pytest.raises(AnalysisException, match="already exists"):
@@ -21,7 +22,7 @@ def test_only_data_files_of_committed_folders_are_merged(spark, tmp_path):
     files = {
         "done/_SUCCESS": "",
         "done/part-00000": "a\r\n\na\n",
-        "done/part-00001": "b c",
+        "done/part-00001": "b\u2028c",
         "done/preview.txt": "stray\n",
         "done/.part-00002.tmp": "hidden\n",
         "done/_temporary/part-00003": "unfinished\n",
@@ -32,14 +33,15 @@ def test_only_data_files_of_committed_folders_are_merged(spark, tmp_path):
     # The second run must not read the first one's output, although the pattern matches it.
     for _ in range(2):
         assert corpora.consolidate_corpus(spark, f"{root}/*", str(target), 1) == CorpusReport(4)
-    assert stored_lines(target) == ["", "a", "a", "b c"]
+    assert stored_lines(target) == ["", "a", "a", "b\u2028c"]
     assert len(list(target.glob("part-*"))) == 1
 
 
 def test_dumps_become_one_corpus(spark, tmp_path):
     files = {name: dump_text({"tweet_text": "a,\nb"}) for name in ("1.csv", "2.csv")}
     dumps, target = write_files(tmp_path / "dumps", files), tmp_path / "corpus"
-    assert corpora.dumps_to_corpus(spark, dumps, f"{tmp_path}/parts", str(target)) == CorpusReport(2)
+    report = corpora.dumps_to_corpus(spark, dumps, f"{tmp_path}/parts", str(target))
+    assert report == CorpusReport(2)
     assert stored_lines(target) == ["a, b", "a, b"]
 
 
@@ -99,6 +101,18 @@ def test_a_failed_run_commits_nothing(spark, tmp_path):
     assert snapshot(tmp_path / "records") == {}
 
 
+def test_a_long_run_keeps_the_hours_that_it_finished_before_failing(spark, tmp_path):
+    files = {f"02/{hour}/a.json.bz2": post_line(hour) for hour in ("05", "06")}
+    archive, target = write_files(tmp_path / "archive", files), str(tmp_path / "records")
+    # The later hour's file is cut short on purpose, and repaired after the failure.
+    damaged = tmp_path / "archive/02/06/a.json.bz2"
+    damaged.write_bytes(damaged.read_bytes()[:40])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        corpora.resume_text_records(spark, archive, target, commit_bytes=1)
+    write_files(tmp_path / "archive", files)
+    assert corpora.resume_text_records(spark, archive, target) == [("02", "06")]
+
+
 def test_coverage_counts_empty_hours_and_only_whole_days(spark, tmp_path):
     hours = [f"{day:02d}_{hour:02d}" for day in (1, 2) for hour in range(24)]
     files = {f"{hour}/_SUCCESS": "" for hour in hours[:47]} | {
@@ -112,6 +126,7 @@ def test_coverage_counts_empty_hours_and_only_whole_days(spark, tmp_path):
 
 def test_texts_that_end_like_records_survive_the_whole_chain(spark, tmp_path):
     lines = post_line("a,1,2,false") + post_line("b,1,2,true", verified=False)
-    archive, target = write_files(tmp_path / "archive", {"02/06/a.json.bz2": lines}), tmp_path / "out"
+    archive = write_files(tmp_path / "archive", {"02/06/a.json.bz2": lines})
+    target = tmp_path / "corpus"
     report = corpora.archive_to_verified_corpus(spark, archive, f"{tmp_path}/records", str(target))
     assert report == CoverageReport(1, 2, 1, 0) and stored_lines(target) == ["a,1,2,false"]

@@ -135,7 +135,8 @@ def test_more_models_than_fit_on_a_page_are_all_applied(spark, awkward_data, pag
 
 
 def test_a_tuned_mllib_model_can_be_imported(spark, tmp_path):
-    texts = spark.range(60, numPartitions=1).selectExpr("id % 2 AS label", "concat(id % 2, ' ', id % 7) AS tweet_text")
+    text = "concat(id % 2, ' ', id % 7) AS tweet_text"
+    texts = spark.range(60, numPartitions=1).selectExpr("id % 2 AS label", text)
     examples, regression = embed(texts, TokenEncoder()), LogisticRegression()
     tuned = TrainValidationSplit(
         estimator=Pipeline(stages=[regression]),
@@ -145,6 +146,7 @@ def test_a_tuned_mllib_model_can_be_imported(spark, tmp_path):
     tuned.save(str(tmp_path / "tuned"))
 
     detector = Detector(TokenEncoder(), store.load_mllib_classifier(str(tmp_path / "tuned")))
-    for ours, theirs in zip(score(texts, [detector]).collect(), tuned.transform(examples).collect()):
+    expected = tuned.transform(examples).collect()
+    for ours, theirs in zip(score(texts, [detector]).collect(), expected, strict=True):
         assert ours.probability == pytest.approx(theirs.probability[1], abs=1e-12)
         assert ours.prediction == theirs.prediction

@@ -62,8 +62,9 @@ def test_the_shrunk_copy_gives_the_same_corpus_as_the_raw_archive(spark, tmp_pat
 
 def test_a_backfill_files_late_posts_under_their_own_month(spark, tmp_path):
     december, both = {"tweet_time": "2019-12-31"}, {"tweet_time": "2019-12 2020-01"}
-    dump = dump_text({"tweet_text": "a"}, december | {"tweet_text": "b"}, both | {"tweet_text": "c"})
-    dumps, target = write_files(tmp_path / "dumps", {"posts_2020_01.csv": dump}), tmp_path / "months"
+    posts = [{"tweet_text": "a"}, december | {"tweet_text": "b"}, both | {"tweet_text": "c"}]
+    dumps = write_files(tmp_path / "dumps", {"posts_2020_01.csv": dump_text(*posts)})
+    target = tmp_path / "months"
     records = read_csv(spark, dumps, "source_file")
     periods = extraction.months_between("2019-12", "2020-02")
     assert extraction.backfill_flagged_corpus(records, str(target), periods) == [
@@ -89,11 +90,13 @@ def test_every_record_is_either_valid_or_quarantined(spark, tmp_path, awkward_da
 
 def test_account_reports(spark, tmp_path):
     listed = 'userid,account_creation_date\n1,2019-03-07\n1,2019-03-09\n2,\n3,""\n4,2009-01-01\n'
-    posts = dump_text(*[{"userid": "1", "account_creation_date": date} for date in ("x", None, "x")])
+    dates = ("x", None, "x")
+    posts = dump_text(*[{"userid": "1", "account_creation_date": date} for date in dates])
     write_files(tmp_path, {"accounts.csv": listed, "dumps/a.csv": posts})
 
     report = inspection.account_creation_report(spark, f"{tmp_path}/accounts.csv")
-    assert (report.schema, report.n_rows) == ("struct<userid:string,account_creation_date:string>", 5)
+    assert report.schema == "struct<userid:string,account_creation_date:string>"
+    assert report.n_rows == 5
     assert report.months.collect() == [
         ("2009-01", 1, 1),
         ("2019-03", 2, 2),

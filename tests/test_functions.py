@@ -29,15 +29,15 @@ EXAMPLES = {
     strings.is_blank: {None: True, "": True, "\x00 \n": True, "\xa0": False, " a": False},
     strings.clean_line: {"\t a\r\n\tb  c\n": "a b  c", "a \n b": "a   b", "\n": "", None: None},
     strings.strip_carriage_returns: {"\ra \r\r": "\ra ", "\r": ""},
-    strings.collapse_whitespace: {" a\xa0\x1c b\n": "a b", "a​b": "a​b", "\x85": ""},
+    strings.collapse_whitespace: {" a\xa0\x1c b\n": "a b", "a\u200bb": "a\u200bb", "\x85": ""},
     strings.sentences: {
         "A b. C!? D": ["A b.", "C!?", "D"],
-        " 3.5 x.y\nz.　\x1c. ": ["3.5 x.y\nz.", "."],
+        " 3.5 x.y\nz.\u3000\x1c. ": ["3.5 x.y\nz.", "."],
         "a. a.": ["a.", "a."],
         "\xa0": [],
         None: None,
     },
-    strings.tokens: {"a_b ½x, q́r 😂": ["a", "b", "½x", "q", "r"], "!": []},
+    strings.tokens: {"a_b ½x, q\u0301r 😂": ["a", "b", "½x", "q", "r"], "!": []},
     strings.parse_count: {
         " +12\t": 12,
         "-1": -1,
@@ -89,7 +89,7 @@ def test_records_are_parsed_from_the_right(apply):
     expected = dict.fromkeys(malformed, (None,) * 4) | {
         "a, b, true,10,20,false": ("a, b, true", 10, 20, False),
         ",-1,0,true": ("", -1, 0, True),
-        f"😂 ,{2**63},1,true": ("😂 ", None, 1, True),
+        f"😂\u2028,{2**63},1,true": ("😂\u2028", None, 1, True),
     }
     assert dict(zip(expected, apply(parse, expected))) == expected
 
@@ -103,10 +103,11 @@ def test_a_record_with_a_missing_value_is_null(apply):
 
 def test_every_assigned_character_is_treated_as_python_treats_it(apply):
     unassigned = ("Cn", "Co", "Cs")
-    every = [c for c in map(chr, range(sys.maxunicode)) if unicodedata.category(c) not in unassigned]
+    characters = map(chr, range(sys.maxunicode))
+    every = [each for each in characters if unicodedata.category(each) not in unassigned]
     texts = ["|".join(every[start : start + 500]) for start in range(0, len(every), 500)]
     assert apply(unicode.casefold, texts) == list(map(brute_force.fold, texts))
-    assert apply(lambda text: unicode.casefold(text, False), texts) == list(map(str.casefold, texts))
+    assert apply(partial(unicode.casefold, turkish=False), texts) == list(map(str.casefold, texts))
     assert apply(unicode.strip_combining, texts) == list(map(brute_force.without_marks, texts))
     assert apply(strings.collapse_whitespace, texts) == [" ".join(text.split()) for text in texts]
     for form in unicode.NORMAL_FORMS:
@@ -115,7 +116,7 @@ def test_every_assigned_character_is_treated_as_python_treats_it(apply):
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text("aIİsş̧̇́ͅﬁ´ .\n1𝐚️가"), min_size=30))
+@given(st.lists(st.text("aIİsş\u0327\u0307\u0301\u0345ﬁ´ .\n1𝐚\ufe0f가"), min_size=30))
 def test_sequences_of_marks_and_letters(apply, texts):
     composed = [unicodedata.normalize("NFKC", text) for text in texts]
     assert apply(unicode.unicode_normalize, texts) == composed

@@ -34,7 +34,8 @@ def test_a_worked_example(spark):
     report = metrics.classification_report(posts).first()
     assert (report.accuracy, report.weighted_f1) == (0.75, pytest.approx(11 / 15))
     assert metrics.exact_auc(posts).first() == (2, 2, 0.75)
-    assert metrics.roc_line(posts).first().curve == "(0.0,0.0)(0.0,0.5)(0.5,0.5)(0.5,1.0)(1.0,1.0)(1.0,1.0)"
+    curve = metrics.roc_line(posts).first().curve
+    assert curve == "(0.0,0.0)(0.0,0.5)(0.5,0.5)(0.5,1.0)(1.0,1.0)(1.0,1.0)"
 
 
 def test_one_class_has_neither_area_nor_curve(spark):
@@ -49,7 +50,8 @@ def test_metrics_agree_with_mllib_when_a_third_of_all_scores_tie(spark, many_sli
     pairs = [(y, chance.choice([0.4, *2 * [chance.betavariate(2 + y, 3 - y)]])) for y in labels]
     posts = scored(spark, pairs)
     area = BinaryClassificationEvaluator(rawPredictionCol="margin", numBins=0).evaluate(posts)
-    f1 = MulticlassClassificationEvaluator().evaluate(posts.selectExpr("label", "double(prediction)"))
+    verdicts = posts.selectExpr("label", "double(prediction)")
+    f1 = MulticlassClassificationEvaluator().evaluate(verdicts)
     assert metrics.exact_auc(posts).first().auc == pytest.approx(area, abs=1e-12)
     assert metrics.classification_report(posts).first().weighted_f1 == pytest.approx(f1, abs=1e-12)
 
@@ -70,7 +72,8 @@ def test_the_area_estimate_holds_for_tightly_bunched_scores(spark):
 def test_rates_are_written_as_python_formats_them(spark):
     rates = spark.range(40_001).selectExpr("id / 40000 AS rate")
     expected = [f"{number / 40_000:.4f}" for number in range(40_001)]
-    assert values(rates, metrics.format_rate("rate")) == [text[:3] + text[3:].rstrip("0") for text in expected]
+    shortened = [text[:3] + text[3:].rstrip("0") for text in expected]
+    assert values(rates, metrics.format_rate("rate")) == shortened
 
 
 @pytest.mark.parametrize("slices", [1, 17])
@@ -79,11 +82,12 @@ def test_running_totals_equal_a_plain_window(spark, slices):
     expected = table.selectExpr(
         "*", "sum(w) OVER (PARTITION BY g ORDER BY id DESC)", "sum(w) OVER (PARTITION BY g)"
     )
-    assert rows(ordering.running_totals(table, ["g"], F.desc("id"), ["w"], slices)) == rows(expected)
+    totals = ordering.running_totals(table, ["g"], F.desc("id"), ["w"], slices)
+    assert rows(totals) == rows(expected)
 
 
 def test_exact_medians(spark, many_slices):
-    groups = {"one": [5], "two": [1, 2], "huge": [2**63 - 1] * 2, "tied": [0] * 50 + list(range(51))}
+    groups = {"one": [5], "two": [1, 2], "huge": [2**63 - 1] * 2, "tied": [0] * 50 + [*range(51)]}
     pairs = [(name, value) for name, numbers in groups.items() for value in [*numbers, None]]
     ranks = ordering.value_ranks(spark.createDataFrame(pairs, "g string, v long"), ["g"], "v")
     medians = ranks.groupBy("g").agg(ordering.median_of_ranks(F.col("v")))
@@ -91,9 +95,10 @@ def test_exact_medians(spark, many_slices):
 
 
 def test_heavy_accounts_are_found_among_a_long_tail(spark):
-    userid = "CASE WHEN id < 30000 THEN 'huge' WHEN id % 60 = 0 THEN 'edge' ELSE string(id % 7001) END"
+    userid = "if(id < 30000, 'huge', if(id % 60 = 0, 'edge', string(id % 7001)))"
     records = spark.range(90_000, numPartitions=9).selectExpr(f"{userid} AS userid")
-    assert rows(accounts.heavy_accounts(records)) == [("edge", 1000, 90_000), ("huge", 30_000, 90_000)]
+    found = rows(accounts.heavy_accounts(records))
+    assert found == [("edge", 1000, 90_000), ("huge", 30_000, 90_000)]
 
 
 @pytest.fixture(params=["large_data", "awkward_data", "empty_data"])
@@ -102,14 +107,16 @@ def data_dir(request) -> str:
 
 
 def test_estimated_areas(spark, data_dir):
-    expected = [(*counts, pytest.approx(area, abs=0.0015)) for *counts, area in sorted(fetch(data_dir, evaluation.METRIC_AUC_SQL))]
+    exact = sorted(fetch(data_dir, evaluation.METRIC_AUC_SQL))
+    expected = [(*counts, pytest.approx(area, abs=0.0015)) for *counts, area in exact]
     assert rows(evaluation.approx_auc(spark, data_dir)) == expected
 
 
 def test_estimated_account_counts(spark, data_dir):
     exact = """SELECT source_file, count(*), count(DISTINCT (userid, account_creation_date))
                FROM flagged_posts GROUP BY ROLLUP (source_file)"""
-    expected = [(*counts, pytest.approx(n, rel=0.03)) for *counts, n in in_order(fetch(data_dir, exact))]
+    exact_rows = in_order(fetch(data_dir, exact))
+    expected = [(*counts, pytest.approx(n, rel=0.03)) for *counts, n in exact_rows]
     assert rows(account_queries.approx_account_counts(spark, data_dir)) == expected
 
 
@@ -118,7 +125,8 @@ def test_estimated_quantiles(spark, data_dir):
     assert len(estimates) == 12 * len(fetch(data_dir, "SELECT DISTINCT label FROM labelled_posts"))
     for label, measure, percent, n_values, estimate in estimates:
         column = f"SELECT {sql_terms.number(measure)} FROM labelled_posts WHERE label = {label}"
-        sides = Counter((v > estimate) - (v < estimate) for (v,) in fetch(data_dir, column) if v is not None)
+        numbers = [number for (number,) in fetch(data_dir, column) if number is not None]
+        sides = Counter((number > estimate) - (number < estimate) for number in numbers)
         assert sides.total() == n_values and sides[0] > 0
         assert 100 * sides[-1] <= (percent + 1) * n_values
         assert 100 * (sides[-1] + sides[0]) >= (percent - 1) * n_values

@@ -6,6 +6,7 @@ import pytest
 import regex
 
 from postlens.operators.morphology import correct_spelling, learn_spelling
+from postlens.operators.normalization import Normalizer
 from postlens.queries.text import normalize_morphology
 from tests.brute_force import fold
 from tests.support import fetch
@@ -31,7 +32,7 @@ CORRECTIONS = {
     "gelirmisin": "gelir misin",
     "gozlerimizden": "gözlerimizden",
 }
-LEFT_ALONE = [None, "", " \n", "@cok #guzel https://x.example/cok?www 1000 Ali'su", "tanınmayan kelime"]
+LEFT_ALONE = [None, "", " \n", "@cok #guzel https://x.example/cok?www 1000 Ali'su", "yeni kelime"]
 
 
 @pytest.fixture(scope="module")
@@ -60,18 +61,23 @@ def test_corrections_are_counted(corrected):
 def test_a_mass_posted_misspelling_does_not_become_the_standard(spark):
     text = "if(id < 40, concat('güzel ', id), 'guzel') AS tweet_text"
     posts = spark.range(20_000).selectExpr("id AS post_id", text)
-    assert learn_spelling(posts).defaults.collect() == [("guzel", "güzel")]
+    model = learn_spelling(posts)
+    assert model.defaults.collect() == [("guzel", "güzel")]
+    normalized = Normalizer(lexicon=model.as_lexicon()).apply(posts)
+    assert normalized.where("normalized = 'güzel'").count() == 20_000 - 40
 
 
 def test_corrections_agree_with_a_lexicon_that_the_model_never_saw(spark, large_data):
     standards = defaultdict(set)
-    for variant, standard in fetch(large_data, "FROM spelling_lexicon WHERE COLUMNS(*) IS NOT NULL"):
+    entries = fetch(large_data, "FROM spelling_lexicon WHERE COLUMNS(*) IS NOT NULL")
+    for variant, standard in entries:
         standards[fold(variant)].add(fold(standard))
     originals = dict(fetch(large_data, "SELECT post_id, tweet_text FROM labelled_posts"))
     words = regex.compile(r"[\p{L}\p{M}\p{N}]+").findall
 
     outcomes = Counter()
-    for post_id, text, _ in normalize_morphology(spark, large_data).where("n_corrected > 0").collect():
+    changed = normalize_morphology(spark, large_data).where("n_corrected > 0")
+    for post_id, text, _ in changed.collect():
         for before, after in zip(words(fold(originals[post_id])), words(fold(text))):
             if before != after and before in standards:
                 outcomes[after in standards[before]] += 1

@@ -31,7 +31,8 @@ def test_curation_from_files_parses_each_line_once(spark, tmp_path):
     records = plan_of(curation.text_records(parse_messages(read_archive_lines(spark, root))))
     assert records.count("from_json(") == 1
     assert_streams_through_the_jvm(records)
-    assert_streams_through_the_jvm(plan_of(curation.flagged_corpus(read_csv(spark, f"{root}/a.csv"))))
+    corpus = curation.flagged_corpus(read_csv(spark, f"{root}/a.csv"))
+    assert_streams_through_the_jvm(plan_of(corpus))
 
 
 def test_scoring_hashes_each_text_once_and_reads_only_what_it_needs(spark, small_data):

@@ -20,7 +20,8 @@ def kept_counts(posts) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("limit", "expected"), [(0, {0: 9, 1: 5}), (3, {0: 3, 1: 3}), (7, {0: 7, 1: 5}), (99, {0: 9, 1: 5})]
+    ("limit", "expected"),
+    [(0, {0: 9, 1: 5}), (3, {0: 3, 1: 3}), (7, {0: 7, 1: 5}), (99, {0: 9, 1: 5})],
 )
 def test_limits(spark, limit, expected):
     capped = sampling.limit_classes(labelled(spark, 5, 9), limit)
@@ -38,9 +39,12 @@ def test_balancing(spark, n_pos, n_neg):
 def test_the_cut_equals_a_full_sort_under_any_partitioning(spark):
     posts = labelled(spark, 20_000, 0)
     by_sorting = rows(posts.orderBy(draw("post_id", "sample", 42)).limit(777).select("post_id"))
-    for arranged in (posts, posts.orderBy(F.desc("post_id")).repartition(13)):
-        assert rows(sampling.limit_classes(arranged, 777).where("kept").select("post_id")) == by_sorting
-    assert rows(sampling.limit_classes(posts, 777, seed=1).where("kept").select("post_id")) != by_sorting
+
+    def cut(table, seed=42):
+        return rows(sampling.limit_classes(table, 777, seed=seed).where("kept").select("post_id"))
+
+    assert cut(posts) == cut(posts.orderBy(F.desc("post_id")).repartition(13)) == by_sorting
+    assert cut(posts, seed=1) != by_sorting
 
 
 def test_a_class_that_needs_three_scans_is_still_cut_exactly(spark):
@@ -56,8 +60,9 @@ def test_mistaken_arguments_are_reported(spark):
 
 
 def test_generated_ids_are_unique_and_repeatable_even_for_many_copies(spark):
-    posts = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 'x' WHEN 1 THEN string(id) END AS text")
-    keyed = rows(sampling.with_post_ids(posts, copies_per_task=70))
+    mostly_copies = "CASE id % 3 WHEN 0 THEN 'x' WHEN 1 THEN string(id) END AS text"
+    posts = spark.range(3000).selectExpr(mostly_copies)
+    keyed = rows(sampling.with_post_ids(posts, copies_per_block=70))
     assert len({post_id for post_id, _ in keyed}) == 3000
     assert Counter(text for _, text in keyed) == Counter(text for (text,) in posts.collect())
     assert rows(sampling.with_post_ids(posts.repartition(5))) == keyed
@@ -70,8 +75,10 @@ def test_the_queries_on_tables(spark, request, data):
     texts = {post_id: text for post_id, _, text in posts if text is not None}
     sizes = Counter(label for _, label, text in posts if text is not None)
 
-    assert kept_counts(queries.limit_posts(spark, data_dir)) == {k: min(n, 500) for k, n in sizes.items()}
-    assert kept_counts(queries.balance_classes(spark, data_dir)) == dict.fromkeys(sizes, min(sizes.values()))
+    capped = {label: min(size, 500) for label, size in sizes.items()}
+    assert kept_counts(queries.limit_posts(spark, data_dir)) == capped
+    balanced = dict.fromkeys(sizes, min(sizes.values()))
+    assert kept_counts(queries.balance_classes(spark, data_dir)) == balanced
 
     split = queries.train_test_split(spark, data_dir).collect()
     sides = {(texts[row.post_id], row.split) for row in split}

@@ -30,7 +30,7 @@ def forget_commit(checkpoint, batch_id: int) -> None:
 
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
-def test_shuffled_deliveries_with_restarts_and_a_repeated_batch(spark, tmp_path, awkward_data, query):
+def test_shuffled_deliveries_restarts_and_a_repeated_batch(spark, tmp_path, awkward_data, query):
     name, sql = STREAMS[query]
     table = pq.read_table(f"{awkward_data}/{name}.parquet")
     order = random.Random(3).sample(range(len(table)), len(table))
@@ -54,7 +54,8 @@ def test_a_very_late_archive_file_joins_its_own_hour(spark, tmp_path):
         corpora.stream_shrink_archive(lines, target, f"{tmp_path}/checkpoint").awaitTermination()
 
     # The second line is cut off on purpose.
-    write_files(archive, {"02/06/a.json.bz2": post_line("a") + '{"lang":"tr"\n', "02/06/x.txt": post_line("x")})
+    first = post_line("a") + '{"lang":"tr"\n'
+    write_files(archive, {"02/06/a.json.bz2": first, "02/06/x.txt": post_line("x")})
     catch_up()
     write_files(archive, {"02/06/b.json.bz2": post_line("a"), "09/00/a.json.bz2": post_line("b")})
     os.utime(archive / "02/06/b.json.bz2", (1, 1))
@@ -70,15 +71,18 @@ def test_a_running_stream_picks_up_each_new_dump_once(spark, tmp_path):
     dumps, target = tmp_path / "dumps", str(tmp_path / "corpus")
     dumps.mkdir()
     records = stream_dumps(spark, str(dumps))
-    running = corpora.stream_flagged_posts(records, target, f"{tmp_path}/checkpoint", every="1 second")
+    checkpoint = f"{tmp_path}/checkpoint"
+    running = corpora.stream_flagged_posts(records, target, checkpoint, every="1 second")
     try:
         for name in ("a.csv", "b.csv"):
-            write_files(tmp_path, {name: dump_text({"tweet_text": f'{name},\r\n"x"'}, {"is_retweet": "true"})})
+            dump = dump_text({"tweet_text": f'{name},\r\n"x"'}, {"is_retweet": "true"})
+            write_files(tmp_path, {name: dump})
             (tmp_path / name).rename(dumps / name)
             running.processAllAvailable()
     finally:
         running.stop()
-    assert rows(read_canonical(spark, target).select("tweet_text")) == [('a.csv,\r\n"x"',), ('b.csv,\r\n"x"',)]
+    texts = rows(read_canonical(spark, target).select("tweet_text"))
+    assert texts == [('a.csv,\r\n"x"',), ('b.csv,\r\n"x"',)]
 
 
 def test_an_upsert_touches_only_its_shards_and_recovers_a_half_replaced_one(spark, tmp_path):

@@ -60,7 +60,8 @@ def test_spelling_with_an_inline_and_a_joined_lexicon(spark, data_dir, posts, le
     assert_same_rows(text.normalize_spelling(spark, data_dir).collect(), expected)
 
     too_large = Lexicon(read_table(spark, data_dir, "spelling_lexicon"), max_inline_entries=1)
-    joined = too_large.correct(read_table(spark, data_dir, "labelled_posts"), "tweet_text", "out", "n")
+    table = read_table(spark, data_dir, "labelled_posts")
+    joined = too_large.correct(table, "tweet_text", "out", "n")
     assert "Join" in plan_of(joined)
     assert_same_rows(joined.select("post_id", "out", "n").collect(), expected)
 
@@ -85,8 +86,12 @@ def test_token_positions(spark, data_dir, posts):
 def test_each_saved_model_scores_with_its_own_encoder(spark, data_dir, posts):
     models = "SELECT model_id, encoder, intercept, coefficients FROM saved_models"
     prepare = {"cased": str, "uncased": brute_force.fold}
+
+    def probability(body, name, fit):
+        return None if body is None else brute_force.probability(prepare[name](body), *fit)
+
     expected = [
-        (model_id, key, None if body is None else brute_force.probability(prepare[name](body), *fit))
+        (model_id, key, probability(body, name, fit))
         for model_id, name, *fit in fetch(data_dir, models)
         if name in prepare
         for key, body in posts
@@ -101,7 +106,7 @@ def test_each_saved_model_scores_with_its_own_encoder(spark, data_dir, posts):
         ({"form": "NFKD"}, "ıs ı"),
         ({"collapse": False}, " iş  ı"),
         ({"fold": False}, "İş I"),
-        ({"turkish": False}, "i̇ş i"),
+        ({"turkish": False}, "i\u0307ş i"),
     ],
 )
 def test_normaliser_options(spark, options, expected):
@@ -133,4 +138,5 @@ def test_a_table_too_large_to_broadcast_gives_the_same_lookup(spark):
     table = spark.range(0, 900, 7).selectExpr("id AS key", "id * 2 AS value")
     shuffled = lookup(keys, table, ["key"], max_broadcast_bytes=10, hot_keys=3)
     assert "SortMergeJoin" in plan_of(shuffled)
-    assert rows(shuffled) == rows(lookup(keys, table, ["key"])) == rows(keys.join(table, "key", "left"))
+    expected = rows(keys.join(table, "key", "left"))
+    assert rows(shuffled) == rows(lookup(keys, table, ["key"])) == expected

@@ -20,7 +20,7 @@ from postlens.queries import training as queries
 from postlens.queries.curation import LABEL_UNION_SQL
 from postlens.sources.tables import read_table
 from tests import brute_force
-from tests.support import fetch, rows, write_files
+from tests.support import fetch, rows, values, write_files
 
 
 def stored_vectors(data_dir: str) -> list[np.ndarray]:
@@ -41,19 +41,22 @@ def test_fits_reach_the_true_minimum(spark, request, data):
     for fit in fits:
         problem, coefficients = (features, labels, fit.reg_param), np.array(fit.coefficients)
         best = brute_force.objective(*problem, *brute_force.newton_fit(*problem))
-        assert fit.objective == pytest.approx(brute_force.objective(*problem, fit.intercept, coefficients), rel=1e-9)
+        reached = brute_force.objective(*problem, fit.intercept, coefficients)
+        assert fit.objective == pytest.approx(reached, rel=1e-9)
         assert fit.objective == pytest.approx(best, rel=1e-3)
         assert not coefficients[features.std(axis=0) == 0].any()
 
 
 def test_tuning_validates_on_held_back_rows_and_refits_the_winner(spark, tmp_path, large_data):
     trials = queries.tune_classifier(spark, large_data, str(tmp_path / "model")).collect()
-    assert [trial[:3] for trial in trials] == list(itertools.product(REG_PARAMS, MAX_ITERS, THRESHOLDS))
+    grid = list(itertools.product(REG_PARAMS, MAX_ITERS, THRESHOLDS))
+    assert [trial[:3] for trial in trials] == grid
     best = max(trials, key=lambda trial: trial.auc)
     assert [trial for trial in trials if trial.is_best] == [best]
 
     ids, features, labels = stored_vectors(large_data)
-    held_ids = read_table(spark, large_data, "post_vectors").where(chosen("vector_id", 0.2, "validation", 42))
+    table = read_table(spark, large_data, "post_vectors")
+    held_ids = table.where(chosen("vector_id", 0.2, "validation", 42))
     held = np.isin(ids, rows(held_ids.select("vector_id")))
     assert held.mean() == pytest.approx(0.2, abs=0.03)
     for reg_param, auc in {(trial.reg_param, trial.auc) for trial in trials}:
@@ -67,7 +70,8 @@ def test_tuning_validates_on_held_back_rows_and_refits_the_winner(spark, tmp_pat
 
 
 def test_a_higher_iteration_limit_is_fitted_only_if_the_lower_one_was_reached(spark):
-    examples = spark.range(99).selectExpr("int(id % 5 < 2) AS label", "array(int(id % 10)) AS encoding")
+    columns = "int(id % 5 < 2) AS label", "array(int(id % 10)) AS encoding"
+    examples = spark.range(99).selectExpr(*columns)
     fits = Fitter(examples, size=10).fit_each_limit(0.01, [1, 500, 900])
     assert fits[1].objective > fits[500].objective and fits[900] is fits[500]
 
@@ -85,7 +89,8 @@ def corpora(tmp_path) -> list[str]:
     flagged = [f'"KIRMIZI, ""{number}""\nbayrak"' for number in range(150)] + ["KIRMIZI"] * 150
     verified = [f"mavi {number} bayrak" for number in range(120)] + ['""']
     files = {"flagged.csv": flagged, "verified.csv": verified, "nothing.csv": ['""']}
-    write_files(tmp_path, {name: "\n".join(["tweet_text", *texts]) for name, texts in files.items()})
+    contents = {name: "\n".join(["tweet_text", *texts]) for name, texts in files.items()}
+    write_files(tmp_path, contents)
     return [str(tmp_path / name) for name in files]
 
 
@@ -107,8 +112,9 @@ def test_training_from_files_saves_a_model_and_a_curve(spark, tmp_path, corpora)
 
 
 def test_an_empty_class_is_rejected(spark, tmp_path, corpora):
+    flagged, _, nothing = corpora
     with pytest.raises(ValueError, match="300 flagged and 0 verified"):
-        training.train_detector(spark, corpora[0], corpora[2], f"{tmp_path}/model", f"{tmp_path}/roc")
+        training.train_detector(spark, flagged, nothing, f"{tmp_path}/model", f"{tmp_path}/roc")
     assert not (tmp_path / "model").exists()
 
 
@@ -158,7 +164,8 @@ def test_a_loaded_model_repeats_the_fitted_one(spark, small_data):
 def test_all_encoders_learn_on_the_same_split(spark, large_data):
     results = queries.compare_encoders(spark, large_data).collect()
     assert [row.encoder for row in results] == ["cased", "uncased", "normalized"]
-    assert {(row.n_used, row.n_test) for row in results} == {(2 * smaller_class(large_data), results[0].n_test)}
+    sizes = {(row.n_used, row.n_test) for row in results}
+    assert sizes == {(2 * smaller_class(large_data), results[0].n_test)}
     assert all(row.test_auc > 0.75 for row in results)
 
 
@@ -180,3 +187,43 @@ def test_the_profile_adds_to_the_text(spark, large_data):
     tested = queries.train_profile_detector(spark, large_data).where("split = 'test'").collect()
     assert brute_force.auc((row.label, row.text_probability) for row in tested) > 0.75
     assert brute_force.auc((row.label, row.profile_probability) for row in tested) > 0.85
+
+
+def test_awkward_rows_are_all_accounted_for_in_the_experiments(spark, awkward_data):
+    n_min = smaller_class(awkward_data)
+    assert set(values(queries.build_training_set(spark, awkward_data), "n_kept")) == {n_min}
+    assert set(values(queries.compare_encoders(spark, awkward_data), "n_used")) == {2 * n_min}
+    assert set(values(queries.learning_curve(spark, awkward_data), "n_per_class")) == {n_min}
+
+    accounts = f"""
+        SELECT label, account, count(*) FROM (
+            SELECT 1 AS label, userid AS account, tweet_text
+            FROM flagged_posts WHERE {sql_terms.IS_FLAGGED}
+            UNION ALL
+            SELECT 0, "user".id::VARCHAR, {sql_terms.FULL_TEXT}
+            FROM archive_posts WHERE {sql_terms.IS_VERIFIED})
+        WHERE account IS NOT NULL AND tweet_text IS NOT NULL GROUP BY ALL ORDER BY ALL"""
+    rated = rows(queries.account_holdout_detector(spark, awkward_data))
+    assert [row[:3] for row in rated] == fetch(awkward_data, accounts)
+
+
+def test_awkward_posts_are_scored_as_a_fit_by_newtons_method_scores_them(spark, awkward_data):
+    usable = "SELECT tweet_text, label FROM labelled_posts WHERE tweet_text IS NOT NULL"
+    texts, labels = zip(*fetch(awkward_data, f"{usable} ORDER BY post_id"))
+
+    def probabilities(prepare, is_train: list[bool]) -> np.ndarray:
+        features = np.zeros((len(texts), 768))
+        for row, text in zip(features, texts):
+            row[brute_force.positions(prepare(text))] = 1
+        train = features[is_train], np.array(labels)[is_train]
+        intercept, coefficients = brute_force.newton_fit(*train, reg_param=0.01)
+        return 1 / (1 + np.exp(-intercept - features @ coefficients))
+
+    loaded = sorted(queries.model_roundtrip(spark, awkward_data).collect())
+    expected = probabilities(brute_force.fold, [True] * len(texts))
+    assert [row.probability_after for row in loaded] == pytest.approx(expected, abs=1e-3)
+
+    profiled = sorted(queries.train_profile_detector(spark, awkward_data).collect())
+    expected = probabilities(str, [row.split == "train" for row in profiled])
+    assert [row.text_probability for row in profiled] == pytest.approx(expected, abs=1e-3)
+    assert all(0 <= row.profile_probability <= 1 for row in profiled)

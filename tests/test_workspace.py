@@ -32,6 +32,7 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder():
 
 
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
-    assert workspace.run_concurrently(spark, lambda n: spark.range(n).count(), [9, 1, 5]) == [9, 1, 5]
+    counts = workspace.run_concurrently(spark, lambda n: spark.range(n).count(), [9, 1, 5])
+    assert counts == [9, 1, 5]
     with pytest.raises(ZeroDivisionError):
         workspace.run_concurrently(spark, lambda n: 1 / n, [1, 0])
