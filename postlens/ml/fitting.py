@@ -41,11 +41,16 @@ class Fit:
 
 @dataclass(frozen=True)
 class Grid:
-    """The settings to try. Ties go to the values listed first."""
+    """The settings to try. Ties go to the values listed first.
+
+    Each of the ``parallelism`` concurrent fits caches its own copy of the examples; lower it if
+    those do not fit in the cluster's memory.
+    """
 
     reg_params: Sequence[float] = REG_PARAMS
     max_iters: Sequence[int] = MAX_ITERS
     thresholds: Sequence[float] = THRESHOLDS
+    parallelism: int = 3
 
 
 @dataclass(frozen=True)
@@ -91,6 +96,7 @@ class Fitter:
         coefficients = tuple(model.coefficients.toArray().tolist())
         losses = model.summary.objectiveHistory
         classifier = Classifier(model.intercept, coefficients, *settings)
+        return Fit(classifier, losses[-1], len(losses) - 1)
 
     def fit_each_limit(self, reg_param: float, max_iters: Sequence[int]) -> dict[int, Fit]:
         """A fit for each iteration limit. One that converges early serves all higher limits."""
@@ -109,13 +115,11 @@ def tune(
     grid: Grid = Grid(),
     validation_share: float = VALIDATION_SHARE,
     seed: int = SEED,
-    parallelism: int = 3,
 ) -> Tuning:
     """Choose the setting with the best AUC on a share of examples held back at random by ``key``.
 
     The threshold cannot change a fit or its AUC, so the default 18 settings need three fits, which
-    are then validated together in one scan. Each of the ``parallelism`` concurrent fits caches its
-    own copy of the examples; lower it if they do not fit in the cluster's memory.
+    are then validated together in one scan.
     """
     held_back = chosen(key, validation_share, "validation", seed)
     fitter = Fitter(examples.where(~held_back), size)
@@ -123,7 +127,7 @@ def tune(
         examples.sparkSession,
         lambda reg_param: fitter.fit_each_limit(reg_param, grid.max_iters),
         grid.reg_params,
-        parallelism,
+        grid.parallelism,
     )
     candidates = {fit.classifier for fits in fits_by_penalty for fit in fits.values()}
     aucs = _validate(examples.where(held_back), list(candidates))

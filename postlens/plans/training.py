@@ -78,6 +78,7 @@ def train_detector(
     uncased: bool = False,
     transformer: str | None = None,
     id_column: str | None = None,
+    parallel_fits: int = Grid.parallelism,
     seed: int = SEED,
 ) -> Training:
     """Train on two canonical CSV corpora, as `train_on_posts` describes.
@@ -94,8 +95,9 @@ def train_detector(
         keyed = named.repartition(shuffle_tasks(spark), "post_id")
     else:
         keyed = with_post_ids(posts.select("label", "tweet_text"))
+    grid = Grid(parallelism=parallel_fits)
     # Stored once in even parts, the posts are not parsed again and the encoder gets every core.
-    return train_on_posts(materialize(keyed), encoder, model_path, roc_path, limit, seed=seed)
+    return train_on_posts(materialize(keyed), encoder, model_path, roc_path, limit, grid, seed)
 
 
 def raw_to_detector(

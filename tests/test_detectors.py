@@ -135,8 +135,10 @@ def test_more_models_than_fit_on_a_page_are_all_applied(spark, awkward_data, pag
 
 
 def test_a_tuned_mllib_model_can_be_imported(spark, tmp_path):
+    # MLlib cannot apply a freshly fitted model in a session that has observed metrics.
+    session = spark.newSession()
     text = "concat(id % 2, ' ', id % 7) AS tweet_text"
-    texts = spark.range(60, numPartitions=1).selectExpr("id % 2 AS label", text)
+    texts = session.range(60, numPartitions=1).selectExpr("id % 2 AS label", text)
     examples, regression = embed(texts, TokenEncoder()), LogisticRegression()
     tuned = TrainValidationSplit(
         estimator=Pipeline(stages=[regression]),
