@@ -17,6 +17,18 @@ from postlens.operators.messages import with_message
 from postlens.schemas import COMMIT_MARKER, DATA_FILE_PREFIX, HOURS_PER_DAY, Hour
 
 
+def in_hours(hours: Collection[Hour]) -> Column:
+    """Whether a row's ``day`` and ``hour`` are among the given ones."""
+    wanted = constant([day + hour for day, hour in hours], "array<string>")
+    return F.array_contains(wanted, F.concat("day", "hour"))
+
+
+def per_hour(rows: DataFrame, aggregate: Column) -> dict[Hour, int]:
+    """Collect one number for each hour. An archive has no more hours than a month has."""
+    totals = rows.groupBy("day", "hour").agg(aggregate)
+    return {Hour(day, hour): total for day, hour, total in totals.collect()}
+
+
 def slice_contents(
     lines: DataFrame, hours: Collection[Hour], language: str = LANGUAGE
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that build line corpora: text folders with one post or record per line."""
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlens.defaults import ALL_HOURS, LANGUAGE, RECORD_DAYS
 from postlens.operators import curation
+from postlens.operators.coverage import per_hour
 from postlens.operators.messages import parse_messages
 from postlens.plans.reporting import announce
 from postlens.schemas import HOURS_PER_DAY, Hour
@@ -104,7 +105,8 @@ def resume_text_records(
     """
     pending = set(hours_of(days, hours)) - text_folders.committed_hours(spark, target)
     left_over = pending & text_folders.started_hours(spark, target)
-    sizes = dict.fromkeys(left_over, 0) | _bytes_per_hour(spark, archive, pending)
+    files = list_archive_files(spark, archive, pending)
+    sizes = dict.fromkeys(left_over, 0) | per_hour(files, F.sum("n_bytes"))
     for batch in _batches(sizes, commit_bytes):
         lines = read_archive_lines(spark, archive, batch)
         messages = parse_messages(lines, curation.TEXT_RECORD_FIELDS)
@@ -140,11 +142,6 @@ def archive_to_verified_corpus(
     return verified_text_corpus(spark, records, target)
 
 
-def _bytes_per_hour(spark: SparkSession, archive: str, hours: Collection[Hour]) -> dict[Hour, int]:
-    sizes = list_archive_files(spark, archive, hours).groupBy("day", "hour").sum("n_bytes")
-    return {Hour(day, hour): n_bytes for day, hour, n_bytes in sizes.collect()}
-
-
 def _batches(sizes: dict[Hour, int], batch_bytes: int) -> Iterator[list[Hour]]:
     batch, filled = [], 0
     for hour, n_bytes in sorted(sizes.items()):

@@ -4,16 +4,35 @@ Kept lines are copied as they are. Every field survives, including those that no
 and no pass over the archive is spent on inferring a schema.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.defaults import LANGUAGE
+from postlens.operators.coverage import in_hours, per_hour
 from postlens.operators.curation import original_messages
 from postlens.operators.messages import parse_messages
-from postlens.schemas import COMMIT_MARKER, Hour
-from postlens.sources.archive import list_archive_files, read_archive_lines, write_hourly_json
-from postlens.sources.filesystem import FileSystem, require_separate
-from postlens.workspace import materialize
+from postlens.schemas import Hour
+from postlens.sources.archive import (
+    list_archive_files,
+    read_archive_lines,
+    read_hourly_json,
+    write_hourly_json,
+)
+from postlens.sources.filesystem import require_separate
+from postlens.sources.tables import small_table
+from postlens.sources.text_folders import committed_folders
+
+_MANIFEST_SCHEMA = "day string, hour string, fingerprint bigint, n_posts bigint"
+_REPORT_SCHEMA = "day string, hour string, n_before bigint, n_after bigint, redone boolean"
+
+
+class _Entry(NamedTuple):
+    """A hash of the files that an hour was shrunk from, and the posts that this left."""
+
+    fingerprint: int | None
+    n_posts: int
 
 
 def shrink_lines(lines: DataFrame, language: str = LANGUAGE) -> DataFrame:
@@ -30,25 +49,50 @@ def shrink_archive(
     write_hourly_json(shrink_lines(read_archive_lines(spark, archive), language), target)
 
 
+def read_shrunk_posts(spark: SparkSession, root: str) -> DataFrame:
+    """A shrunk archive as ``day, hour, id, text`` and ``record``, the whole JSON object."""
+    posts = parse_messages(read_hourly_json(spark, root), ("id", "text"))
+    return posts.select("day", "hour", "id", "text", F.col("line").alias("record"))
+
+
 def refresh_shrunk_archive(
     spark: SparkSession, archive: str, target: str, manifest: str, language: str = LANGUAGE
-) -> list[Hour]:
-    """Shrink again just the hours whose files changed since the last refresh, and return them.
+) -> DataFrame:
+    """Shrink again just the hours whose files have changed since the last refresh.
+
+    The result has a row for every hour of the archive: ``n_before`` and ``n_after``, the posts that
+    the output held for it, and whether it was ``redone``.
 
     ``manifest`` is a small table of what each hour held when it was last shrunk; without one, every
     hour is new. It describes the archive as it was before reading and is replaced only after
     writing, so a crash, or a file that lands meanwhile, makes the next refresh redo the hour.
     """
+    require_separate(spark, archive, target)
     for data in (archive, target):
         require_separate(spark, data, manifest)
+    known = _read_manifest(spark, manifest)
     fingerprint = F.bit_xor(F.xxhash64("file_name", "n_bytes", "modified_at", F.lit(language)))
-    hours = list_archive_files(spark, archive).groupBy("day", "hour")
-    current = changed = materialize(hours.agg(fingerprint.alias("fingerprint")))
-    if FileSystem(spark, manifest).exists(f"{manifest}/{COMMIT_MARKER}"):
-        changed = current.exceptAll(spark.read.schema(current.schema).parquet(manifest))
-    redone = sorted(Hour(row.day, row.hour) for row in changed.collect())
+    current = per_hour(list_archive_files(spark, archive), fingerprint)
+    before = {hour: known.get(hour, _Entry(None, 0)) for hour in current}
+    redone = {hour for hour in current if current[hour] != before[hour].fingerprint}
+
+    after = dict(before)
     if redone:
         lines = read_archive_lines(spark, archive, redone)
         write_hourly_json(shrink_lines(lines, language), target)
-        current.write.mode("overwrite").parquet(manifest)
-    return redone
+        stored = per_hour(read_hourly_json(spark, target).where(in_hours(redone)), F.count("*"))
+        after |= {hour: _Entry(current[hour], stored.get(hour, 0)) for hour in redone}
+        entries = [hour._asdict() | entry._asdict() for hour, entry in after.items()]
+        small_table(spark, entries, _MANIFEST_SCHEMA).write.parquet(manifest, "overwrite")
+
+    report = [
+        hour._asdict()
+        | {"n_before": before[hour].n_posts, "n_after": entry.n_posts, "redone": hour in redone}
+        for hour, entry in sorted(after.items())
+    ]
+    return small_table(spark, report, _REPORT_SCHEMA)
+
+
+def _read_manifest(spark: SparkSession, manifest: str) -> dict[Hour, _Entry]:
+    entries = spark.read.schema(_MANIFEST_SCHEMA).parquet(*committed_folders(spark, manifest))
+    return {Hour(day, hour): _Entry(*entry) for day, hour, *entry in entries.collect()}

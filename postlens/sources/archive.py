@@ -17,6 +17,7 @@ from postlens.sources.filesystem import FileSystem
 from postlens.sources.tables import ANY_FILE_AGE
 from postlens.sources.text_folders import read_partitioned_lines
 
+_LARGE_FILE_BYTES = 2**20
 _TWO_DIGITS = "[0-9][0-9]"
 _LOOKUP_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.json.bz2"}
 
@@ -32,12 +33,16 @@ def hours_of(days: Iterable[str | int], hours: Iterable[str | int] = ALL_HOURS)
 def read_archive_lines(
     spark: SparkSession, root: str, hours: Collection[Hour] | None = None
 ) -> DataFrame:
-    """Read ``day, hour, file_name, line`` in one scan, from all hours or the given ones.
+    """Read ``day, hour, file_name, line`` from all hours or the given ones.
 
     Files of other hours are never opened, and hours without files are skipped.
     """
     folders, pattern = _select(spark, root, hours)
-    return _lines(spark.read.options(**_LOOKUP_OPTIONS).text(folders), pattern)
+    files = spark.read.options(**_LOOKUP_OPTIONS).text(folders)
+    # Spark sizes splits per scan, and many small files inflate them until the largest files share
+    # one task. In a scan of their own, those are divided among all cores.
+    is_large = F.col("_metadata.file_size") > _LARGE_FILE_BYTES
+    return _lines(files.where(is_large), pattern).union(_lines(files.where(~is_large), pattern))
 
 
 def list_archive_files(

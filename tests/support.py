@@ -70,13 +70,12 @@ def _same(got, wanted) -> bool:
 
 @contextlib.contextmanager
 def setting(spark: SparkSession, name: str, value):
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
+    """Depart from a default setting for the length of a block."""
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.unset(name)
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -1,13 +1,16 @@
 """Reading, parsing and shrinking the hourly archive. Posts and damaged lines are made up."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.operators.messages import discover_fields, parse_messages
 from postlens.plans.inspection import describe_archive_slice, quarantine_archive_lines
 from postlens.plans.shrinking import refresh_shrunk_archive, shrink_archive
 from postlens.sources.archive import hours_of, read_archive_lines, read_hourly_json
 from tests.awkward_tables import BROKEN_LINES
-from tests.support import post_line, rows, snapshot, stored_text, write_files
+from tests.support import post_line, rows, setting, snapshot, stored_text, values, write_files
 
 
 def lines_table(spark, lines):
@@ -65,6 +68,16 @@ def test_a_slice_opens_no_other_file(spark, tmp_path):
         read_archive_lines(spark, root).count()
 
 
+def test_one_busy_hour_among_many_quiet_ones_is_read_by_several_tasks(spark, tmp_path):
+    noise = random.Random(0)
+    busy = "".join(noise.randbytes(100).hex() + "\n" for _ in range(100_000))
+    files = {f"{day}/{hour}/a.json.bz2": "{}\n" for day, hour in hours_of(range(2, 14))}
+    lines = read_archive_lines(spark, write_files(tmp_path, files | {"01/00/a.json.bz2": busy}))
+    with setting(spark, "spark.sql.leafNodeDefaultParallelism", 8):
+        per_task = values(lines.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 100_000 + len(files) and max(per_task) < 50_000
+
+
 def test_mistaken_arguments_are_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_archive_lines(spark, str(tmp_path / "nowhere"))
@@ -93,20 +106,26 @@ def test_a_refresh_redoes_just_the_hours_with_late_files(spark, tmp_path):
     archive, target = tmp_path / "archive", tmp_path / "shrunk"
 
     def refresh():
-        return refresh_shrunk_archive(spark, str(archive), str(target), str(tmp_path / "manifest"))
+        manifest = str(tmp_path / "manifest")
+        return rows(refresh_shrunk_archive(spark, str(archive), str(target), manifest))
 
     write_files(archive, {"02/06/a.json.bz2": post_line("a"), "02/07/a.json.bz2": post_line("b")})
-    assert refresh() == [("02", "06"), ("02", "07")]
+    assert refresh() == [("02", "06", 0, 1, True), ("02", "07", 0, 1, True)]
     untouched = snapshot(target / "day=02/hour=06")
 
     write_files(archive, {"02/07/b.json.bz2": post_line("c"), "03/00/a.json.bz2": "{}\n"})
-    assert refresh() == [("02", "07"), ("03", "00")]
+    assert refresh() == [
+        ("02", "06", 1, 1, False),
+        ("02", "07", 1, 2, True),
+        ("03", "00", 0, 0, True),
+    ]
     assert snapshot(target / "day=02/hour=06") == untouched
     stored = parse_messages(read_hourly_json(spark, str(target)))
     assert rows(stored.select("hour", "text")) == [("06", "a"), ("07", "b"), ("07", "c")]
 
     finished = snapshot(target)
-    assert refresh() == [] and snapshot(target) == finished
+    assert [row[2:] for row in refresh()] == [(1, 1, False), (2, 2, False), (0, 0, False)]
+    assert snapshot(target) == finished
 
 
 def test_broken_lines_are_quarantined_unchanged(spark, tmp_path):
