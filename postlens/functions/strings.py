@@ -1,5 +1,7 @@
 """Trimming, white space, sentences, tokens and counts written as text."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +63,15 @@ def split_pieces(text: Column | str, token: str = TOKEN, gap: str = GAP) -> Colu
     return F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(f"{gap}|{token}"), 0)
 
 
+def convert_tokens(pieces: Column | str, convert: Callable[[Column], Column]) -> Column:
+    """The tokens among `split_pieces`, changed by a text function that leaves spaces alone.
+
+    The function is called once per text instead of once per token.
+    """
+    spaced = F.array_join(F.filter(pieces, lambda _, index: index % 2 == 1), " ")
+    return F.array_remove(F.split(convert(spaced), " "), "")
+
+
 def join_pieces(pieces: Column | str) -> Column:
     """Undo `split_pieces`."""
     return F.substr(F.array_join(pieces, ""), F.lit(2))

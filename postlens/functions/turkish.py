@@ -28,7 +28,7 @@ _LONGEST_ENDING = 20
 _SHORTEST_STEM = 3
 
 # One letter three times or more, except in three-letter words such as "www" and "iii".
-_STRETCH = r"(?!\A...\z)(\p{L})\1{2,}+"
+_STRETCH = r"(\p{L})\1{2,}+(?:(?=\S)|(?<=\S{4}))"
 # The question particle with its personal endings, "de" and "da" (too), and "ki" (that).
 _PARTICLE = r"\A(?:m[ıiuü](?:y[ıiuü][mz]|s[ıiuü]n(?:[ıiuü]z)?)?|d[ae]|ki)\z"
 

@@ -52,5 +52,5 @@ def _combining_pattern() -> str:
     for _, numbered in groupby(enumerate(marks), key=lambda pair: pair[1] - pair[0]):
         run = [mark for _, mark in numbered]
         ranges.append(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}")
-    # The look-ahead spares ordinary letters the long list. Cn admits marks newer than the JVM.
-    return rf"(?=[\p{{M}}\p{{Cn}}])[{''.join(ranges)}]"
+    # Two quick tests spare ordinary letters the long list. Cn admits marks newer than the JVM.
+    return rf"[[^\x00-˿]&&[[\p{{M}}\p{{Cn}}]&&[{''.join(ranges)}]]]"

@@ -56,7 +56,7 @@ def is_usable_vector(values: Column | str, size: int = FEATURE_SIZE) -> Column:
 
 def feature_vector(encoded: DataFrame, size: int = FEATURE_SIZE) -> Column:
     """The encoding as the kind of vector that MLlib trains on, sparse where it can be."""
-    if not _holds_positions(encoded):
+    if not holds_positions(encoded):
         return F.when(F.isnotnull(ENCODING), array_to_vector(F.col(ENCODING)))
     # Parsing a sparse vector's stored fields is the only way to build one without a Python worker.
     fields = F.struct(
@@ -75,12 +75,13 @@ def margins(encoded: DataFrame, classifiers: Sequence[Classifier]) -> Column:
 
     A row's terms are always added in the same order, so equal encodings get equal margins.
     """
-    if _holds_positions(encoded):
+    if holds_positions(encoded):
         return F.array(*map(_margin_of_positions, classifiers))
     return _margins_of_values(classifiers)
 
 
-def _holds_positions(encoded: DataFrame) -> bool:
+def holds_positions(encoded: DataFrame) -> bool:
+    """Whether the encoding has the first of the two forms."""
     return encoded.schema[ENCODING].dataType.elementType == IntegerType()
 
 

@@ -21,13 +21,13 @@ from postlens.defaults import (
     VALIDATION_SHARE,
 )
 from postlens.functions.hashing import chosen
-from postlens.ml.encodings import Classifier, feature_vector, margins
+from postlens.ml.encodings import Classifier, feature_vector, holds_positions, margins
 from postlens.ml.metrics import exact_auc
 from postlens.schemas import FLAGGED
 from postlens.workspace import run_concurrently
 
 # Every solver step is a Spark job. Tasks smaller than this cost more to start than to run.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_SPARSE_ROWS, _MIN_DENSE_ROWS = 50_000, 5_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ class Fitter:
         self.n_rows, n_pos = counts.first()
         self.has_both_classes = 0 < n_pos < self.n_rows
         self._size = size
-        tasks = max(math.ceil(self.n_rows / _MIN_ROWS_PER_TASK), 1)
+        task_rows = _MIN_SPARSE_ROWS if holds_positions(examples) else _MIN_DENSE_ROWS
+        tasks = max(math.ceil(self.n_rows / task_rows), 1)
         features = feature_vector(examples, size).alias("features")
         self._examples = examples.select(features, "label").coalesce(tasks)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import turkish
-from postlens.functions.strings import SENTENCE_BREAK, join_pieces, split_pieces
+from postlens.functions.strings import SENTENCE_BREAK, convert_tokens, join_pieces, split_pieces
 from postlens.functions.unicode import casefold, unicode_normalize
 from postlens.operators.lookup import lookup
 from postlens.workspace import materialize, run_concurrently
@@ -104,29 +104,30 @@ def _pieces(text: str) -> Column:
 def _words(posts: DataFrame, text: str) -> DataFrame:
     """One row per word: as ``typed``, as a plain ``word``, and its neighbours in the sentence."""
 
-    def plain(piece: Column, slot: Column) -> Column:
-        word = turkish.unstretch(casefold(unicode_normalize(piece, "NFC")))
-        return F.when(slot % 2 == 1, word).when(~piece.rlike(SENTENCE_BREAK), "")
+    def plain(words: Column) -> Column:
+        return turkish.unstretch(casefold(unicode_normalize(words, "NFC")))
+
+    def describe(word: Column, index: Column) -> Column:
+        slot = 2 * index + 1
 
-    def describe(piece: Column, slot: Column) -> Column:
-        # A gap is empty within a sentence and null between two, which makes the neighbour null.
         def neighbour(step: int) -> Column:
-            return F.concat(F.get("_plain", slot + step), F.get("_plain", slot + 2 * step))
+            gap = F.get("_pieces", slot + step)
+            same_sentence = (gap == " ") | ~gap.rlike(SENTENCE_BREAK)
+            return F.when(same_sentence, F.get("_plain", index + step))
 
-        word = F.struct(
+        return F.struct(
             slot.alias("slot"),
-            piece.alias("typed"),
-            F.get("_plain", slot).alias("word"),
+            F.get("_pieces", slot).alias("typed"),
+            word.alias("word"),
             neighbour(-1).alias("before"),
             neighbour(1).alias("after"),
         )
-        return F.when(slot % 2 == 1, word)
 
     others = [name for name in posts.columns if name != text]
     return (
         posts.withColumn("_pieces", _pieces(text))
-        .withColumn("_plain", F.transform("_pieces", plain))
-        .select(*others, F.inline(F.array_compact(F.transform("_pieces", describe))))
+        .withColumn("_plain", convert_tokens("_pieces", plain))
+        .select(*others, F.inline(F.transform("_plain", describe)))
         .withColumn("stretched", turkish.is_stretched("typed"))
     )
 

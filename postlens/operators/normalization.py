@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from postlens.functions.planning import constant
 from postlens.functions.strings import (
     collapse_whitespace,
+    convert_tokens,
     join_pieces,
     sentences,
     split_pieces,
-    tokens,
 )
 from postlens.functions.unicode import (
     casefold,
@@ -44,10 +44,11 @@ class Lexicon:
     def __init__(
         self, entries: DataFrame, turkish: bool = True, max_inline_entries: int = MAX_INLINE_ENTRIES
     ):
-        self._turkish, self._max_inline_entries = turkish, max_inline_entries
+        self._fold = partial(casefold, turkish=turkish)
+        self._max_inline_entries = max_inline_entries
         self._standards = (
             entries.dropna(subset=["variant", "standard"])
-            .select(casefold("variant", turkish).alias("variant"), "standard")
+            .select(self._fold("variant").alias("variant"), "standard")
             .groupBy("variant")
             .agg(F.min("standard").alias("standard"))
         )
@@ -60,9 +61,13 @@ class Lexicon:
             posts, standard_of = self._join_standards(posts, text)
         else:
             standard_of = self._inline_standard
-        found = F.transform("_pieces", lambda piece, at: F.when(at % 2 == 1, standard_of(piece)))
-        replaced = F.zip_with("_found", "_pieces", lambda new, old: F.coalesce(new, old))
-        results = {output: join_pieces(replaced)}
+        found = F.transform(convert_tokens("_pieces", self._fold), standard_of)
+
+        def replace(piece: Column, index: Column) -> Column:
+            standard = F.when(index % 2 == 1, F.get("_found", F.shiftright(index, 1)))
+            return F.coalesce(standard, piece)
+
+        results = {output: join_pieces(F.transform("_pieces", replace))}
         if count:
             n_found = F.array_size(F.array_compact("_found"))
             results[count] = F.coalesce(n_found, F.lit(0)).cast("bigint")
@@ -87,27 +92,19 @@ class Lexicon:
             buckets[code % len(buckets)][variant] = standard
         return buckets
 
-    def _inline_standard(self, token: Column) -> Column:
+    def _inline_standard(self, variant: Column) -> Column:
         buckets = constant(self._buckets, "array<map<string, string>>")
-
-        def find(folded: Column) -> Column:
-            bucket = F.get(buckets, F.pmod(F.hash(folded), F.lit(len(self._buckets))))
-            return F.try_element_at(bucket, folded)
-
-        # The one-element array lets hash and search share a single folding.
-        return F.transform(F.array(casefold(token, self._turkish)), find)[0]
+        bucket = F.get(buckets, F.pmod(F.hash(variant), F.lit(len(self._buckets))))
+        return F.try_element_at(bucket, variant)
 
     def _join_standards(
         self, posts: DataFrame, text: str
     ) -> tuple[DataFrame, Callable[[Column], Column]]:
         """Give each post a map of just the corrections that its own text needs."""
         keyed = posts.withColumn("_text_id", F.md5(text))
-        words = (
-            keyed.select("_text_id", F.explode(tokens(text)).alias("token"))
-            .distinct()
-            .withColumn("variant", casefold("token", self._turkish))
-        )
-        standards = F.map_from_entries(F.collect_list(F.struct("token", "standard")))
+        variants = F.explode(convert_tokens(split_pieces(text), self._fold))
+        words = keyed.select("_text_id", variants.alias("variant")).distinct()
+        standards = F.map_from_entries(F.collect_list(F.struct("variant", "standard")))
         per_text = (
             lookup(words, materialize(self._standards), ["variant"])
             .where(F.isnotnull("standard"))
@@ -115,7 +112,7 @@ class Lexicon:
             .agg(standards.alias("_standards"))
         )
         joined = lookup(keyed, materialize(per_text), ["_text_id"]).drop("_text_id")
-        return joined, lambda token: F.try_element_at("_standards", token)
+        return joined, lambda variant: F.try_element_at("_standards", variant)
 
 
 @dataclass(frozen=True)

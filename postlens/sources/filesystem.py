@@ -22,9 +22,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._files.makeQualified(self._path(path)).toString()
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
+    def measure(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path, and their bytes."""
+        summary = self._files.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
 
     def glob(self, pattern: str) -> list[str]:
         matches = self._files.globStatus(self._path(pattern)) or []

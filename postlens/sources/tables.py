@@ -31,8 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     table = spark.read.parquet(path)
     if not spread:
         return table
-    size, cores = FileSystem(spark, path).size(path), spark.sparkContext.defaultParallelism
-    if _MIN_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
+    n_files, size = FileSystem(spark, path).measure(path)
+    cores = spark.sparkContext.defaultParallelism
+    if n_files < cores and _MIN_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
         return table.repartition(min(cores, math.ceil(size / _MIN_TASK_BYTES)))
     return table
 
