@@ -18,6 +18,7 @@ from postlens.sources.archive import (
     list_archive_files,
     read_archive_lines,
     read_hourly_json,
+    stored_hours,
     write_hourly_json,
 )
 from postlens.sources.filesystem import require_separate
@@ -44,9 +45,14 @@ def shrink_lines(lines: DataFrame, language: str = LANGUAGE) -> DataFrame:
 def shrink_archive(
     spark: SparkSession, archive: str, target: str, language: str = LANGUAGE
 ) -> None:
-    """Copy one language's original posts to a folder per hour, replacing only the hours written."""
+    """Copy one language's original posts to a folder per hour.
+
+    Of an earlier output, just the hours that the archive has files for are replaced.
+    """
     require_separate(spark, archive, target)
-    write_hourly_json(shrink_lines(read_archive_lines(spark, archive), language), target)
+    is_rerun = bool(stored_hours(spark, target))
+    covered = per_hour(list_archive_files(spark, archive), F.count("*")) if is_rerun else ()
+    write_hourly_json(shrink_lines(read_archive_lines(spark, archive), language), target, covered)
 
 
 def read_shrunk_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +85,7 @@ def refresh_shrunk_archive(
     after = dict(before)
     if redone:
         lines = read_archive_lines(spark, archive, redone)
-        write_hourly_json(shrink_lines(lines, language), target)
+        write_hourly_json(shrink_lines(lines, language), target, redone)
         stored = per_hour(read_hourly_json(spark, target).where(in_hours(redone)), F.count("*"))
         after |= {hour: _Entry(current[hour], stored.get(hour, 0)) for hour in redone}
         entries = [hour._asdict() | entry._asdict() for hour, entry in after.items()]

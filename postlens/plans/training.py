@@ -28,7 +28,7 @@ from postlens.schemas import FLAGGED, VERIFIED
 from postlens.sources.csv_files import read_csv
 from postlens.sources.filesystem import FileSystem, require_separate
 from postlens.sources.tables import small_table
-from postlens.workspace import materialize, shuffle_tasks
+from postlens.workspace import materialize, run_together, shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -81,9 +81,10 @@ def train_detector(
     parallel_fits: int = Grid.parallelism,
     seed: int = SEED,
 ) -> Training:
-    """Train on two canonical CSV corpora, as `train_on_posts` describes.
+    """Train a detector on two canonical CSV corpora, and save it with its test ROC curve.
 
-    Texts are encoded by the exported model in the folder ``transformer``, or else by hashed tokens.
+    Both classes are cut to the smaller one, and to ``limit`` unless that is 0. Texts are encoded by
+    the exported model in the folder ``transformer``, or else by hashed tokens.
     ``id_column`` names a unique extra column, if the corpora have one, to identify scored posts by.
     """
     for corpus in (flagged, verified):
@@ -114,8 +115,11 @@ def raw_to_detector(
     """
     spark = records.sparkSession
     flagged, verified = f"{target}/flagged", f"{target}/verified"
-    write_flagged_corpus(records, flagged, language, period)
-    write_verified_corpus(messages, verified, language)
+    run_together(
+        spark,
+        lambda: write_flagged_corpus(records, flagged, language, period),
+        lambda: write_verified_corpus(messages, verified, language),
+    )
     model_path, roc_path = f"{target}/model", f"{target}/roc.txt"
     return train_detector(spark, flagged, verified, model_path, roc_path, **options)
 
@@ -149,9 +153,12 @@ def train_on_posts(
 
     tuning = tune(examples.where(F.col("split") == TRAIN), "post_id", encoder.size, grid, seed=seed)
     detector, best = Detector(encoder, tuning.classifier), tuning.best
-    save_detector(spark, detector, model_path)
-    tested = score_encoded(examples.where(F.col("split") == TEST), tuning.classifier)
-    FileSystem(spark, roc_path).write(roc_path, metrics.roc_line(tested).first().curve.encode())
+    evaluation, *_ = run_together(
+        spark,
+        lambda: evaluate(examples, tuning.classifier),
+        lambda: save_detector(spark, detector, model_path),
+        lambda: _write_test_curve(examples, tuning.classifier, roc_path),
+    )
 
     report = TrainingReport(
         n_pos=n_pos,
@@ -160,7 +167,7 @@ def train_on_posts(
         reg_param=best.reg_param,
         max_iter=best.max_iter,
         threshold=best.threshold,
-        evaluation=evaluate(examples, tuning.classifier),
+        evaluation=evaluation,
     )
     return Training(detector, announce(report), posts)
 
@@ -222,5 +229,11 @@ def evaluate(examples: DataFrame, classifier: Classifier) -> Evaluation:
     )
 
 
+def _write_test_curve(examples: DataFrame, classifier: Classifier, path: str) -> None:
+    tested = score_encoded(examples.where(F.col("split") == TEST), classifier)
+    curve = metrics.roc_line(tested).first().curve
+    FileSystem(examples.sparkSession, path).write(path, curve.encode())
+
+
 def _is_used() -> Column:
     return F.col("split") != UNUSED

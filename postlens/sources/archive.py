@@ -7,7 +7,7 @@ without losing a field. Spark splits bzip2 files, so one very busy hour is read
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.defaults import ALL_HOURS
@@ -15,7 +15,7 @@ from postlens.functions.strings import file_name
 from postlens.schemas import Hour
 from postlens.sources.filesystem import FileSystem
 from postlens.sources.tables import ANY_FILE_AGE
-from postlens.sources.text_folders import read_partitioned_lines
+from postlens.sources.text_folders import read_partitioned_lines, write_lines
 
 _LARGE_FILE_BYTES = 2**20
 _TWO_DIGITS = "[0-9][0-9]"
@@ -72,10 +72,28 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("value").alias("line"))
 
 
-def write_hourly_json(lines: DataFrame, root: str) -> None:
-    """Store JSON lines uncompressed in ``day=<day>/hour=<hour>``, replacing only those hours."""
-    writer = lines.select("day", "hour", "line").write.partitionBy("day", "hour")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(root)
+def write_hourly_json(lines: DataFrame, root: str, covered: Collection[Hour] = ()) -> None:
+    """Store JSON lines uncompressed in ``day=<day>/hour=<hour>``, replacing only those hours.
+
+    The ``covered`` hours are replaced even if they now have no lines.
+    """
+    spark, lines = lines.sparkSession, lines.select("day", "hour", "line")
+    outdated, written = stored_hours(spark, root) & set(covered), Observation()
+    rows = lines
+    if outdated:
+        rows = lines.observe(written, F.collect_set(F.concat("day", "hour")).alias("hours"))
+    writer = rows.write.partitionBy("day", "hour").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").text(root)
+    if outdated:
+        filled = {Hour(both[:2], both[2:]) for both in written.get["hours"]}
+        for day, hour in outdated - filled:
+            write_lines(lines.limit(0), f"{root}/day={day}/hour={hour}", overwrite=True)
+
+
+def stored_hours(spark: SparkSession, root: str) -> set[Hour]:
+    """The hours that have a folder in a shrunk archive."""
+    folders = FileSystem(spark, root).glob(f"{root}/day={_TWO_DIGITS}/hour={_TWO_DIGITS}")
+    return {Hour(*(name[-2:] for name in folder.split("/")[-2:])) for folder in folders}
 
 
 def read_hourly_json(spark: SparkSession, root: str) -> DataFrame:

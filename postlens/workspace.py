@@ -53,3 +53,8 @@ def run_concurrently(
     with ThreadPoolExecutor(threads) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at the same time, and return their results in order."""
+    return run_concurrently(spark, lambda action: action(), actions, len(actions))

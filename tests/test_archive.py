@@ -99,6 +99,8 @@ def test_shrinking_keeps_whole_lines_and_replaces_only_its_own_hours(spark, tmp_
     second = {"02/07/a.json.bz2": post_line("new")}
     shrink_archive(spark, write_files(tmp_path / "second", second), str(target))
     assert stored_text(target / "day=02/hour=07") == post_line("new")
+    shrink_archive(spark, str(tmp_path / "second"), str(target), language="en")
+    assert stored_text(target / "day=02/hour=07") == ""
     assert snapshot(target / "day=02/hour=06") == before
 
 
@@ -127,6 +129,9 @@ def test_a_refresh_redoes_just_the_hours_with_late_files(spark, tmp_path):
     assert [row[2:] for row in refresh()] == [(1, 1, False), (2, 2, False), (0, 0, False)]
     assert snapshot(target) == finished
 
+    write_files(archive, {"02/06/a.json.bz2": "{}\n"})
+    assert refresh()[0] == ("02", "06", 1, 0, True)
+
 
 def test_broken_lines_are_quarantined_unchanged(spark, tmp_path):
     content = post_line("a") + post_line(None) + ' \n{"limit":{}}\n {"cut\n {"cut\n12\n'
