@@ -19,6 +19,7 @@ from postlens.functions.unicode import casefold, unicode_normalize
 from postlens.operators.lookup import lookup
 from postlens.workspace import materialize, run_concurrently
 
+_CLEAR_MAJORITY = 2
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 # Links, mentions, hashtags, HTML entities and suffixes after an apostrophe are never corrected.
 _NOT_A_WORD = (
@@ -39,7 +40,8 @@ class SpellingModel:
 
     def as_lexicon(self) -> DataFrame:
         """The context-free corrections as ``variant, standard``, for a `Normalizer` to use."""
-        return self.defaults.selectExpr("word AS variant", "reading AS standard")
+        changed = self.defaults.where(F.col("word") != F.col("reading"))
+        return changed.selectExpr("word AS variant", "reading AS standard")
 
 
 def learn_spelling(posts: DataFrame, text: str = "tweet_text") -> SpellingModel:
@@ -56,7 +58,10 @@ def learn_spelling(posts: DataFrame, text: str = "tweet_text") -> SpellingModel:
     typed = vocabulary.withColumnRenamed("n", "n_typed")
     readings = materialize(proposals.join(typed, "word").where(F.col("n") > F.col("n_typed")))
 
-    ranked = readings.select("word", "reading", "n").unionByName(_reinflections(vocabulary))
+    # A word nearly as common as its reading is probably meant, so only context may change it.
+    is_clear = F.col("n") >= _CLEAR_MAJORITY * F.col("n_typed")
+    default = F.when(is_clear, F.col("reading")).otherwise(F.col("word")).alias("reading")
+    ranked = readings.select("word", default, "n").unionByName(_reinflections(vocabulary))
     defaults = ranked.groupBy("word").agg(_likeliest("n").alias("reading"))
     tables = [defaults, _contexts(pairs, readings)]
     return SpellingModel(*run_concurrently(posts.sparkSession, materialize, tables))

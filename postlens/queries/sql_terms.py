@@ -1,12 +1,9 @@
 """Phrases that the SQL statements of several queries share."""
 
-from postlens.defaults import RECORD_DAYS
-
 IS_FLAGGED = "tweet_language = 'tr' AND is_retweet = 'false' AND contains(tweet_time, '2020-01')"
 IS_ORIGINAL = "lang = 'tr' AND retweeted_status IS NULL"
 IS_VERIFIED = f'{IS_ORIGINAL} AND "user".verified'
 FULL_TEXT = "coalesce(extended_tweet.full_text, text)"
-IN_RECORD_DAYS = f"day IN {RECORD_DAYS}"
 SPACE = r"[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 RECORD = r"(?s)^(.*),(-?\d+),(-?\d+),(true|false)$"
 

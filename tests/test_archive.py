@@ -5,10 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from postlens.operators.messages import discover_fields, parse_messages
+from postlens.operators.messages import discover_fields, outline_messages, parse_messages
 from postlens.plans.inspection import describe_archive_slice, quarantine_archive_lines
-from postlens.plans.shrinking import refresh_shrunk_archive, shrink_archive
-from postlens.sources.archive import hours_of, read_archive_lines, read_hourly_json
+from postlens.plans.shrinking import read_shrunk_posts, refresh_shrunk_archive, shrink_archive
+from postlens.sources.archive import hours_of, read_archive_lines
 from tests.awkward_tables import BROKEN_LINES
 from tests.support import post_line, rows, setting, snapshot, stored_text, values, write_files
 
@@ -29,6 +29,15 @@ def test_a_member_of_the_wrong_type_does_not_lose_the_message(spark):
     assert rows(messages.select("id", "lang")) == [(None, "tr")]
 
 
+def test_members_of_embedded_posts_are_never_used(spark):
+    embedded = post_line("inner").strip()
+    lines = [f'{{"quoted_status": {embedded}}}', f'{{"id": 7, "retweeted_status": {embedded}}}']
+    assert rows(outline_messages(parse_messages(lines_table(spark, lines)), "day")) == [
+        ("02", None, *[None] * 7, False),
+        ("02", 7, *[None] * 7, True),
+    ]
+
+
 def test_fields_are_found_at_any_depth(spark):
     deep = '{"d":' * 30 + "true" + "}" * 30
     lines = [deep, '{"a.b": 1, "a": {"b": 2.5, "c": null}, "A": [{"x": 1}]}', '{"a": ""}']
@@ -122,7 +131,7 @@ def test_a_refresh_redoes_just_the_hours_with_late_files(spark, tmp_path):
         ("03", "00", 0, 0, True),
     ]
     assert snapshot(target / "day=02/hour=06") == untouched
-    stored = parse_messages(read_hourly_json(spark, str(target)))
+    stored = read_shrunk_posts(spark, str(target))
     assert rows(stored.select("hour", "text")) == [("06", "a"), ("07", "b"), ("07", "c")]
 
     finished = snapshot(target)

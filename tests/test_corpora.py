@@ -5,7 +5,8 @@ from pyspark.errors import AnalysisException
 
 from postlens.plans import corpora
 from postlens.plans.corpora import CorpusReport, CoverageReport
-from tests.support import dump_text, post_line, snapshot, stored_lines, write_files
+from postlens.sources.text_folders import read_hour_folders
+from tests.support import dump_text, post_line, rows, snapshot, stored_lines, write_files
 
 
 def test_flagged_lines_go_to_a_new_committed_folder(spark, tmp_path):
@@ -111,6 +112,8 @@ def test_a_long_run_keeps_the_hours_that_it_finished_before_failing(spark, tmp_p
         corpora.resume_text_records(spark, archive, target, commit_bytes=1)
     write_files(tmp_path / "archive", files)
     assert corpora.resume_text_records(spark, archive, target) == [("02", "06")]
+    records = [("02", "05", "05,10,20,true"), ("02", "06", "06,10,20,true")]
+    assert rows(read_hour_folders(spark, target)) == records
 
 
 def test_coverage_counts_empty_hours_and_only_whole_days(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import TrainValidationSplit
 
+from postlens.commands import import_model
 from postlens.ml import store
 from postlens.ml.detector import Detector, score
 from postlens.ml.encoders import (
@@ -21,8 +22,9 @@ from postlens.ml.encoders import (
 )
 from postlens.ml.encodings import Classifier
 from postlens.operators.normalization import Normalizer
+from postlens.queries.text import embed_with_transformer
 from tests import brute_force, tiny_transformer
-from tests.support import rows, values
+from tests.support import fetch, rows, values
 
 
 def posts(spark, *texts):
@@ -76,6 +78,13 @@ def test_a_transformer_reads_long_texts_to_the_end(spark, network):
     assert found == pytest.approx((5 * full + 5 * full + 3 * last) / 13, abs=1e-6)
 
 
+def test_every_awkward_post_with_text_gets_a_finite_embedding(spark, awkward_data, network):
+    vectors = dict(embed_with_transformer(spark, awkward_data, network).collect())
+    with_text = fetch(awkward_data, "SELECT post_id FROM labelled_posts WHERE tweet_text NOTNULL")
+    assert set(vectors) == {post_id for (post_id,) in with_text}
+    assert all(len(vector) == 768 and np.isfinite(vector).all() for vector in vectors.values())
+
+
 def test_profile_features_stay_in_range_for_any_profile(spark, awkward_data):
     table = spark.read.parquet(f"{awkward_data}/labelled_posts.parquet")
     for row in ProfileEncoder().encode(table).collect():
@@ -152,3 +161,7 @@ def test_a_tuned_mllib_model_can_be_imported(spark, tmp_path):
     for ours, theirs in zip(score(texts, [detector]).collect(), expected, strict=True):
         assert ours.probability == pytest.approx(theirs.probability[1], abs=1e-12)
         assert ours.prediction == theirs.prediction
+
+    import_model(spark, str(tmp_path / "tuned"), "/models/bert", str(tmp_path / "imported"))
+    imported = store.load_detector(spark, str(tmp_path / "imported"))
+    assert imported == Detector(TransformerEncoder("/models/bert"), detector.classifier)

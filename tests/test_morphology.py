@@ -26,6 +26,7 @@ CORRECTIONS = {
     "eve geliyom, yarin yapicam": "eve geliyorum, yarın yapacağım",
     "su kitap": "şu kitap",
     "bardak su": "bardak su",
+    "soğuk su": "soğuk su",
     "aci biber": "acı biber",
     "dar aci": "dar açı",
     "dar. aci biber": "dar. acı biber",
