@@ -5,9 +5,6 @@ from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 
-# The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,7 +17,6 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
