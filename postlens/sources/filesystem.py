@@ -43,6 +43,13 @@ class FileSystem:
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def folder_until_exit(self, parent: str, label: str) -> str:
+        """A new folder below ``parent`` that is gone once the application has ended."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(folder))
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder below ``parent`` that readers ignore and that is gone after the block."""

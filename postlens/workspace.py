@@ -1,5 +1,7 @@
 """Intermediate results that outlive any executor, and actions that run side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -9,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.sources.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Item = TypeVar("Item")
@@ -18,28 +22,53 @@ Result = TypeVar("Result")
 def shared_root(spark: SparkSession) -> str:
     """The folder that every node can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all nodes share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="postlens-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="postlens-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder that is removed when the application ends."""
+    root = shared_root(spark).rstrip("/")
+    return FileSystem(spark, root).folder_until_exit(root, label)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and cut its lineage."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, label: str) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in the shared folder, and read it from there.
+
+    Unlike a checkpoint, the table has a known size and can be read a few columns at a time. It is
+    removed when the application ends.
+    """
+    spark = frame.sparkSession
+    folder = f"{scratch_folder(spark, label)}/table"
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """A number of partitions that suits the session's data and leaves no core idle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
