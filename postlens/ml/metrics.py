@@ -15,6 +15,7 @@ from postlens.functions.planning import constant
 from postlens.ml.encodings import prediction
 from postlens.operators.ordering import running_totals
 from postlens.schemas import FLAGGED, VERIFIED
+from postlens.workspace import materialize
 
 ROC_BINS = 1000
 
@@ -70,8 +71,8 @@ def threshold_sweep(
 
 def exact_auc(scored: DataFrame, by: Sequence[str] = (), score: str = "margin") -> DataFrame:
     """``n_pos, n_neg, auc``: how often a positive outscores a negative, with ties counting half."""
-    steps = running_totals(_label_counts(scored, by, score), by, F.desc(score), ["pos"])
-    return _area(steps, by)
+    counts = materialize(_label_counts(scored, by, score))
+    return _area(running_totals(counts, by, [-F.col(score)], ["pos"]), by)
 
 
 def estimate_auc(
@@ -107,7 +108,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = (), score: str = "margin")
     A group that lacks a class has no curve.
     """
     counts = _label_counts(_labelled(scored), by, score).withColumn("step", F.lit(1))
-    steps = running_totals(counts, by, F.desc(score), ["pos", "neg", "step"])
+    steps = running_totals(materialize(counts), by, [-F.col(score)], ["pos", "neg", "step"])
     return _curve(steps, by, score).drop(score)
 
 

@@ -11,6 +11,7 @@ from postlens.functions.dates import UNKNOWN, first_period, month_bucket
 from postlens.operators.curation import is_original_record
 from postlens.operators.ordering import median_of_ranks, running_totals, value_ranks
 from postlens.schemas import ACCOUNT_KEY
+from postlens.workspace import materialize
 
 
 def accounts_per_month(accounts: DataFrame) -> DataFrame:
@@ -23,7 +24,8 @@ def number_months(histogram: DataFrame) -> DataFrame:
 
     Months are cut from unchecked strings, so their number has no bound that a calendar would give.
     """
-    numbered = running_totals(histogram.withColumn("one", F.lit(1)), [], F.asc("month"), ["one"])
+    months = materialize(histogram.withColumn("one", F.lit(1)))
+    numbered = running_totals(months, [], ["month"], ["one"])
     position = F.col("one_running").alias("position")
     return numbered.select(*histogram.columns, position).orderBy("position")
 

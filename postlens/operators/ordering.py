@@ -4,30 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from postlens.workspace import materialize
+from postlens.workspace import materialize, shuffle_tasks
+
+_SAMPLES_PER_SLICE = 40
 
 
 def running_totals(
     rows: DataFrame,
     by: Sequence[str],
-    order: Column,
+    order: Sequence[Column | str],
     weights: Sequence[str],
     slices: int | None = None,
 ) -> DataFrame:
     """For each weight ``w``, add ``w_running``, its sum so far in the group, and ``w_total``.
 
-    ``order`` must not repeat within a group, so aggregate equal values first. That also collapses a
-    very common value before it is shuffled.
+    Rows count in ascending ``order``. Ties count in any order and share a task, so aggregate equal
+    values first or add a column that tells them apart. ``rows`` is read more than once, so it
+    should be stored.
 
     A window over ``by`` would sort each group in a single task. Here the rows are cut into ranges
-    of even size instead. Each range is summed on its own and starts from an opening row that holds
-    the sum of the ranges before it, so only one row per range is ever seen by a group-wide window.
+    of even size instead, and shuffled once. Each range is summed on its own and starts from an
+    opening row that holds the sum of the ranges before it, so only one row per range is ever seen
+    by a group-wide window. The result comes out sorted, one range to a partition.
     """
-    keys = [*by, order]
-    ranged = rows.repartitionByRange(slices, *keys) if slices else rows.repartitionByRange(*keys)
-    # Range bounds come from a sample. Stored, they are the same for both readers below.
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    slices = slices or shuffle_tasks(rows.sparkSession)
+    sliced = rows.withColumn("_slice", _range_number(rows, F.struct(*by, *order), slices))
 
     group = Window.partitionBy(*by).orderBy("_slice")
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
@@ -45,24 +48,46 @@ def running_totals(
     )
 
     so_far = (
-        Window.partitionBy(*by, "_slice")
-        .orderBy(F.asc_nulls_last("_opening"), order)
+        Window.partitionBy("_slice", *by)
+        .orderBy(F.asc_nulls_last("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {f"{name}_running": F.sum(name).over(so_far) for name in weights}
     totals = {f"{name}_total": F.max(f"{name}_total").over(so_far) for name in weights}
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(slices, "_slice")
         .withColumns(running | totals)
         .where(F.isnull("_opening"))
         .select(*rows.columns, *running, *totals)
     )
 
 
+def _range_number(rows: DataFrame, key: Column, slices: int) -> Column:
+    """Which of ``slices`` ranges of about equal size holds a row's key, counted from 0.
+
+    The bounds come from a sample and enter the plan as a literal, so they are the same for every
+    reader and for every retried task.
+    """
+    keys = rows.select(key.alias("key"))
+    share = min(1.0, _SAMPLES_PER_SLICE * slices / max(rows.count(), 1))
+    in_order = F.sort_array(F.collect_list("key"))
+    as_json = F.transform(in_order, lambda value: F.to_json(value))
+    sample = keys.sample(share, seed=0).agg(as_json).first()[0]
+    chosen = [sample[len(sample) * n // slices] for n in range(1, slices)] if sample else []
+    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(keys.schema["key"].dataType))
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(bounds, found + step) <= key, found + step).otherwise(found)
+
+    halving_steps = [2**power for power in reversed(range(slices.bit_length()))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+
+
 def value_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values, with their count ``n``, ``n_running``, ``n_total``."""
     counts = rows.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("n"))
-    return running_totals(counts, by, F.asc(value), ["n"])
+    return running_totals(materialize(counts), by, [value], ["n"])
 
 
 def median_of_ranks(value: Column) -> Column:

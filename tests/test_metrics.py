@@ -82,7 +82,7 @@ def test_running_totals_equal_a_plain_window(spark, slices):
     expected = table.selectExpr(
         "*", "sum(w) OVER (PARTITION BY g ORDER BY id DESC)", "sum(w) OVER (PARTITION BY g)"
     )
-    totals = ordering.running_totals(table, ["g"], F.desc("id"), ["w"], slices)
+    totals = ordering.running_totals(table, ["g"], [-F.col("id")], ["w"], slices)
     assert rows(totals) == rows(expected)
 
 
