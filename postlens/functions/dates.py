@@ -10,6 +10,9 @@ MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "O
 _FEED_TIME = (
     rf"\A[A-Z][a-z]{{2}} (?:{'|'.join(MONTH_NAMES)}) \d\d \d\d:\d\d:\d\d [+-]\d{{4}} \d{{4}}\z"
 )
+_WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+# The largest offset from UTC that Java and Spark accept, as written in a feed time.
+_MAX_OFFSET = 1800
 
 
 def month_bucket(date: Column | str, null_label: str = "null", bad_label: str = UNKNOWN) -> Column:
@@ -38,7 +41,10 @@ def creation_month(date: Column | str) -> Column:
 
 
 def feed_hour(time: Column | str) -> Column:
-    """The UTC hour of a feed time, like ``2020-01-02 06:00``; null unless it is a real time."""
+    """The UTC hour of a feed time, like ``2020-01-02 06:00``; null unless it is a real time.
+
+    It must name a weekday, though not necessarily that of its date.
+    """
 
     def number(start: int, length: int = 2) -> Column:
         return F.substring(time, start, length).try_cast("int")
@@ -48,8 +54,10 @@ def feed_hour(time: Column | str) -> Column:
     )
     sign = F.when(F.substring(time, 21, 1) == "-", 1).otherwise(-1)
     utc = F.timestamp_add("MINUTE", sign * (number(22) * 60 + number(24)), local)
-    well_formed = F.regexp_like(time, F.lit(_FEED_TIME)) & (number(18) < 60)
-    return F.when(well_formed, F.concat(F.substring(utc.cast("string"), 1, 13), F.lit(":00")))
+    well_formed = F.regexp_like(time, F.lit(_FEED_TIME)) & F.substring(time, 1, 3).isin(*_WEEKDAYS)
+    possible = (number(18) < 60) & (number(22, 4) <= _MAX_OFFSET) & (number(24) < 60)
+    hour = F.concat(F.substring(utc.cast("string"), 1, 13), F.lit(":00"))
+    return F.when(well_formed & possible, hour)
 
 
 def _feed_month_number(time: Column | str) -> Column:

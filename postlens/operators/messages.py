@@ -5,6 +5,7 @@ import json
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from postlens.functions.planning import once
 from postlens.schemas import POST_FIELDS, message_type
@@ -16,13 +17,16 @@ def with_message(lines: DataFrame, fields: tuple[str, ...] = POST_FIELDS) -> Dat
     """Add ``message``: the chosen members of ``line``, or null unless that is one JSON object.
 
     Spark's parser stops after the first value and would accept an object followed by debris. So the
-    line is parsed as the first element of ``[line, null]``, which only a single whole value fits.
+    line is parsed as the first element of a pair, which only a single whole value fits. The second
+    element holds the line's hash, so a line cannot supply that element and close the pair itself.
     """
-    wrapped = F.concat(F.lit('{"pair":['), "line", F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"pair array<{message_type(fields)}>", _STRICT_JSON)
-    pair = F.col("_parsed.pair")
-    message = F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
-    return lines.withColumn("_parsed", once(parsed)).withColumn("message", message).drop("_parsed")
+    seal = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit("["), "line", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    sealed_type = StructType.fromDDL(message_type(fields)).add("_seal", "string")
+    parsed = F.from_json(wrapped, ArrayType(sealed_type), _STRICT_JSON)
+    is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)["_seal"] == seal)
+    message = F.when(is_whole, F.get("_pair", 0).dropFields("_seal"))
+    return lines.withColumn("_pair", once(parsed)).withColumn("message", message).drop("_pair")
 
 
 def parse_messages(lines: DataFrame, fields: tuple[str, ...] = POST_FIELDS) -> DataFrame:
@@ -72,13 +76,17 @@ def discover_fields(lines: DataFrame) -> DataFrame:
         return examples.map(walk)
 
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json("line")), "line")
+    hour = F.struct("day", "hour", "n_lines")
     shapes = (
         parse_messages(lines, ("id",))
         .groupBy(shape.alias("shape"), "day", "hour")
         .agg(F.count("*").alias("n_lines"), F.first("line").alias("example"))
+        .groupBy("shape")
+        .agg(F.first("example").alias("example"), F.collect_list(hour).alias("hours"))
     )
     return (
-        shapes.select("day", "hour", "n_lines", F.inline(fields_of("example")))
+        shapes.select("hours", F.inline(fields_of("example")))
+        .select("path", "kind", F.inline("hours"))
         .groupBy("path", "kind")
         .agg(F.sum("n_lines").alias("n_lines"), F.count_distinct("day", "hour").alias("n_hours"))
     )

@@ -6,6 +6,7 @@ Pass the same ``folder`` again, and a stream resumes with just the files added t
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.queries import sql_terms as terms
+from postlens.schemas import ACCOUNT_KEY
 from postlens.sources.csv_files import read_canonical
 from postlens.sources.tables import stream_table, table_path
 from postlens.streaming import corpora, counts
@@ -58,8 +59,8 @@ HOURLY_COUNTS_SQL = rf"""
                                         * (60 * created_at[22:23]::INT + created_at[24:25]::INT)),
                            '%Y-%m-%d %H:00') AS posted_hour
         FROM archive_posts
-        WHERE regexp_full_match(
-            created_at, '([A-Z][a-z][a-z] ){{2}}\d\d \d\d:\d\d:\d\d [+-]\d{{4}} \d{{4}}'))
+        WHERE regexp_full_match(created_at, '(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z][a-z] '
+            || '\d\d \d\d:\d\d:\d\d [+-]((0\d|1[0-7])[0-5]\d|1800) \d{{4}}'))
     SELECT posted_hour, count(*) AS n_posts, count(*) FILTER ({terms.IS_ORIGINAL}) AS n_kept,
            count(*) FILTER ({terms.IS_VERIFIED}) AS n_verified,
            count(*) FILTER ('2020-01-' || day || ' ' || hour || ':00' > posted_hour) AS n_late
@@ -71,7 +72,7 @@ def stream_posts_per_account(
 ) -> DataFrame:
     """Keep a table of posts per flagged account current as dump records arrive."""
     target, checkpoint = _places(spark, folder)
-    records = stream_table(spark, data_dir, "flagged_posts")
+    records = stream_table(spark, data_dir, "flagged_posts").select(*ACCOUNT_KEY, "source_file")
     counts.stream_posts_per_account(records, target, checkpoint).awaitTermination()
     return counts.account_counts_table(target).read(spark)
 

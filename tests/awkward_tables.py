@@ -49,6 +49,8 @@ FEED_TIMES = [
     "Thu JAN 02 06:01:15 +0000 2020",
     "Thu Jan 02 06:01:15 +0000 2020\n",
     "Thu Jan 02 06:01",
+    "Thu Jan 02 06:01:15 +9999 2020",
+    "Xyz Jan 02 06:01:15 +0000 2020",
 ]
 LANGUAGES = ["tr"] * 8 + ["TR", " tr", "en", None]
 HOURS = [("01", "00"), ("02", "06"), ("02", "06"), ("02", "07"), ("06", "23"), ("08", "00")]
@@ -62,6 +64,8 @@ BROKEN_LINES = [
     '{"lang":"tr"} debris',
     '{"lang":"tr"}{"lang":"tr"}',
     '[{"lang":"tr"}]',
+    '{"id":2,"lang":"tr"},null]} junk',
+    '{"lang":"tr"},{"_seal":"0"}]',
     "{'lang':'tr'}",
 ]
 SPARSE_LINES = [

@@ -67,6 +67,8 @@ EXAMPLES = {
         "Wed Jan 01 01:30:00 +0300 2020": "2019-12-31 22:00",
         "Wed Jan 01 01:30:00 -0030 2020": "2020-01-01 02:00",
         **dict.fromkeys(["Sun Feb 30 06:01:15 +0000 2020", "Thu Jan 02 06:59:60 +0000 2020", "x"]),
+        **dict.fromkeys(["Thu Jan 02 06:01:15 +9999 2020", "Thu Jan 02 06:01:15 +0060 2020"]),
+        "Xyz Jan 02 06:01:15 +0000 2020": None,
     },
     turkish.ascii_form: {"çiğdem ışığı": "cigdem isigi"},
     turkish.consonant_form: {"selam": "slm", "su": None},
