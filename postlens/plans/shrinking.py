@@ -32,7 +32,7 @@ _REPORT_SCHEMA = "day string, hour string, n_before bigint, n_after bigint, redo
 class _Entry(NamedTuple):
     """A hash of the files that an hour was shrunk from, and the posts that this left."""
 
-    fingerprint: int | None
+    fingerprint: int
     n_posts: int
 
 
@@ -64,10 +64,10 @@ def read_shrunk_posts(spark: SparkSession, root: str) -> DataFrame:
 def refresh_shrunk_archive(
     spark: SparkSession, archive: str, target: str, manifest: str, language: str = LANGUAGE
 ) -> DataFrame:
-    """Shrink again just the hours whose files have changed since the last refresh.
+    """Shrink again just the hours whose files or output have changed since the last refresh.
 
     The result has a row for every hour of the archive: ``n_before`` and ``n_after``, the posts that
-    the output held for it, and whether it was ``redone``.
+    were counted in the output for it, and whether it was ``redone``.
 
     ``manifest`` is a small table of what each hour held when it was last shrunk; without one, every
     hour is new. It describes the archive as it was before reading and is replaced only after
@@ -79,8 +79,10 @@ def refresh_shrunk_archive(
     known = _read_manifest(spark, manifest)
     fingerprint = F.bit_xor(F.xxhash64("file_name", "n_bytes", "modified_at", F.lit(language)))
     current = per_hour(list_archive_files(spark, archive), fingerprint)
-    before = {hour: known.get(hour, _Entry(None, 0)) for hour in current}
-    redone = {hour for hour in current if current[hour] != before[hour].fingerprint}
+    has_output = bool(stored_hours(spark, target))
+    found = per_hour(read_hourly_json(spark, target), F.count("*")) if has_output else {}
+    before = {hour: _Entry(current[hour], found.get(hour, 0)) for hour in current}
+    redone = {hour for hour in current if before[hour] != known.get(hour)}
 
     after = dict(before)
     if redone:

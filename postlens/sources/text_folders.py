@@ -28,7 +28,10 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Read ``folder, line`` from the data files of the folders, without trailing CRs."""
+    """Read ``folder, line`` from the data files of the folders, without trailing CRs.
+
+    U+FEFF at the very start of a file is taken for a byte order mark, and dropped.
+    """
     files = spark.read.text(folders, lineSep="\n", pathGlobFilter=f"{DATA_FILE_PREFIX}*")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return files.select(folder.alias("folder"), strip_carriage_returns("value").alias("line"))
@@ -45,7 +48,10 @@ def read_partitioned_lines(spark: SparkSession, root: str, partitions: str) -> D
     Declaring their types keeps a folder value like ``02`` from being read as a number.
     """
     schema = f"{partitions}, line string"
-    if not FileSystem(spark, root).glob(f"{root}/*=*"):
+    files = FileSystem(spark, root)
+    if not files.exists(root):
+        raise FileNotFoundError(f"no folder at {root}")
+    if not files.glob(f"{root}/*=*"):
         return small_table(spark, [], schema)
     files = spark.read.schema(schema).text(root)
     return files.select(*[name for name in files.columns if name != "line"], "line")

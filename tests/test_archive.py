@@ -1,6 +1,7 @@
 """Reading, parsing and shrinking the hourly archive. Posts and damaged lines are made up."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,24 @@ def test_a_refresh_redoes_just_the_hours_with_late_files(spark, tmp_path):
     assert refresh()[0] == ("02", "06", 1, 0, True)
 
 
+def test_a_refresh_counts_what_is_stored_and_rebuilds_what_was_lost(spark, tmp_path):
+    hours = {"02/06/a.json.bz2": post_line("a"), "02/07/a.json.bz2": post_line("b")}
+    archive, target = write_files(tmp_path / "archive", hours), tmp_path / "shrunk"
+
+    def refresh():
+        report = refresh_shrunk_archive(spark, archive, str(target), f"{tmp_path}/manifest")
+        return [row[2:] for row in rows(report)]
+
+    refresh()
+    shutil.rmtree(target / "day=02/hour=07")
+    assert refresh() == [(1, 1, False), (0, 1, True)]
+    shutil.rmtree(target)
+    with pytest.raises(FileNotFoundError):
+        read_shrunk_posts(spark, str(target))
+    assert refresh() == [(0, 1, True), (0, 1, True)]
+    assert rows(read_shrunk_posts(spark, str(target)).select("text")) == [("a",), ("b",)]
+
+
 def test_broken_lines_are_quarantined_unchanged(spark, tmp_path):
     content = post_line("a") + post_line(None) + ' \n{"limit":{}}\n {"cut\n {"cut\n12\n'
     root = write_files(tmp_path / "archive", {"02/06/a.json.bz2": content})
