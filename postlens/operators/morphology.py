@@ -51,7 +51,8 @@ def learn_spelling(posts: DataFrame, text: str = "tweet_text") -> SpellingModel:
     million times cannot outvote everyone else.
     """
     texts = posts.groupBy(text).agg((F.floor(F.log2(F.count("*"))) + 1).alias("n"))
-    pairs = materialize(_words(texts, text).groupBy("before", "word").agg(F.sum("n").alias("n")))
+    words = words_in_context(texts, text)
+    pairs = materialize(words.groupBy("before", "word").agg(F.sum("n").alias("n")))
     vocabulary = materialize(pairs.groupBy("word").agg(F.sum("n").alias("n")))
 
     proposals = _informal_spellings(vocabulary).unionByName(_run_together(pairs))
@@ -62,7 +63,7 @@ def learn_spelling(posts: DataFrame, text: str = "tweet_text") -> SpellingModel:
     is_clear = F.col("n") >= _CLEAR_MAJORITY * F.col("n_typed")
     default = F.when(is_clear, F.col("reading")).otherwise(F.col("word")).alias("reading")
     ranked = readings.select("word", default, "n").unionByName(_reinflections(vocabulary))
-    defaults = ranked.groupBy("word").agg(_likeliest("n").alias("reading"))
+    defaults = ranked.groupBy("word").agg(likeliest("n").alias("reading"))
     tables = [defaults, _contexts(pairs, readings)]
     return SpellingModel(*run_concurrently(posts.sparkSession, materialize, tables))
 
@@ -74,7 +75,7 @@ def correct_spelling(
 
     ``key`` must be unique. Only the doubtful words of a post are shuffled, not all of them.
     """
-    words = lookup(_words(posts.select(key, text), text), model.defaults, ["word"])
+    words = lookup(words_in_context(posts.select(key, text), text), model.defaults, ["word"])
     doubtful = materialize(words.where(F.isnotnull("reading") | F.col("stretched")))
     for side in ("before", "after"):
         votes = model.contexts.where(F.col("side") == side).select(
@@ -84,10 +85,14 @@ def correct_spelling(
         doubtful = lookup(plain_neighbour, votes, ["word", side])
 
     reading = F.coalesce(F.greatest("_before", "_after")["reading"], "reading", "word")
+    return replace_words(posts, doubtful.withColumn("reading", reading), key, text)
+
+
+def replace_words(posts: DataFrame, words: DataFrame, key: str, text: str) -> DataFrame:
+    """Add ``corrected`` and ``n_corrected``, given a ``reading`` for some `words_in_context`."""
     change = F.struct("slot", turkish.in_case_of("reading", "typed"))
     changes = (
-        doubtful.withColumn("reading", reading)
-        .where(F.col("stretched") | (F.col("reading") != F.col("word")))
+        words.where(F.col("stretched") | (F.col("reading") != F.col("word")))
         .groupBy(key)
         .agg(F.map_from_entries(F.collect_list(change)).alias("_changes"))
     )
@@ -106,7 +111,7 @@ def _pieces(text: str) -> Column:
     return split_pieces(text, _WORD, _NOT_A_WORD)
 
 
-def _words(posts: DataFrame, text: str) -> DataFrame:
+def words_in_context(posts: DataFrame, text: str) -> DataFrame:
     """One row per word: as ``typed``, as a plain ``word``, and its neighbours in the sentence."""
 
     def plain(words: Column) -> Column:
@@ -175,7 +180,7 @@ def _reinflections(vocabulary: DataFrame) -> DataFrame:
         .groupBy("plain_stem", F.col("stem").alias("reading"))
         .agg(F.sum("n").alias("n"))
         .groupBy("plain_stem")
-        .agg(_likeliest("n").alias("known_stem"), F.max("n").alias("n_stem"))
+        .agg(likeliest("n").alias("known_stem"), F.max("n").alias("n_stem"))
     )
     plain_words = analysed.where(F.col("word") == turkish.ascii_form("word"))
     return (
@@ -183,7 +188,7 @@ def _reinflections(vocabulary: DataFrame) -> DataFrame:
         .withColumn("reading", turkish.inflect("known_stem", "ending"))
         .where((F.col("n_stem") > F.col("n")) & (turkish.ascii_form("reading") == F.col("word")))
         .groupBy("word")
-        .agg(_likeliest("n_stem").alias("reading"))
+        .agg(likeliest("n_stem").alias("reading"))
         .where(F.col("reading") != F.col("word"))
         .withColumn("n", F.lit(0))
     )
@@ -209,10 +214,10 @@ def _contexts(pairs: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(support.alias("support"))
         .where(F.col("support") > 0)
         .groupBy("word", "side", "neighbour")
-        .agg(_likeliest("support").alias("reading"), F.max("support").alias("support"))
+        .agg(likeliest("support").alias("reading"), F.max("support").alias("support"))
     )
 
 
-def _likeliest(weight: str) -> Column:
+def likeliest(weight: str) -> Column:
     """The ``reading`` with the highest weight. Ties are settled the same way on every run."""
     return F.max(F.struct(weight, "reading"))["reading"]

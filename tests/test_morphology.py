@@ -75,12 +75,18 @@ def test_corrections_agree_with_a_lexicon_that_the_model_never_saw(spark, large_
         standards[fold(variant)].add(fold(standard))
     originals = dict(fetch(large_data, "SELECT post_id, tweet_text FROM labelled_posts"))
     words = regex.compile(r"[\p{L}\p{M}\p{N}]+").findall
+    proper = set().union(*standards.values()) - standards.keys()
 
     outcomes = Counter()
-    changed = normalize_morphology(spark, large_data).where("n_corrected > 0")
-    for post_id, text, _ in changed.collect():
-        for before, after in zip(words(fold(originals[post_id])), words(fold(text))):
-            if before != after and before in standards:
-                outcomes[after in standards[before]] += 1
-    assert outcomes[True] > 7000
-    assert outcomes[True] / outcomes.total() > 0.98
+    for post_id, text, _ in normalize_morphology(spark, large_data).dropna().collect():
+        before, after = (Counter(words(fold(one))) for one in (originals[post_id], text))
+        for word, count in before.items():
+            kind = "variant" if word in standards else "proper" if word in proper else "unlisted"
+            changed = max(count - after[word], 0)
+            as_listed = any(after[one] > before[one] for one in standards.get(word, ()))
+            outcomes[kind] += count
+            outcomes[kind, "fixed" if as_listed else "changed"] += changed
+    assert outcomes["variant", "fixed"] > max(7000, 0.5 * outcomes["variant"])
+    assert outcomes["variant", "changed"] < 0.02 * outcomes["variant", "fixed"]
+    assert outcomes["proper", "changed"] < 0.001 * outcomes["proper"]
+    assert outcomes["unlisted", "changed"] < 0.02 * outcomes["unlisted"]
