@@ -31,7 +31,7 @@ def score(posts: DataFrame, detectors: Sequence[Detector], text: str = "tweet_te
     """One row per post and detector, with ``model_id, margin, probability, prediction`` added.
 
     The scores are null for a post that cannot be encoded, and no label is needed. Posts are read
-    once and encoded once per distinct encoder, with no shuffle, so ``posts`` may be a stream.
+    once and encoded once per distinct encoder.
     """
     by_encoder: dict[Encoder, list[Detector]] = {}
     for detector in detectors:

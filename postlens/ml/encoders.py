@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -117,12 +117,39 @@ class TransformerEncoder(Encoder):
     def encode(self, posts: DataFrame, text: str = "tweet_text") -> DataFrame:
         if is_remote(self.folder):
             posts.sparkSession.sparkContext.addFile(self.folder, recursive=True)
-        load = partial(Transformer, self.folder, self.max_tokens)
+        load = partial(Transformer.from_folder, self.folder, self.max_tokens)
         network = CustomEncoder(self.name, load, self.size)
         prepared = posts.withColumn("_input", casefold(text) if self.uncased else F.col(text))
         return network.encode(prepared, "_input").drop("_input")
 
 
+@dataclass(frozen=True)
+class StoredTransformer(Encoder):
+    """Like `TransformerEncoder`, but holding the content of both files instead of their folder.
+
+    It is saved with a model, which then needs nothing else. Case is left to the tokenizer.
+    """
+
+    tokenizer: str = field(repr=False)
+    network: bytes = field(repr=False)
+    max_tokens: int = 512
+    size: int = FEATURE_SIZE
+    name = "stored_transformer"
+
+    @classmethod
+    def from_table(cls, models: DataFrame, uncased: bool) -> "StoredTransformer":
+        """The row ``cased`` or ``uncased`` of ``encoder, tokenizer, network, max_tokens``."""
+        name = "uncased" if uncased else "cased"
+        row = models.where(F.col("encoder") == name).first()
+        if row is None:
+            raise ValueError(f"the table has no transformer named {name!r}")
+        return cls(row.tokenizer, bytes(row.network), row.max_tokens)
+
+    def encode(self, posts: DataFrame, text: str = "tweet_text") -> DataFrame:
+        load = partial(Transformer, self.tokenizer, self.network, self.max_tokens)
+        return CustomEncoder(self.name, load, self.size).encode(posts, text)
+
+
 @dataclass(frozen=True)
 class NormalizingEncoder(Encoder):
     """Normalises the text before ``inner`` encodes it, so that variant spellings share features."""

@@ -19,23 +19,27 @@ from postlens.ml.encoders import (
     Encoder,
     NormalizingEncoder,
     ProfileEncoder,
+    StoredTransformer,
     StoredVectors,
     TokenEncoder,
     TransformerEncoder,
 )
 from postlens.ml.encodings import Classifier
 from postlens.operators.normalization import Normalizer
+from postlens.sources.filesystem import FileSystem
 from postlens.sources.tables import small_table
-from postlens.workspace import materialize
+from postlens.workspace import materialize, scratch_folder
 
 # Models travel to the executors inside the plan. A page of 768 coefficients each is under 1 MB.
 MODELS_PER_PAGE = 128
+# Tables that an encoder may need, stored in subfolders of its model.
+ATTACHMENTS = _LEXICON_FOLDER, _TRANSFORMER_FOLDER = "lexicon", "transformer"
 
 _MODEL_SCHEMA = (
     "model_id bigint, encoder string, threshold double, intercept double,"
     " coefficients array<double>, reg_param double, max_iter int, encoder_options string"
 )
-_LEXICON_FOLDER = "lexicon"
+_TRANSFORMER_SCHEMA = "tokenizer string, network binary, max_tokens int, size int"
 _PLAIN_ENCODERS = {
     "cased": TokenEncoder(),
     "uncased": TokenEncoder(uncased=True),
@@ -46,68 +50,78 @@ _PLAIN_ENCODERS = {
 
 
 def save_detector(spark: SparkSession, detector: Detector, path: str) -> None:
-    """Overwrite ``path`` with one detector, including the lexicon of a normalising encoder."""
+    """Overwrite ``path`` with one detector, including any lexicon and stored transformer."""
     encoder = detector.encoder
-    lexicon = encoder.normalizer.lexicon if isinstance(encoder, NormalizingEncoder) else None
-    if lexicon is not None:
-        # It may have been loaded from the very path that is about to be overwritten.
-        lexicon = materialize(lexicon.select("variant", "standard"))
+    attachments = _attachments(spark, encoder)
     row = asdict(detector.classifier) | {
         "model_id": detector.model_id,
         "encoder": encoder.name,
         "encoder_options": json.dumps(_options_of(encoder)),
     }
     small_table(spark, [row], _MODEL_SCHEMA).write.mode("overwrite").parquet(path)
-    if lexicon is not None:
-        lexicon.write.parquet(f"{path}/{_LEXICON_FOLDER}")
+    for name, table in attachments.items():
+        table.write.parquet(f"{path}/{name}")
 
 
-def detector_pages(
+def model_pages(
     spark: SparkSession,
     path: str,
     encoders: Sequence[str] | None = None,
-    custom: Sequence[Encoder] = (),
     page_size: int = MODELS_PER_PAGE,
-) -> Iterator[list[Detector]]:
-    """Load saved detectors by ascending id, a bounded page at a time. The last page is not full.
+) -> Iterator[list[dict]]:
+    """The saved rows by ascending id, a bounded page at a time. The last page is not full.
 
-    ``encoders`` picks models by encoder name. Code cannot be saved with a model, so a model that
-    was trained with an encoder of your own needs that encoder again in ``custom``.
+    ``encoders`` picks models by encoder name.
     """
-    remaining = spark.read.parquet(path)
-    if encoders is not None:
-        remaining = remaining.where(F.col("encoder").isin(*encoders))
-    models = remaining
+    remaining = models = _models(spark, path, encoders)
     while True:
         rows = remaining.orderBy("model_id").limit(page_size).collect()
-        yield [_detector(spark, path, row.asDict(), custom) for row in rows]
+        yield [row.asDict() for row in rows]
         if len(rows) < page_size:
             return
         remaining = models.where(F.col("model_id") > rows[-1].model_id)
 
 
-def load_detectors(
+def classifier_of(row: dict) -> Classifier:
+    """The classifier in one of the saved rows."""
+    values = row | {"coefficients": tuple(row["coefficients"])}
+    return Classifier(**{field.name: values.get(field.name) for field in fields(Classifier)})
+
+
+def detector_pages(
     spark: SparkSession,
     path: str,
     encoders: Sequence[str] | None = None,
     custom: Sequence[Encoder] = (),
-) -> list[Detector]:
-    """Load the saved detectors, which must fit on one page. `score_with_saved` takes any number."""
-    pages = detector_pages(spark, path, encoders, custom)
-    first = next(pages)
-    if next(pages, None):
-        raise ValueError(f"{path} holds more than {MODELS_PER_PAGE} models")
-    return first
+    page_size: int = MODELS_PER_PAGE,
+) -> Iterator[list[Detector]]:
+    """The detectors of `model_pages`.
+
+    Code cannot be saved with a model, so a model that was trained with an encoder of your own needs
+    that encoder again in ``custom``.
+    """
+    for rows in model_pages(spark, path, encoders, page_size):
+        yield [_detector(spark, path, row, custom) for row in rows]
 
 
 def load_detector(spark: SparkSession, path: str, custom: Sequence[Encoder] = ()) -> Detector:
     """Load what `save_detector` wrote."""
-    detectors = load_detectors(spark, path, custom=custom)
+    detectors = next(detector_pages(spark, path, custom=custom, page_size=2))
     if len(detectors) != 1:
-        raise ValueError(f"expected one model at {path}, found {len(detectors)}")
+        raise ValueError(f"expected exactly one model at {path}")
     return detectors[0]
 
 
+def snapshot_models(spark: SparkSession, path: str, encoders: Sequence[str] | None = None) -> str:
+    """Copy saved models to a path of their own, where later training cannot replace them."""
+    copy = f"{scratch_folder(spark, 'models')}/models"
+    _models(spark, path, encoders).write.parquet(copy)
+    for name in ATTACHMENTS:
+        if FileSystem(spark, path).exists(f"{path}/{name}"):
+            spark.read.parquet(f"{path}/{name}").write.parquet(f"{copy}/{name}")
+    return copy
+
+
 def load_mllib_classifier(path: str) -> Classifier:
     """The winner of a saved ``TrainValidationSplitModel`` over a logistic regression."""
     best = TrainValidationSplitModel.load(path).bestModel
@@ -140,6 +154,11 @@ def score_with_saved(
     return reduce(lambda first, second: first.union(second), parts)
 
 
+def _models(spark: SparkSession, path: str, encoders: Sequence[str] | None) -> DataFrame:
+    models = spark.read.parquet(path)
+    return models if encoders is None else models.where(F.col("encoder").isin(*encoders))
+
+
 def _detector(spark: SparkSession, path: str, row: dict, custom: Sequence[Encoder]) -> Detector:
     def build(name: str, options: dict) -> Encoder:
         for encoder in custom:
@@ -150,14 +169,28 @@ def _detector(spark: SparkSession, path: str, row: dict, custom: Sequence[Encode
             has_lexicon = options.pop("lexicon")
             lexicon = spark.read.parquet(f"{path}/{_LEXICON_FOLDER}") if has_lexicon else None
             return NormalizingEncoder(Normalizer(lexicon=lexicon, **options), inner)
+        if name == StoredTransformer.name:
+            files = spark.read.parquet(f"{path}/{_TRANSFORMER_FOLDER}").first().asDict()
+            return StoredTransformer(**files | {"network": bytes(files["network"])})
         if name not in _PLAIN_ENCODERS:
             raise ValueError(f"model {row['model_id']} needs the custom encoder {name!r}")
         return replace(_PLAIN_ENCODERS[name], **options)
 
-    row["coefficients"] = tuple(row["coefficients"])
-    classifier = Classifier(**{field.name: row.get(field.name) for field in fields(Classifier)})
     encoder = build(row["encoder"], json.loads(row.get("encoder_options") or "{}"))
-    return Detector(encoder, classifier, row["model_id"])
+    return Detector(encoder, classifier_of(row), row["model_id"])
+
+
+def _attachments(spark: SparkSession, encoder: Encoder) -> dict[str, DataFrame]:
+    if isinstance(encoder, StoredTransformer):
+        files = spark.createDataFrame([asdict(encoder)], _TRANSFORMER_SCHEMA)
+        return {_TRANSFORMER_FOLDER: files}
+    if not isinstance(encoder, NormalizingEncoder):
+        return {}
+    attachments, lexicon = _attachments(spark, encoder.inner), encoder.normalizer.lexicon
+    if lexicon is not None:
+        # It may have been loaded from the very path that is about to be overwritten.
+        attachments[_LEXICON_FOLDER] = materialize(lexicon.select("variant", "standard"))
+    return attachments
 
 
 def _options_of(encoder: Encoder) -> dict:

@@ -26,20 +26,26 @@ class Transformer:
     vector is the mean of theirs, weighted by length.
     """
 
-    def __init__(self, folder: str, max_tokens: int):
+    def __init__(self, tokenizer: str, network: bytes | str, max_tokens: int):
+        """Takes the content of a ``tokenizer.json``, and that of a ``model.onnx`` or its path."""
         import onnxruntime
         from tokenizers import Tokenizer
 
-        path = urlparse(folder).path.rstrip("/")
-        folder = SparkFiles.get(os.path.basename(path)) if is_remote(folder) else path
-        self._tokenizer = Tokenizer.from_file(os.path.join(folder, "tokenizer.json"))
+        self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._window = max_tokens - self._tokenizer.num_special_tokens_to_add(False)
         # Spark already runs one task per core.
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(os.path.join(folder, "model.onnx"), options)
+        self._session = onnxruntime.InferenceSession(network, options)
+
+    @classmethod
+    def from_folder(cls, folder: str, max_tokens: int) -> "Transformer":
+        path = urlparse(folder).path.rstrip("/")
+        folder = SparkFiles.get(os.path.basename(path)) if is_remote(folder) else path
+        with open(os.path.join(folder, "tokenizer.json"), encoding="utf-8") as tokenizer:
+            return cls(tokenizer.read(), os.path.join(folder, "model.onnx"), max_tokens)
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         distinct = {text: index for index, text in enumerate(dict.fromkeys(texts))}

@@ -38,7 +38,7 @@ class Lexicon:
 
     Entries that lack a side are ignored, and of several standards the smallest wins. A lexicon of
     up to ``max_inline_entries`` short entries becomes a constant of the plan, so correcting needs
-    no shuffle and works on streams. A larger one is joined.
+    no shuffle. A larger one is joined, with the same result.
     """
 
     def __init__(
