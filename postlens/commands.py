@@ -1,5 +1,7 @@
 """Commands for the jobs that take DataFrames: each reads the usual files and passes them on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,8 +12,9 @@ from postlens.ml.encoders import TransformerEncoder
 from postlens.operators.messages import discover_fields, parse_messages
 from postlens.plans import extraction, inspection, scoring, training
 from postlens.sources.archive import read_archive_lines, stream_archive_lines
-from postlens.sources.csv_files import read_csv, stream_dumps
+from postlens.sources.csv_files import read_csv, read_dumps, stream_dumps
 from postlens.sources.filesystem import require_separate
+from postlens.sources.tables import BATCH_BYTES
 from postlens.streaming import corpora, counts
 
 
@@ -116,9 +119,10 @@ def follow_archive(
     checkpoint: str,
     language: str = LANGUAGE,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Shrink the archive as its files land."""
-    lines = stream_archive_lines(spark, archive)
+    lines = stream_archive_lines(spark, archive, batch_bytes)
     return corpora.stream_shrink_archive(lines, target, checkpoint, language, every)
 
 
@@ -130,10 +134,11 @@ def follow_dumps(
     language: str = LANGUAGE,
     period: str = PERIOD,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Add each new dump's posts to the flagged corpus."""
-    records = stream_dumps(spark, dumps)
-    return corpora.stream_flagged_posts(records, target, checkpoint, language, period, every)
+    files = stream_dumps(spark, dumps, batch_bytes)
+    return corpora.stream_flagged_posts(files, target, checkpoint, language, period, every)
 
 
 def follow_verified_posts(
@@ -143,9 +148,10 @@ def follow_verified_posts(
     checkpoint: str,
     language: str = LANGUAGE,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Add each new archive file's posts to the verified corpus."""
-    messages = _messages(stream_archive_lines(spark, archive))
+    messages = _messages(stream_archive_lines(spark, archive, batch_bytes))
     return corpora.stream_verified_posts(messages, target, checkpoint, language, every)
 
 
@@ -157,9 +163,10 @@ def follow_scores(
     checkpoint: str,
     language: str = LANGUAGE,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Score archive posts as their files land."""
-    messages = _messages(stream_archive_lines(spark, archive))
+    messages = _messages(stream_archive_lines(spark, archive, batch_bytes))
     return corpora.stream_scores(messages, model_path, target, checkpoint, language, every=every)
 
 
@@ -171,18 +178,35 @@ def follow_hourly_counts(
     language: str = LANGUAGE,
     month: str = PERIOD,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep a table of archive posts per hour of posting."""
-    messages = _messages(stream_archive_lines(spark, archive))
+    messages = _messages(stream_archive_lines(spark, archive, batch_bytes))
     return counts.stream_hourly_counts(messages, target, checkpoint, language, month, every)
 
 
 def follow_account_counts(
-    spark: SparkSession, dumps: str, target: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    dumps: str,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep a table of posts per flagged account."""
-    records = stream_dumps(spark, dumps, "source_file")
-    return counts.stream_posts_per_account(records, target, checkpoint, every=every)
+    files = stream_dumps(spark, dumps, batch_bytes)
+    read = partial(read_dumps, file_column="source_file")
+    return counts.stream_posts_per_account(files, target, checkpoint, every, read)
+
+
+def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Give the current rows of the table that follow-hourly-counts keeps."""
+    return counts.hourly_counts_table(table).read(spark).orderBy("posted_hour")
+
+
+def read_account_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Give the current rows of the table that follow-account-counts keeps."""
+    return counts.account_counts_table(table).read(spark)
 
 
 def _messages(lines: DataFrame) -> DataFrame:

@@ -38,13 +38,10 @@ class CoverageReport:
 
 
 def flagged_text_corpus(
-    spark: SparkSession, dump: str, target: str, language: str = LANGUAGE, keep_empty: bool = False
+    spark: SparkSession, dump: str, target: str, language: str = LANGUAGE
 ) -> CorpusReport:
-    """Write a dump's original posts in one language, one cleaned text per line, to a new folder.
-
-    With ``keep_empty``, a quoted empty text is an empty line instead of a missing text.
-    """
-    lines = curation.flagged_lines(read_csv(spark, dump, keep_empty=keep_empty), language)
+    """Write a dump's original posts in one language, one cleaned text per line, to a new folder."""
+    lines = curation.flagged_lines(read_csv(spark, dump), language)
     return _write_corpus(lines, target, overwrite=False)
 
 
@@ -65,9 +62,11 @@ def consolidate_corpus(
 def dumps_to_corpus(
     spark: SparkSession, dumps: str, parts: str, target: str, language: str = LANGUAGE
 ) -> CorpusReport:
-    """Write the dumps' text to the new folder ``parts``, then merge that into ``target``."""
-    require_separate(spark, dumps, target)
-    flagged_text_corpus(spark, dumps, parts, language)
+    """Overwrite the folder ``parts`` with the dumps' text, then merge that into ``target``."""
+    for output in (parts, target):
+        require_separate(spark, dumps, output)
+    lines = curation.flagged_lines(read_csv(spark, dumps), language)
+    text_folders.write_lines(lines, parts, overwrite=True)
     return consolidate_corpus(spark, parts, target)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,8 @@ class DatasetReport:
 
 
 def account_creation_report(spark: SparkSession, account_list: str) -> CreationReport:
-    """Count the accounts of a CSV list by month of creation, in month order.
-
-    A quoted empty date is reported as malformed, apart from the dates that are missing.
-    """
-    listed = read_csv(spark, account_list, keep_empty=True)
+    """Count the accounts of a CSV list by month of creation, in month order."""
+    listed = read_csv(spark, account_list)
     histogram = materialize(accounts.accounts_per_month(listed))
     n_rows = histogram.agg(F.sum("n_accounts")).first()[0] or 0
     months = accounts.number_months(histogram)
@@ -48,7 +46,7 @@ def account_creation_report(spark: SparkSession, account_list: str) -> CreationR
 
 def examine_dataset(spark: SparkSession, account_list: str, dumps: str) -> DatasetReport:
     """Compare the length of a CSV account list with the number of accounts seen in the dumps."""
-    listed, records = (read_csv(spark, path, keep_empty=True) for path in (account_list, dumps))
+    listed, records = run_concurrently(spark, partial(read_csv, spark), (account_list, dumps))
     schemas = listed.schema.simpleString(), records.schema.simpleString()
     return announce(DatasetReport(*schemas, accounts.account_counts(listed, records)))
 

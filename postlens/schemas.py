@@ -59,6 +59,9 @@ POST_FIELDS = tuple(name for name in MESSAGE_FIELDS if name not in NOTICE_FIELDS
 COMMIT_MARKER = "_SUCCESS"
 DATA_FILE_PREFIX = "part-"
 
+# Some streams write a folder per batch, which shows up as this column when their output is read.
+BATCH_COLUMN = "batch"
+
 HOURS_PER_DAY = 24
 
 

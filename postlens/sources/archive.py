@@ -14,7 +14,7 @@ from postlens.defaults import ALL_HOURS
 from postlens.functions.strings import file_name
 from postlens.schemas import Hour
 from postlens.sources.filesystem import FileSystem
-from postlens.sources.tables import ANY_FILE_AGE
+from postlens.sources.tables import BATCH_BYTES, stream_options
 from postlens.sources.text_folders import read_partitioned_lines, write_lines
 
 _LARGE_FILE_BYTES = 2**20
@@ -59,10 +59,12 @@ def list_archive_files(
     )
 
 
-def stream_archive_lines(spark: SparkSession, root: str) -> DataFrame:
+def stream_archive_lines(
+    spark: SparkSession, root: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Follow the archive as its files land, with the columns of `read_archive_lines`."""
     _, pattern = _select(spark, root, hours=None)
-    reader = spark.readStream.options(**_LOOKUP_OPTIONS, **ANY_FILE_AGE)
+    reader = spark.readStream.options(**_LOOKUP_OPTIONS, **stream_options(batch_bytes))
     return _lines(reader.text(f"{root}/{_TWO_DIGITS}"), pattern)
 
 

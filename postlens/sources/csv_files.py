@@ -4,34 +4,28 @@ Files are UTF-8 with a header. Quotes inside quoted fields are doubled, a backsl
 character, and a record ends at LF or CRLF outside quotes.
 """
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postlens.functions.planning import once
 from postlens.functions.strings import file_name, parse_count
-from postlens.schemas import CANONICAL_COLUMNS, COUNT_COLUMNS, DUMP_COLUMNS
-from postlens.sources.large_csv import find_records
-from postlens.sources.tables import ANY_FILE_AGE
+from postlens.schemas import BATCH_COLUMN, CANONICAL_COLUMNS, COUNT_COLUMNS
+from postlens.sources.tables import BATCH_BYTES, stream_options
 
-# Left to detect the line ending, Spark would also rewrite CRLF inside quoted text. So records are
-# always cut at LF, and `_without_record_ends` takes off the CR that this leaves behind.
+# Left to detect the line ending, Spark would also rewrite line breaks inside quoted text.
 _READ_OPTIONS = {
     "header": True,
+    "enforceSchema": False,
     "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
     # The default for this is NUL, which would then vanish from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
-# With a null marker that no file holds, only an unquoted empty field is read as null.
-_KEEP_EMPTY_OPTIONS = {"nullValue": "\uffffnull\uffff"}
-
-MIN_SPLIT_BYTES = 256 * 2**20
-# Dividing a file takes about this many times the work of reading it whole.
-_SPLIT_COST = 5
 
 WRITE_OPTIONS = {
     "header": True,
@@ -44,41 +38,50 @@ WRITE_OPTIONS = {
 
 def read_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     file_column: str | None = None,
-    keep_empty: bool = False,
-    min_split_bytes: int = MIN_SPLIT_BYTES,
+    trust_header: bool = False,
 ) -> DataFrame:
-    """Read a file, folder or pattern of files that share a header, with all columns as strings.
+    """Read files, folders or patterns of files that share a header, with all columns as strings.
 
-    Values are neither trimmed nor converted. Short records are filled with nulls and long ones are
-    cut. Empty fields are null, but with ``keep_empty`` a quoted one is the empty string.
+    Values are neither trimmed nor converted, and empty ones are null. Short records are filled with
+    nulls and long ones are cut. A file that has a wanted column elsewhere is an error.
     ``file_column`` names an extra first column for the name of each record's file.
 
-    A file above ``min_split_bytes`` that would keep one core busy long after the others have
-    finished is divided among many tasks; see `postlens.sources.large_csv`.
+    Each file is parsed with its own line ending, which a quick scan of its lines finds first.
+    ``trust_header`` saves that scan where a header that ends in LF speaks for all records, as in
+    corpora written here.
     """
-    options = _READ_OPTIONS | (_KEEP_EMPTY_OPTIONS if keep_empty else {})
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=False).columns
     schema = _strings([name.removesuffix("\r") for name in header])
-    files = spark.read.schema(schema).options(**options).csv(path)
-    stragglers = _stragglers(files, path, min_split_bytes)
-    if stragglers is None:
-        return _name_files(_without_record_ends(files), file_column)
+    all_lf = trust_header and schema.names == header
+    other_endings = {} if all_lf else _files_with_crlf(spark, path)
+
+    def read(files: str, **options) -> DataFrame:
+        records = spark.read.schema(schema).options(**_READ_OPTIONS | options).csv(path)
+        return records.where(files).selectExpr("_metadata.file_path AS _path", "*")
+
+    records = read(f"NOT ({' OR '.join(['false', *other_endings.values()])})")
+    if "crlf" in other_endings:
+        records = records.union(read(other_endings["crlf"], lineSep="\r\n"))
+    if "mixed" in other_endings:
+        mixed = read(other_endings["mixed"], enforceSchema=True)
+        records = records.union(_without_record_ends(mixed))
+    names = [file_name("_path").alias(file_column)] if file_column else []
+    return records.select(*names, "*").drop("_path")
+
 
-    found, covered = find_records(spark, path, stragglers)
-    record = F.regexp_replace("record", r"\r\z", "")
-    fields = F.from_csv(record, schema.toDDL(), options).alias("fields")
-    divided = found.where(~F.col("record").isin("", "\r")).select("file", fields)
-    whole = _without_record_ends(files.where(~F.col("_metadata.file_path").isin(covered)))
-    return _name_files(whole.union(divided.select("file", "fields.*")), file_column)
+def stream_dumps(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Follow a folder of dumps as a stream with the ``path`` of each new file, for `read_dumps`."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(folder, "binaryFile", listing, **stream_options(batch_bytes))
+    return files.where(F.col("length") > 0).select("path")
 
 
-def stream_dumps(spark: SparkSession, folder: str, file_column: str | None = None) -> DataFrame:
-    """Follow a folder of post dumps, reading each new file once, in a task of its own."""
-    reader = spark.readStream.schema(_strings(DUMP_COLUMNS))
-    files = reader.options(**_READ_OPTIONS, **ANY_FILE_AGE).csv(folder)
-    return _name_files(_without_record_ends(files), file_column)
+def read_dumps(files: DataFrame, file_column: str | None = None) -> DataFrame | None:
+    """The records of one batch of `stream_dumps`, or None if it has no files."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in files.collect()]
+    return read_csv(files.sparkSession, paths, file_column) if paths else None
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -95,35 +98,57 @@ def write_csv(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def read_canonical(spark: SparkSession, path: str) -> DataFrame:
     """Read a canonical corpus written by `write_csv` or a stream, with its counts as numbers."""
     posts = spark.read.schema(_strings(CANONICAL_COLUMNS)).options(**_READ_OPTIONS).csv(path)
-    return posts.withColumns({name: parse_count(name) for name in COUNT_COLUMNS})
+    counts = {name: parse_count(name) for name in COUNT_COLUMNS}
+    return posts.drop(BATCH_COLUMN).withColumns(counts)
 
 
 def _strings(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _stragglers(files: DataFrame, path: str, min_bytes: int) -> Column | None:
-    """A test for the files that are worth dividing, or None if there are none."""
+def _files_with_crlf(spark: SparkSession, path: str | list[str]) -> dict[str, str]:
+    """SQL tests for the files whose records all (``crlf``) or partly (``mixed``) end in CRLF.
 
-    def splittable_above(n_bytes: int) -> Column:
-        plain = F.col("_metadata.file_name").rlike(r"(?i)\.(csv|txt|bz2)\z")
-        return plain & (F.col("_metadata.file_size") > n_bytes)
-
-    if files.where(splittable_above(min_bytes)).isEmpty():
-        return None
-    spark = files.sparkSession
-    total = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
-    fair_share = total // spark.sparkContext.defaultParallelism
-    test = splittable_above(max(min_bytes, _SPLIT_COST * fair_share))
-    return None if files.where(test).isEmpty() else test
+    A line ends a record if the quotes up to its end are even in number. They are counted within
+    each split of a file first, so large files are scanned by many tasks and no text is shuffled.
+    """
+    file = "xxhash64(_metadata.file_path)"
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        f"{file} AS file",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS number",
+        "octet_length(value) + 1 AS n_bytes",
+        """octet_length(value) - octet_length(replace(value, '"')) AS n_quotes""",
+        r"endswith(value, '\r') AS crlf",
+    )
+    in_split = Window.partitionBy("file", "split").orderBy("number")
+    counts = (
+        lines.withColumn("parity", F.sum("n_quotes").over(in_split) % 2)
+        .groupBy("file", "file_size", "split", "parity", "crlf")
+        .agg(F.count("*").alias("n"), *[F.sum(n).alias(n) for n in ("n_bytes", "n_quotes")])
+    )
+    before = Window.partitionBy("file").orderBy("split").rangeBetween(Window.unboundedPreceding, -1)
+    ends_record = F.coalesce(F.sum("n_quotes").over(before), F.lit(0)) % 2 == F.col("parity")
+    # Lines add up to one byte more than their file if the last has no ending at all.
+    n_lf = "sum(if(ends_record AND NOT crlf, n, 0)) - int(sum(n_bytes) = file_size + 1)"
+    files = (
+        counts.withColumn("ends_record", ends_record)
+        .groupBy("file", "file_size")
+        .agg(F.expr("any(ends_record AND crlf) AS has_crlf"), F.expr(f"{n_lf} > 0 AS has_lf"))
+    )
+    found: dict[str, list[str]] = {}
+    for row in files.where("has_crlf").collect():
+        found.setdefault("mixed" if row.has_lf else "crlf", []).append(f"{row.file}L")
+    return {kind: f"{file} IN ({', '.join(hashes)})" for kind, hashes in found.items()}
 
 
-def _without_record_ends(files: DataFrame) -> DataFrame:
-    """Drop empty CRLF lines, and the CR after a record's last field if that was not quoted.
+def _without_record_ends(records: DataFrame) -> DataFrame:
+    """Mend a file of mixed endings that was cut at LF: drop empty CRLF lines and left-over CRs.
 
-    The result starts with the path of each record's file.
+    Here alone, a quoted CR at the very end of a record's last value looks like a line ending.
     """
-    names = ["`" + name.replace("`", "``") + "`" for name in files.columns]
+    names = ["`" + name.replace("`", "``") + "`" for name in records.columns[1:]]
     last_value = f"coalesce({', '.join(reversed(names))})"
     cases = [f"WHEN {name} IS NOT NULL THEN {index}" for index, name in enumerate(names)]
     last_index = f"CASE {' '.join(reversed(cases))} END"
@@ -134,13 +159,7 @@ def _without_record_ends(files: DataFrame) -> DataFrame:
         for index, name in enumerate(names)
     ]
     return (
-        files.selectExpr("*", "_metadata.file_path AS _path")
-        .withColumn("_left_at", once(F.expr(f"if({is_left_over}, {last_index}, -1)")))
+        records.withColumn("_left_at", once(F.expr(f"if({is_left_over}, {last_index}, -1)")))
         .where(rf"_left_at <> 0 OR {names[0]} <> '\r'")
         .selectExpr("_path", *fields)
     )
-
-
-def _name_files(records: DataFrame, file_column: str | None) -> DataFrame:
-    names = [file_name("_path").alias(file_column)] if file_column else []
-    return records.select(*names, "*").drop("_path")

@@ -39,6 +39,9 @@ class FileSystem:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
@@ -46,7 +49,7 @@ class FileSystem:
     def folder_until_exit(self, parent: str, label: str) -> str:
         """A new folder below ``parent`` that is gone once the application has ended."""
         folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._files.deleteOnExit(self._path(folder))
         return folder
 

@@ -13,8 +13,8 @@ from postlens.sources.filesystem import FileSystem
 _ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 128 * 2**10
 
-# A file stream ignores files much older than the newest it has seen, unless told otherwise.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# The input of one micro-batch, and so the most that a failure can make a stream repeat.
+BATCH_BYTES = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,12 +38,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_options(batch_bytes: int) -> dict:
+    """Options for following files. By default, Spark would ignore those that are very late."""
+    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Follow a table as a stream of the files that are added to it."""
     schema = read_table(spark, data_dir, name).schema
     # A stream accepts a single file only as the match of a pattern, hence the braces.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(**ANY_FILE_AGE).parquet(pattern)
+    return spark.readStream.schema(schema).options(**stream_options(batch_bytes)).parquet(pattern)
 
 
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Streams that append to a folder. They hold no state, so no row is ever too late.
 
-Spark logs the files of each finished batch in the folder. Read it by its root, and files from an
-interrupted batch stay invisible.
+Read the folder by its root, and files that an interrupted batch was still writing stay invisible.
 """
 
 from collections.abc import Sequence
@@ -10,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens.defaults import LANGUAGE, PERIOD
-from postlens.ml.detector import score
-from postlens.ml.store import load_detectors
+from postlens.ml.store import score_with_saved, snapshot_models
 from postlens.operators.curation import flagged_corpus, verified_corpus
 from postlens.operators.suspects import scorable_posts
 from postlens.plans.shrinking import shrink_lines
-from postlens.sources.csv_files import WRITE_OPTIONS
-from postlens.streaming.sinks import resumable
+from postlens.sources.csv_files import WRITE_OPTIONS, read_dumps, write_csv
+from postlens.streaming.sinks import resumable, write_batches
 
 SCORE_SCHEMA = (
     "id bigint, author_id bigint, day string, hour string, model_id bigint, margin double,"
@@ -37,16 +35,20 @@ def stream_shrink_archive(
 
 
 def stream_flagged_posts(
-    records: DataFrame,
+    dumps: DataFrame,
     target: str,
     checkpoint: str,
     language: str = LANGUAGE,
     period: str = PERIOD,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving dump records to the canonical CSV corpus of flagged posts."""
-    writer = resumable(flagged_corpus(records, language, period), checkpoint, every)
-    return writer.options(**WRITE_OPTIONS).start(target, "csv")
+    """Append the posts of the files in `stream_dumps` to the canonical corpus of flagged posts."""
+
+    def extract(files: DataFrame, folder: str) -> None:
+        if (records := read_dumps(files)) is not None:
+            write_csv(flagged_corpus(records, language, period), folder)
+
+    return write_batches(dumps, extract, target, checkpoint, every)
 
 
 def stream_verified_posts(
@@ -72,8 +74,11 @@ def stream_scores(
 ) -> StreamingQuery:
     """Append the scores of arriving original posts to a Parquet table with `SCORE_SCHEMA`.
 
-    The models are loaded once, before the stream starts.
+    Any number of models is applied, as they were when the stream started.
     """
-    detectors = load_detectors(messages.sparkSession, model_path, encoders)
-    scored = score(scorable_posts(messages, language), detectors)
-    return resumable(scored.drop("tweet_text"), checkpoint, every).start(target, "parquet")
+    models = snapshot_models(messages.sparkSession, model_path, encoders)
+
+    def score(posts: DataFrame, folder: str) -> None:
+        score_with_saved(posts, models).drop("tweet_text").write.parquet(folder, "overwrite")
+
+    return write_batches(scorable_posts(messages, language), score, target, checkpoint, every)

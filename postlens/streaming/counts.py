@@ -1,11 +1,13 @@
 """Streams that keep a table of running counts.
 
-They set no watermark: a row counts however late it is, and no key expires. The state is one small
-row per key, and arriving rows are combined before the shuffle, so a very busy key costs no more
-than any other. For many millions of accounts, choose Spark's RocksDB state store.
+Each batch is counted on its own and added to a `CountTable`. The streams therefore hold no state
+and need no watermark: a row counts however late it is, and no key expires. Arriving rows are
+combined before the shuffle, so a very busy key costs no more than any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,19 +15,22 @@ from postlens.defaults import LANGUAGE, PERIOD
 from postlens.functions.dates import feed_hour
 from postlens.operators.curation import by_verified_author, in_language, is_original_message
 from postlens.schemas import ACCOUNT_KEY
-from postlens.streaming.sinks import KeyedTable, resumable
+from postlens.streaming.sinks import CountTable, resumable
 
 
-def hourly_counts_table(path: str) -> KeyedTable:
+def hourly_counts_table(path: str) -> CountTable:
     """The table that `stream_hourly_counts` keeps at ``path``."""
-    counts = "n_posts bigint, n_kept bigint, n_verified bigint, n_late bigint"
-    return KeyedTable(path, f"posted_hour string, {counts}", ["posted_hour"])
+    counts = ("n_posts", "n_kept", "n_verified", "n_late")
+    schema = ", ".join(["posted_hour string", *(f"{name} bigint" for name in counts)])
+    return CountTable(path, schema, ["posted_hour"], dict.fromkeys(counts, "sum"))
 
 
-def account_counts_table(path: str) -> KeyedTable:
+def account_counts_table(path: str) -> CountTable:
     """The table that `stream_posts_per_account` keeps at ``path``."""
     values = "n_posts bigint, first_file string, last_file string"
-    return KeyedTable(path, f"userid string, account_creation_date string, {values}", ACCOUNT_KEY)
+    schema = f"userid string, account_creation_date string, {values}"
+    combine = {"n_posts": "sum", "first_file": "min", "last_file": "max"}
+    return CountTable(path, schema, ACCOUNT_KEY, combine)
 
 
 def stream_hourly_counts(
@@ -40,46 +45,46 @@ def stream_hourly_counts(
 
     ``n_kept`` counts the original posts in the language and ``n_verified`` those of them by
     verified authors. A post is late if it came in the folder of a later hour of the archive's
-    ``month``. The table has one shard per month of posting.
+    ``month``.
     """
-    posted_hour = F.col("posted_hour")
     arrival_hour = F.format_string("%s-%s %s:00", F.lit(month), "day", "hour")
     kept = in_language("lang", language) & is_original_message(messages)
-    counts = (
-        messages.withColumn("posted_hour", feed_hour("created_at"))
-        .where(posted_hour.isNotNull())
-        .groupBy("posted_hour")
-        .agg(
-            F.count("*").alias("n_posts"),
-            F.count_if(kept).alias("n_kept"),
-            F.count_if(kept & by_verified_author()).alias("n_verified"),
-            F.count_if(arrival_hour > posted_hour).alias("n_late"),
-        )
+    # Spark cannot prune columns through a batch function, so they are chosen beforehand.
+    timed = messages.withColumn("posted_hour", feed_hour("created_at")).select(
+        "posted_hour",
+        kept.alias("kept"),
+        (kept & by_verified_author()).alias("verified"),
+        (arrival_hour > F.col("posted_hour")).alias("late"),
     )
-    shard = F.substring(posted_hour, 1, 7)
-    return _maintain(hourly_counts_table(target), counts, shard, checkpoint, every)
+
+    def add(batch: DataFrame, number: int) -> None:
+        flags = [F.count_if(name).alias(f"n_{name}") for name in ("kept", "verified", "late")]
+        hours = batch.where(F.isnotnull("posted_hour")).groupBy("posted_hour")
+        counts = hours.agg(F.count("*").alias("n_posts"), *flags)
+        hourly_counts_table(target).add(counts, number)
+
+    return resumable(timed, checkpoint, every).foreachBatch(add).start()
 
 
 def stream_posts_per_account(
-    records: DataFrame, target: str, checkpoint: str, shards: int = 16, every: str | None = None
+    arrivals: DataFrame,
+    target: str,
+    checkpoint: str,
+    every: str | None = None,
+    read: Callable[[DataFrame], DataFrame | None] = lambda records: records,
 ) -> StreamingQuery:
     """Keep each account's number of records, and the first and last dump that they came in.
 
-    ``shards`` must stay the same for the life of the table.
+    ``arrivals`` are records with their ``source_file``, or whatever ``read`` makes those from.
     """
-    counts = records.groupBy(*ACCOUNT_KEY).agg(
-        F.count("*").alias("n_posts"),
-        F.min("source_file").alias("first_file"),
-        F.max("source_file").alias("last_file"),
-    )
-    shard = F.pmod(F.xxhash64(*ACCOUNT_KEY), F.lit(shards))
-    return _maintain(account_counts_table(target), counts, shard, checkpoint, every)
 
+    def add(batch: DataFrame, number: int) -> None:
+        if (records := read(batch)) is not None:
+            counts = records.groupBy(*ACCOUNT_KEY).agg(
+                F.count("*").alias("n_posts"),
+                F.min("source_file").alias("first_file"),
+                F.max("source_file").alias("last_file"),
+            )
+            account_counts_table(target).add(counts, number)
 
-def _maintain(
-    table: KeyedTable, counts: DataFrame, shard: Column, checkpoint: str, every: str | None
-) -> StreamingQuery:
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed, shard, batch_id, journal=f"{checkpoint}/journal")
-
-    return resumable(counts, checkpoint, every).outputMode("update").foreachBatch(store).start()
+    return resumable(arrivals, checkpoint, every).foreachBatch(add).start()

@@ -1,14 +1,15 @@
-"""Starting streams, and keeping a plain Parquet table up to date from one."""
+"""Starting streams, and keeping a table of running counts up to date from one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postlens.operators.curation import all_of
+from postlens.schemas import BATCH_COLUMN
 from postlens.sources.filesystem import FileSystem
+from postlens.sources.text_folders import committed_folders
 
 
 def resumable(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -17,45 +18,70 @@ def resumable(rows: DataFrame, checkpoint: str, every: str | None) -> DataStream
     return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
+def write_batches(
+    rows: DataFrame,
+    overwrite: Callable[[DataFrame, str], None],
+    target: str,
+    checkpoint: str,
+    every: str | None,
+) -> StreamingQuery:
+    """Have a batch job overwrite ``batch=<number>`` below ``target`` for each micro-batch.
+
+    A batch that is repeated after a failure has the same number, so its rows are stored once.
+    """
+    FileSystem(rows.sparkSession, target).make_folder(target)
+
+    def store(batch: DataFrame, number: int) -> None:
+        overwrite(batch, f"{target}/{BATCH_COLUMN}={number}")
+
+    return resumable(rows, checkpoint, every).foreachBatch(store).start()
+
+
 @dataclass(frozen=True)
-class KeyedTable:
-    """A Parquet table with one row per key, in which null is a key value like any other.
+class CountTable:
+    """A table with one row per key, in which null is a key value like any other.
 
-    It is divided into folders by a ``shard`` that follows from the key, and an update rewrites only
-    the shards that it touches.
+    An update writes only its own rows, to ``changes/<batch>``. Reading combines the latest
+    ``totals/<batch>`` with the changes since, by the SQL aggregate that ``combine`` names for each
+    column. New totals are written once those changes are as large as the old totals, or number
+    ``max_changes``. Folders before the latest totals are never read again and may be removed.
     """
 
     path: str
     schema: str
     key: Sequence[str]
+    combine: Mapping[str, str]
+    min_changes: int = 10
+    max_changes: int = 1000
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, which are none before the first update."""
-        return self._read(spark, self.path).drop("shard")
-
-    def upsert(self, updates: DataFrame, shard: Column, batch_id: int, journal: str) -> None:
-        """Insert new keys and replace known ones. A batch may be repeated after a failure.
-
-        Replacing a shard is not atomic. So the new shards are first written in full to ``journal``,
-        and a repeated batch copies them from there instead of trusting a half-replaced table.
-        """
-        spark = updates.sparkSession
-        files = FileSystem(spark, journal)
-        changes, shards = f"{journal}/changes", f"{journal}/shards"
-        complete = f"{shards}/_BATCH_{batch_id}"
-        updates.withColumn("shard", shard.cast("string")).write.parquet(changes, "overwrite")
-        if not files.exists(complete):
-            self._merged(self._read(spark, changes)).write.parquet(shards, "overwrite")
-            files.write(complete)
-        writer = self._read(spark, shards).hint("rebalance", "shard").write.partitionBy("shard")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
-
-    def _merged(self, changes: DataFrame) -> DataFrame:
-        touched = [row.shard for row in changes.select("shard").distinct().collect()]
-        stored = self._read(changes.sparkSession, self.path).where(F.col("shard").isin(touched))
-        same_key = all_of(stored[name].eqNullSafe(changes[name]) for name in self.key)
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-    def _read(self, spark: SparkSession, path: str) -> DataFrame:
-        paths = [path] if FileSystem(spark, path).exists(path) else []
-        return spark.read.schema(f"{self.schema}, shard string").parquet(*paths)
+        totals, changes = self._current_folders(spark)
+        parts = spark.read.schema(self.schema).parquet(*totals, *changes)
+        combined = [F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()]
+        return parts.groupBy(*self.key).agg(*combined)
+
+    def add(self, counts: DataFrame, batch: int) -> None:
+        """Insert new keys and add to known ones. The last batch may be repeated after a failure."""
+        spark = counts.sparkSession
+        counts.write.parquet(f"{self.path}/changes/{batch}", "overwrite")
+        totals, changes = self._current_folders(spark)
+        files = FileSystem(spark, self.path)
+
+        def n_bytes(folders: list[str]) -> int:
+            return sum(files.measure(folder)[1] for folder in folders)
+
+        outgrown = len(changes) >= self.min_changes and n_bytes(changes) >= n_bytes(totals)
+        if outgrown or len(changes) >= self.max_changes:
+            self.read(spark).write.parquet(f"{self.path}/totals/{batch}", "overwrite")
+
+    def _current_folders(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+        """The latest complete totals, if there are any, and the complete changes after them."""
+
+        def batch_of(folder: str) -> int:
+            return int(folder.rpartition("/")[2])
+
+        totals = sorted(committed_folders(spark, f"{self.path}/totals/*"), key=batch_of)[-1:]
+        included = max(map(batch_of, totals), default=-1)
+        changes = committed_folders(spark, f"{self.path}/changes/*")
+        return totals, [folder for folder in changes if batch_of(folder) > included]

@@ -19,6 +19,14 @@ def test_flagged_lines_go_to_a_new_committed_folder(spark, tmp_path):
         corpora.flagged_text_corpus(spark, dump, str(target))
 
 
+def test_dumps_become_a_corpus_twice_over_and_a_padded_flag_is_no_match(spark, tmp_path):
+    records = {"tweet_text": "a"}, {"tweet_text": "b", "is_retweet": "false\r"}
+    dumps = write_files(tmp_path / "dumps", {"a.csv": dump_text(*records)})
+    for _ in range(2):
+        corpora.dumps_to_corpus(spark, dumps, f"{tmp_path}/parts", f"{tmp_path}/corpus")
+    assert stored_lines(tmp_path / "corpus") == ["a"]
+
+
 def test_only_data_files_of_committed_folders_are_merged(spark, tmp_path):
     files = {
         "done/_SUCCESS": "",

@@ -1,24 +1,24 @@
-"""The CSV dialect, read whole and in splits. The scrambled records are made up for the tests."""
+"""The CSV dialect. The scrambled records are made up for the tests."""
 
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from postlens.sources.csv_files import read_csv, write_csv
-from postlens.sources.large_csv import find_records
 from tests.support import in_order, rows, setting, stored_text, write_files
 
 PIECES = ['"', '"', ",", "\\", "\n", "\r\n", "\rx", " ", "x", "ş", "#", "\t", "'", "\0"]
 
 
-def scrambled(seed: int, n_records: int) -> tuple[str, list[tuple]]:
-    """A file with mixed line endings and quoting, and the rows that it stands for."""
+def scrambled(
+    seed: int, n_records: int, endings=("\n", "\r\n"), pieces=PIECES
+) -> tuple[str, list[tuple]]:
+    """A file with random line endings and quoting, and the rows that it stands for."""
     chance = random.Random(seed)
     lines, expected = ["a,b,c"], []
     for _ in range(n_records):
         n_fields = chance.choice([0, 1, 2, 3, 3, 3, 5])
-        fields = ["".join(chance.choices(PIECES, k=chance.randrange(9))) for _ in range(n_fields)]
+        fields = ["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(n_fields)]
         line = ",".join(
             '"' + field.replace('"', '""') + '"'
             if set(field) & set('",\r\n') or chance.random() < 0.3
@@ -28,7 +28,7 @@ def scrambled(seed: int, n_records: int) -> tuple[str, list[tuple]]:
         lines.append(line)
         if line:
             expected.append(tuple(field or None for field in [*fields, "", ""][:3]))
-    return "".join(chance.choice(["\n", "\r\n"]) + line for line in lines).lstrip(), expected
+    return "".join(chance.choice(endings) + line for line in lines).lstrip(), expected
 
 
 def test_any_well_formed_file_is_read_exactly(spark, tmp_path):
@@ -40,45 +40,45 @@ def test_any_well_formed_file_is_read_exactly(spark, tmp_path):
     assert rows(table) == in_order(expected)
 
 
-@pytest.mark.parametrize("split_bytes", [1500, 7001])
-def test_a_large_file_is_read_in_splits_with_the_same_result(spark, tmp_path, split_bytes):
-    text, expected = scrambled(split_bytes, 4000)
-    folder = write_files(tmp_path, {"large.csv": text, "small.csv": "a,b,c\n1,2,3\n"})
-    with (
-        setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes),
-        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 100),
-    ):
-        records, covered = find_records(spark, folder, F.lit(True))
-        assert len(covered) == 2
-        assert records.rdd.getNumPartitions() > 10
-        table = read_csv(spark, folder, "file", min_split_bytes=100)
-        assert rows(table) == in_order(
-            [("small.csv", "1", "2", "3"), *(("large.csv", *row) for row in expected)]
-        )
+def test_a_quoted_carriage_return_at_the_end_of_a_record_is_data(spark, tmp_path):
+    lf, crlf = 'a,b\n1,"x\r"\n"\r"\n2,"\r"\n3,y\n', 'a,b\r\n4,"x\r"\r\n5,"\n"\r\n6,y'
+    folder = write_files(tmp_path, {"lf.csv": lf, "crlf.csv": crlf})
+    assert rows(read_csv(spark, folder)) == [
+        *[("\r", None), ("1", "x\r"), ("2", "\r"), ("3", "y")],
+        *[("4", "x\r"), ("5", "\n"), ("6", "y")],
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", [1500, 2**27])
+def test_each_file_is_read_with_its_own_ending_whatever_its_size(spark, tmp_path, split_bytes):
+    files = {
+        "lf.csv": scrambled(1, 1000, ["\n"], [*PIECES, "\r"]),
+        "crlf.csv": scrambled(2, 1000, ["\r\n"], [*PIECES, "\r"]),
+        "mixed.csv": scrambled(3, 1000),
+        "changes late.csv": ("a,b,c\r\n" + "1,2,3\r\n" * 999 + "1,2,3\n", [("1", "2", "3")] * 1000),
+    }
+    folder = write_files(tmp_path, {name: text for name, (text, _) in files.items()})
+    expected = [(name, *row) for name, (_, found) in files.items() for row in found]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+        table = read_csv(spark, folder, "file")
+        assert rows(table) == in_order(expected)
+        assert rows(table.select("b")) == in_order(row[2:3] for row in expected)
+
 
+def test_a_header_is_not_trusted_if_it_ends_in_crlf(spark, tmp_path):
+    folder = write_files(tmp_path, {"x.csv": "a,b\r\n1,2\r\n"})
+    assert rows(read_csv(spark, folder, trust_header=True)) == [("1", "2")]
 
-@pytest.mark.parametrize(
-    "body",
-    [
-        "1,2,3\n" * 300 + '1,5" nail,3\n' + "1,2,3\n" * 300,
-        '1,"' + "4,5,6\n" * 600 + '",3\n',
-        "1,2,3\n" * 600 + '1,"cut off',
-    ],
-    ids=["stray quote", "field that looks like records", "unclosed quote"],
-)
-def test_a_file_that_cannot_be_divided_safely_is_read_whole(spark, tmp_path, body):
-    folder = write_files(tmp_path, {"large.csv": "a,b,c\n" + body})
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 500):
-        assert find_records(spark, folder, F.lit(True))[1] == []
-        assert rows(read_csv(spark, folder, min_split_bytes=100)) == rows(read_csv(spark, folder))
-
-
-@pytest.mark.parametrize("min_split_bytes", [1, 1000])
-def test_quoted_empty_fields_can_be_kept(spark, tmp_path, min_split_bytes):
+
+def test_empty_fields_are_null_quoted_or_not(spark, tmp_path):
     folder = write_files(tmp_path, {"x.csv": 'a,b\r\n"",\r\n,""\r\n'})
-    assert rows(read_csv(spark, folder, min_split_bytes=min_split_bytes)) == [(None, None)] * 2
-    kept = read_csv(spark, folder, keep_empty=True, min_split_bytes=min_split_bytes)
-    assert rows(kept) == [(None, ""), ("", None)]
+    assert rows(read_csv(spark, folder)) == [(None, None)] * 2
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    folder = write_files(tmp_path, {"x.csv": "a,b\n1,2\n", "y.csv": "b,a\n2,1\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, folder).collect()
 
 
 def test_every_written_field_is_quoted(spark, tmp_path):

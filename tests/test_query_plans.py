@@ -6,10 +6,12 @@ import pytest
 
 from postlens.operators import curation
 from postlens.operators.messages import parse_messages
+from postlens.plans.inspection import examine_dataset
 from postlens.queries import accounts, scoring, text
 from postlens.queries import curation as curation_queries
 from postlens.sources.archive import read_archive_lines
 from postlens.sources.csv_files import read_csv
+from postlens.sources.filesystem import FileSystem
 from tests.support import dump_text, plan_of, post_line, write_files
 
 
@@ -22,7 +24,9 @@ def assert_streams_through_the_jvm(plan: str) -> None:
     [curation_queries.label_union, text.normalize_text, text.embed_normalized, scoring.score_posts],
     ids=lambda query: query.__name__,
 )
-def test_per_post_work_needs_neither_a_shuffle_nor_python(spark, small_data, query):
+def test_per_post_work_needs_neither_a_shuffle_nor_python(spark, small_data, monkeypatch, query):
+    # Tables too small to occupy every core are spread first, so present these as large ones.
+    monkeypatch.setattr(FileSystem, "measure", lambda *_: (1, 2**40))
     assert_streams_through_the_jvm(plan_of(query(spark, small_data)))
 
 
@@ -35,6 +39,18 @@ def test_curation_from_files_parses_each_line_once(spark, tmp_path):
     assert_streams_through_the_jvm(plan_of(corpus))
 
 
+def test_csv_scans_read_only_the_needed_columns_and_apply_the_filters(spark, tmp_path):
+    crlf = dump_text({"tweet_text": "a"})
+    dumps = write_files(tmp_path, {"crlf.csv": crlf, "lf.csv": crlf.replace("\r\n", "\n")})
+    counting = plan_of(examine_dataset(spark, dumps, dumps).counts)
+    assert set(re.findall("ReadSchema: struct<(.*)>", counting)) == {
+        "",
+        "userid:string,account_creation_date:string",
+    }
+    corpus = plan_of(curation.flagged_lines(read_csv(spark, dumps)))
+    assert corpus.count("EqualTo(tweet_language,tr), EqualTo(is_retweet,false)") == 2
+
+
 def test_scoring_hashes_each_text_once_and_reads_only_what_it_needs(spark, small_data):
     plan = plan_of(scoring.score_authors(spark, small_data))
     assert plan.count("md5(") == 1

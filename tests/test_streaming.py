@@ -3,16 +3,22 @@
 import os
 import random
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
+from postlens.ml import store
+from postlens.ml.detector import Detector
+from postlens.ml.encoders import NormalizingEncoder
+from postlens.ml.encodings import Classifier
+from postlens.operators.normalization import MAX_INLINE_ENTRIES, Normalizer
+from postlens.operators.suspects import scorable_posts
 from postlens.queries import streams
 from postlens.sources.archive import read_hourly_json, stream_archive_lines
 from postlens.sources.csv_files import read_canonical, stream_dumps
-from postlens.streaming import corpora
-from postlens.streaming.sinks import KeyedTable
+from postlens.sources.tables import read_table, stream_table
+from postlens.streaming import corpora, counts
 from tests.support import assert_matches_sql, dump_text, post_line, rows, snapshot, write_files
 
 STREAMS = {
@@ -70,9 +76,9 @@ def test_a_very_late_archive_file_joins_its_own_hour(spark, tmp_path):
 def test_a_running_stream_picks_up_each_new_dump_once(spark, tmp_path):
     dumps, target = tmp_path / "dumps", str(tmp_path / "corpus")
     dumps.mkdir()
-    records = stream_dumps(spark, str(dumps))
+    files = stream_dumps(spark, str(dumps))
     checkpoint = f"{tmp_path}/checkpoint"
-    running = corpora.stream_flagged_posts(records, target, checkpoint, every="1 second")
+    running = corpora.stream_flagged_posts(files, target, checkpoint, every="1 second")
     try:
         for name in ("a.csv", "b.csv"):
             dump = dump_text({"tweet_text": f'{name},\r\n"x"'}, {"is_retweet": "true"})
@@ -85,19 +91,66 @@ def test_a_running_stream_picks_up_each_new_dump_once(spark, tmp_path):
     assert texts == [('a.csv,\r\n"x"',), ('b.csv,\r\n"x"',)]
 
 
-def test_an_upsert_touches_only_its_shards_and_recovers_a_half_replaced_one(spark, tmp_path):
-    table = KeyedTable(str(tmp_path / "table"), "key string, n bigint", ["key"])
-
-    def upsert(batch_id, updates):
-        changes = spark.createDataFrame(updates, table.schema)
-        table.upsert(changes, F.expr("nvl(left(key, 1), 'a')"), batch_id, str(tmp_path / "journal"))
-
-    upsert(0, [("a1", 1), ("b1", 1), (None, 1)])
-    other_shard = snapshot(tmp_path / "table/shard=b")
-    upsert(1, [(None, 2), ("a2", 1)])
-    # A crash while the shard is being replaced would leave it empty, and the batch unrecorded.
-    for file in (tmp_path / "table/shard=a").iterdir():
-        file.unlink()
-    upsert(1, [(None, 2), ("a2", 1)])
-    assert rows(table.read(spark)) == [(None, 2), ("a1", 1), ("a2", 1), ("b1", 1)]
-    assert snapshot(tmp_path / "table/shard=b") == other_shard
+def test_a_streamed_dump_is_read_by_its_own_header(spark, tmp_path):
+    dump = dump_text({"tweet_text": "a"}, {"tweet_text": "b", "is_retweet": "false\r"})
+    widened = "".join(f"extra,{line}\r\n" for line in dump.split("\r\n")[:-1])
+    dumps = write_files(tmp_path / "dumps", {"[a] {1}.csv": widened, "empty.csv": ""})
+    target, checkpoint = f"{tmp_path}/corpus", f"{tmp_path}/checkpoint"
+    corpora.stream_flagged_posts(stream_dumps(spark, dumps), target, checkpoint).awaitTermination()
+    assert rows(read_canonical(spark, target).select("tweet_text")) == [("a",)]
+
+
+@pytest.mark.parametrize("kind", ["many models", "large lexicon"])
+def test_streamed_scores_equal_batch_scores_at_any_size(spark, tmp_path, awkward_data, kind):
+    models = f"{tmp_path}/models"
+    if kind == "many models":
+        one = read_table(spark, awkward_data, "saved_models").where("model_id = 1")
+        ids = f"explode(sequence(0L, {store.MODELS_PER_PAGE})) AS model_id"
+        one.drop("model_id").selectExpr(ids, "*").write.parquet(models)
+    else:
+        entries = "if(id = 0, 'düz', string(id)) AS variant", "'yassı' AS standard"
+        normalizer = Normalizer(lexicon=spark.range(MAX_INLINE_ENTRIES + 1).selectExpr(*entries))
+        classifier = Classifier(0.0, tuple(n / 768 for n in range(768)))
+        store.save_detector(spark, Detector(NormalizingEncoder(normalizer), classifier), models)
+
+    table = pq.read_table(f"{awkward_data}/archive_posts.parquet")
+    (inbox := tmp_path / "archive_posts.parquet").mkdir()
+    target, checkpoint = f"{tmp_path}/scores", f"{tmp_path}/checkpoint"
+    for start in (0, 30):
+        pq.write_table(table.slice(start, 30), inbox / f"{start}.parquet")
+        messages = stream_table(spark, str(tmp_path), "archive_posts")
+        corpora.stream_scores(messages, models, target, checkpoint).awaitTermination()
+    posts = scorable_posts(read_table(spark, str(tmp_path), "archive_posts"))
+    expected = rows(store.score_with_saved(posts, models).drop("tweet_text"))
+    assert expected and rows(spark.read.parquet(target).drop("batch")) == expected
+
+
+def test_a_backlog_is_committed_in_several_batches(spark, tmp_path, awkward_data):
+    records = read_table(spark, awkward_data, "flagged_posts")
+    records.repartition(3).write.parquet(f"{tmp_path}/flagged_posts.parquet")
+    backlog = stream_table(spark, str(tmp_path), "flagged_posts", batch_bytes=1)
+    target, checkpoint = f"{tmp_path}/counts", tmp_path / "checkpoint"
+    counts.stream_posts_per_account(backlog, target, str(checkpoint)).awaitTermination()
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+    stored = counts.account_counts_table(target).read(spark)
+    assert_matches_sql(stored, streams.ACCOUNT_TOTALS_SQL, awkward_data)
+
+
+def test_an_update_writes_only_its_own_rows_until_the_changes_outgrow_the_totals(spark, tmp_path):
+    table = replace(counts.account_counts_table(str(tmp_path)), min_changes=1)
+
+    def add(batch: int, n_accounts: int) -> int:
+        """Count one more post for some accounts, and return the number of rows written."""
+        before = snapshot(tmp_path)
+        key = "string(nullif(id, 0)) AS userid", "string(null) AS account_creation_date"
+        values = "1L AS n_posts", f"'{batch}' AS first_file", f"'{batch}' AS last_file"
+        table.add(spark.range(n_accounts).selectExpr(*key, *values), batch)
+        new = [name for name in snapshot(tmp_path).keys() - before if name.endswith(".parquet")]
+        return sum(pq.read_metadata(name).num_rows for name in new)
+
+    add(0, 100_000)
+    # The repeats stand for batches that were written but not recorded before a crash.
+    assert [add(1, 100), add(1, 100), add(2, 200_000)] == [100, 100, 400_000]
+    add(2, 200_000)
+    found = table.read(spark).groupBy("n_posts", "first_file", "last_file").count()
+    assert rows(found) == [(1, "2", "2", 100_000), (2, "0", "2", 99_900), (3, "0", "2", 100)]
