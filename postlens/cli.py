@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postlens import commands
+from postlens.ml.export import export_model
 from postlens.plans import corpora, extraction, inspection, shrinking, training
 
 COMMANDS: tuple[Callable, ...] = (
@@ -35,7 +36,9 @@ COMMANDS: tuple[Callable, ...] = (
     commands.infer_archive_schema,
     training.train_detector,
     commands.raw_to_detector,
+    training.line_corpora_to_detector,
     commands.import_model,
+    export_model,
     commands.score_posts,
     commands.score_archive,
     commands.follow_archive,
@@ -44,8 +47,11 @@ COMMANDS: tuple[Callable, ...] = (
     commands.follow_scores,
     commands.follow_hourly_counts,
     commands.follow_account_counts,
+    commands.read_hourly_counts,
+    commands.read_account_counts,
 )
 _SHOWN_ROWS = 1000
+_RESULTS_WITH_A_TABLE = (DataFrame, inspection.CreationReport, inspection.DatasetReport)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -56,19 +62,23 @@ def build_parser() -> argparse.ArgumentParser:
         name, summary = job.__name__.replace("_", "-"), description.splitlines()[0]
         command = choices.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        signature = inspect.signature(job)
+        for parameter in list(signature.parameters.values())[1:]:
             _add_argument(command, parameter)
+        if signature.return_annotation in _RESULTS_WITH_A_TABLE:
+            instead = f"instead of printing up to {_SHOWN_ROWS} rows"
+            command.add_argument("--output", help=f"a new Parquet folder for all rows, {instead}")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Master, memory and other settings are left to ``spark-submit``."""
     arguments = vars(build_parser().parse_args(argv))
-    job = arguments.pop("job")
+    job, output = arguments.pop("job"), arguments.pop("output", None)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("postlens").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"postlens {job.__name__}")
-    _finish(job(builder.config("spark.ui.enabled", "false").getOrCreate(), **arguments))
+    _finish(job(builder.config("spark.ui.enabled", "false").getOrCreate(), **arguments), output)
 
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -86,17 +96,19 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, type=kind, default=default, help="default: %(default)s")
 
 
-def _finish(result: object, name: str = "result") -> None:
-    """Wait for a stream, or print a table or report."""
+def _finish(result: object, output: str | None, name: str = "result") -> None:
+    """Wait for a stream, write a table to ``output``, or print a table or report."""
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, DataFrame) and output:
+        result.write.parquet(output)
     elif isinstance(result, DataFrame):
         result.show(_SHOWN_ROWS, truncate=False)
     elif isinstance(result, training.Training):
-        _finish(result.report)
+        _finish(result.report, output)
     elif dataclasses.is_dataclass(result):
         for field in dataclasses.fields(result):
-            _finish(getattr(result, field.name), field.name)
+            _finish(getattr(result, field.name), output, field.name)
     elif isinstance(result, list):
         print(*result, sep="\n")
     elif result is not None:

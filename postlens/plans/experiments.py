@@ -15,7 +15,7 @@ from postlens.ml.encoders import Encoder, ProfileEncoder, TokenEncoder
 from postlens.ml.encodings import Classifier
 from postlens.ml.fitting import Fitter
 from postlens.operators.sampling import TRAIN, ClassSampler, split_side, with_post_ids, with_text
-from postlens.plans.training import balanced_split, encode_examples, evaluate
+from postlens.plans.training import balanced_split, encode_examples, evaluate, score_examples
 from postlens.sources.tables import small_table
 from postlens.workspace import materialize, run_concurrently
 
@@ -38,7 +38,7 @@ def compare_encoders(
 
     def try_encoder(encoder: Encoder) -> dict:
         examples = encode_examples(posts, encoder)
-        results = evaluate(examples, _fit(examples, encoder, reg_param))
+        results = evaluate(score_examples(examples, _fit(examples, encoder, reg_param)))
         return {"encoder": encoder.name, "n_used": 2 * sampler.balanced_size()} | asdict(results)
 
     rows = run_concurrently(spark, try_encoder, encoders)
@@ -65,7 +65,7 @@ def learning_curve(
     def try_limit(limit: int) -> dict:
         n_per_class = sampler.balanced_size(limit)
         examples = encoded if limit == widest else encoded.where(sampler.keep(n_per_class))
-        results = evaluate(examples, _fit(examples, encoder, reg_param))
+        results = evaluate(score_examples(examples, _fit(examples, encoder, reg_param)))
         return {"n_per_class": n_per_class} | asdict(results)
 
     # Limits that no class reaches describe the same sample.

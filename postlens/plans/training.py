@@ -6,13 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.defaults import LANGUAGE, PERIOD, SEED
+from postlens.functions.strings import strip_carriage_returns
 from postlens.ml import metrics
 from postlens.ml.detector import Detector, score, score_encoded
-from postlens.ml.encoders import Encoder, TokenEncoder, TransformerEncoder, embed
+from postlens.ml.encoders import (
+    Encoder,
+    NormalizingEncoder,
+    StoredTransformer,
+    TokenEncoder,
+    TransformerEncoder,
+    embed,
+)
 from postlens.ml.encodings import ENCODING, Classifier
 from postlens.ml.fitting import Grid, tune
 from postlens.ml.store import save_detector
 from postlens.operators.curation import label_union
+from postlens.operators.normalization import Normalizer
 from postlens.operators.sampling import (
     TEST,
     TRAIN,
@@ -22,14 +31,18 @@ from postlens.operators.sampling import (
     with_post_ids,
     with_text,
 )
+from postlens.plans.corpora import consolidate_corpus, verified_text_corpus
 from postlens.plans.extraction import write_flagged_corpus, write_verified_corpus
 from postlens.plans.reporting import announce
-from postlens.schemas import FLAGGED, VERIFIED
+from postlens.schemas import BATCH_COLUMN, FLAGGED, VERIFIED
 from postlens.sources.csv_files import read_csv
 from postlens.sources.filesystem import FileSystem, require_separate
 from postlens.sources.tables import small_table
 from postlens.workspace import materialize, run_together, shuffle_tasks
 
+# What `Training.scored_posts` tells about each post.
+OUTCOME_COLUMNS = ("split", "reg_param", "threshold", "probability", "prediction")
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -64,8 +77,9 @@ class Training:
     posts: DataFrame
 
     def scored_posts(self) -> DataFrame:
-        """Every post with its score, including those that balancing left unused."""
-        return score(self.posts, [self.detector])
+        """Every post with its score and the winning settings, unused posts included."""
+        settings = {name: F.lit(getattr(self.report, name)) for name in ("reg_param", "threshold")}
+        return score(self.posts, [self.detector]).withColumns(settings)
 
 
 def train_detector(
@@ -77,20 +91,24 @@ def train_detector(
     limit: int = 0,
     uncased: bool = False,
     transformer: str | None = None,
+    lexicon: str | None = None,
+    lines: bool = False,
     id_column: str | None = None,
     parallel_fits: int = Grid.parallelism,
     seed: int = SEED,
 ) -> Training:
-    """Train a detector on two canonical CSV corpora, and save it with its test ROC curve.
+    """Train a detector on two corpora, and save it with its test ROC curve.
 
-    Both classes are cut to the smaller one, and to ``limit`` unless that is 0. Texts are encoded by
-    the exported model in the folder ``transformer``, or else by hashed tokens.
+    The corpora are canonical CSV, or with ``lines`` text with one post per line. Both classes are
+    cut to the smaller one, and to ``limit`` unless that is 0. Texts are encoded by hashed tokens,
+    or by ``transformer``: a folder with an exported model, or a Parquet table of stored ones.
+    With ``lexicon``, a Parquet table of spellings, they are normalised first.
     ``id_column`` names a unique extra column, if the corpora have one, to identify scored posts by.
     """
-    for corpus in (flagged, verified):
-        require_separate(spark, corpus, model_path)
-    encoder = TransformerEncoder(transformer, uncased) if transformer else TokenEncoder(uncased)
-    posts = load_corpora(spark, flagged, verified)
+    for source in filter(None, (flagged, verified, transformer, lexicon)):
+        require_separate(spark, source, model_path)
+    encoder = choose_encoder(spark, uncased, transformer, lexicon)
+    posts = (load_line_corpora if lines else load_corpora)(spark, flagged, verified)
     if id_column:
         named = posts.select(F.col(id_column).alias("post_id"), "label", "tweet_text")
         keyed = named.repartition(shuffle_tasks(spark), "post_id")
@@ -124,9 +142,51 @@ def raw_to_detector(
     return train_detector(spark, flagged, verified, model_path, roc_path, **options)
 
 
+def line_corpora_to_detector(
+    spark: SparkSession, flagged_folders: str, records: str, target: str, limit: int = 0
+) -> Training:
+    """Collect the two line corpora from committed text output, and train a detector on them.
+
+    ``flagged_folders`` is a pattern for folders of flagged posts, and ``records`` holds the hourly
+    text records. Overwrites ``flagged``, ``verified``, ``model`` and ``roc.txt`` in ``target``.
+    """
+    flagged, verified = f"{target}/flagged", f"{target}/verified"
+    run_together(
+        spark,
+        lambda: consolidate_corpus(spark, flagged_folders, flagged),
+        lambda: verified_text_corpus(spark, records, verified),
+    )
+    model_path, roc_path = f"{target}/model", f"{target}/roc.txt"
+    return train_detector(spark, flagged, verified, model_path, roc_path, limit, lines=True)
+
+
+def choose_encoder(
+    spark: SparkSession, uncased: bool, transformer: str | None, lexicon: str | None
+) -> Encoder:
+    """The encoder for the options of `train_detector`."""
+    if not transformer:
+        encoder = TokenEncoder(uncased)
+    elif FileSystem(spark, transformer).exists(f"{transformer}/model.onnx"):
+        encoder = TransformerEncoder(transformer, uncased)
+    else:
+        encoder = StoredTransformer.from_table(spark.read.parquet(transformer), uncased)
+    if not lexicon:
+        return encoder
+    normalizer = Normalizer(lexicon=spark.read.parquet(lexicon), fold=uncased)
+    return NormalizingEncoder(normalizer, encoder)
+
+
 def load_corpora(spark: SparkSession, flagged: str, verified: str) -> DataFrame:
     """Read two CSV corpora with the same columns into one table of labelled posts with text."""
-    return with_text(label_union(read_csv(spark, flagged), read_csv(spark, verified)))
+    corpora = (read_csv(spark, path, trust_header=True) for path in (flagged, verified))
+    return with_text(label_union(*(corpus.drop(BATCH_COLUMN) for corpus in corpora)))
+
+
+def load_line_corpora(spark: SparkSession, flagged: str, verified: str) -> DataFrame:
+    """Read two text files or folders as labelled posts, one for each line that is not empty."""
+    text = strip_carriage_returns("value").alias("tweet_text")
+    corpora = (spark.read.text(path, lineSep="\n").select(text) for path in (flagged, verified))
+    return label_union(*corpora).where(F.col("tweet_text") != "")
 
 
 def train_on_posts(
@@ -153,11 +213,12 @@ def train_on_posts(
 
     tuning = tune(examples.where(F.col("split") == TRAIN), "post_id", encoder.size, grid, seed=seed)
     detector, best = Detector(encoder, tuning.classifier), tuning.best
+    scored = score_examples(examples, tuning.classifier)
     evaluation, *_ = run_together(
         spark,
-        lambda: evaluate(examples, tuning.classifier),
+        lambda: evaluate(scored),
         lambda: save_detector(spark, detector, model_path),
-        lambda: _write_test_curve(examples, tuning.classifier, roc_path),
+        lambda: _write_test_curve(scored, roc_path),
     )
 
     report = TrainingReport(
@@ -213,13 +274,21 @@ def encode_examples(posts: DataFrame, encoder: Encoder) -> DataFrame:
     return materialize(encoded.select("post_id", "label", "split", ENCODING))
 
 
-def evaluate(examples: DataFrame, classifier: Classifier) -> Evaluation:
-    """Measure a classifier on the train and test rows of encoded examples."""
+def score_examples(examples: DataFrame, classifier: Classifier) -> DataFrame:
+    """Score encoded examples once, into the shared folder, without their bulky encodings."""
     scored = score_encoded(examples, classifier)
-    by_side = metrics.classification_report(scored, ["split"])
-    sides = {row.split: row.asDict() for row in by_side.collect()}
+    return materialize(scored.select("label", "split", "margin", "probability", "prediction"))
+
+
+def evaluate(scored: DataFrame) -> Evaluation:
+    """Measure a classifier on the train and test rows of `score_examples`."""
+    by_side, area = run_together(
+        scored.sparkSession,
+        lambda: metrics.classification_report(scored, ["split"]).collect(),
+        lambda: metrics.exact_auc(scored.where(F.col("split") == TEST)).first(),
+    )
+    sides = {row.split: row.asDict() for row in by_side}
     train, test = sides.get(TRAIN, {}), sides.get(TEST, {})
-    area = metrics.exact_auc(scored.where(F.col("split") == TEST)).first()
     return Evaluation(
         n_test=area.n_pos + area.n_neg,
         train_accuracy=train.get("accuracy"),
@@ -229,10 +298,9 @@ def evaluate(examples: DataFrame, classifier: Classifier) -> Evaluation:
     )
 
 
-def _write_test_curve(examples: DataFrame, classifier: Classifier, path: str) -> None:
-    tested = score_encoded(examples.where(F.col("split") == TEST), classifier)
-    curve = metrics.roc_line(tested).first().curve
-    FileSystem(examples.sparkSession, path).write(path, curve.encode())
+def _write_test_curve(scored: DataFrame, path: str) -> None:
+    curve = metrics.roc_line(scored.where(F.col("split") == TEST)).first().curve
+    FileSystem(scored.sparkSession, path).write(path, curve.encode())
 
 
 def _is_used() -> Column:

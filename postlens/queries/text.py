@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import strings, unicode
-from postlens.ml.encoders import NormalizingEncoder, TokenEncoder, TransformerEncoder
+from postlens.ml.encoders import NormalizingEncoder, StoredTransformer, TokenEncoder
 from postlens.ml.encodings import ENCODING
-from postlens.operators import morphology, normalization
+from postlens.operators import inflection, morphology, normalization
 from postlens.operators.curation import is_complete, text_record
 from postlens.operators.sampling import with_text
 from postlens.queries import sql_terms as terms
@@ -111,6 +111,14 @@ def normalize_morphology(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected.select("post_id", "corrected", "n_corrected")
 
 
+def correct_informal_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every informal post corrected by the dictionary of morphemes and the edited sentences."""
+    sentences = read_table(spark, data_dir, "standard_sentences", spread=True)
+    model = inflection.learn_language(read_table(spark, data_dir, "morphemes"), sentences)
+    posts = read_table(spark, data_dir, "informal_posts", spread=True)
+    return inflection.correct_inflected(posts, model).select("post_id", "corrected", "n_corrected")
+
+
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ones are among each post's 768 features, for the cased and the uncased encoder."""
     encodings = [
@@ -127,12 +135,14 @@ def embed_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("post_id", F.col(ENCODING).alias("positions"))
 
 
-def embed_with_transformer(
-    spark: SparkSession, data_dir: str, model_folder: str, uncased: bool = False
-) -> DataFrame:
-    """Every post's 768 ``features`` from the exported transformer in ``model_folder``."""
-    encoded = TransformerEncoder(model_folder, uncased).encode(with_text(_posts(spark, data_dir)))
-    return encoded.select("post_id", F.col(ENCODING).alias("features"))
+def embed_text_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's 768 ``features`` from the stored cased and uncased transformer."""
+    models = read_table(spark, data_dir, "encoder_models")
+    posts = with_text(_posts(spark, data_dir))
+    for name in ("cased", "uncased"):
+        encoder = StoredTransformer.from_table(models, uncased=name == "uncased")
+        posts = encoder.encode(posts).withColumnRenamed(ENCODING, name)
+    return posts.unpivot("post_id", ["cased", "uncased"], "encoder", "features")
 
 
 def lexicon_normalizer(spark: SparkSession, data_dir: str) -> normalization.Normalizer:

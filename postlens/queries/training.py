@@ -2,12 +2,15 @@
 
 from dataclasses import asdict, replace
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import TrainValidationSplitModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.defaults import REG_PARAMS
+from postlens.ml import export
 from postlens.ml.detector import Detector, score
-from postlens.ml.encoders import NormalizingEncoder, StoredVectors, TokenEncoder
+from postlens.ml.encoders import NormalizingEncoder, StoredVectors, TokenEncoder, embed
 from postlens.ml.encodings import ENCODING, is_usable_vector
 from postlens.ml.fitting import Fitter, tune
 from postlens.ml.store import load_detector, save_detector
@@ -15,7 +18,7 @@ from postlens.operators import curation
 from postlens.operators.sampling import with_text
 from postlens.plans import experiments, training
 from postlens.queries.text import lexicon_normalizer
-from postlens.sources.tables import read_table, small_table
+from postlens.sources.tables import read_table, small_table, table_path
 from postlens.workspace import materialize, new_folder, run_concurrently
 
 
@@ -39,6 +42,18 @@ def raw_to_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [asdict(report) | asdict(report.evaluation)], schema)
 
 
+def train_normalized_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on normalised, transformer-embedded posts, and score raw texts with the saved model."""
+    stored = (table_path(data_dir, name) for name in ("encoder_models", "spelling_lexicon"))
+    encoder = training.choose_encoder(spark, True, *stored)
+    posts = _posts(spark, data_dir).where(F.col("tweet_text") != "")
+    folder = new_folder(spark, "detector")
+    run = training.train_on_posts(posts, encoder, f"{folder}/model", f"{folder}/roc.txt")
+    loaded = load_detector(spark, f"{folder}/model")
+    scored = loaded.encoder.normalizer.apply(replace(run, detector=loaded).scored_posts())
+    return scored.select("post_id", "label", "normalized", *training.OUTCOME_COLUMNS)
+
+
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the stored embeddings to convergence once per penalty; no rows if a class is missing."""
     fitter = Fitter(_stored_examples(spark, data_dir))
@@ -88,6 +103,48 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export every saved model, load it with MLlib alone, and report what that copy predicts.
+
+    Dense models score the stored vectors, token models the labelled posts, and others nothing.
+    """
+    vectors = read_table(spark, data_dir, "post_vectors", spread=True)
+    posts = with_text(_posts(spark, data_dir))
+    inputs = {
+        "dense": embed(vectors.where(is_usable_vector("features")), StoredVectors()),
+        "cased": embed(posts, TokenEncoder()),
+        "uncased": embed(posts, TokenEncoder(uncased=True)),
+    }
+
+    def try_out(path: str) -> dict:
+        tuned = TrainValidationSplitModel.load(path)
+        (regression,) = tuned.bestModel.stages
+        settings = spark.read.parquet(f"{path}/{export.ENCODER_FOLDER}").first()
+        features = inputs.get(settings.encoder, inputs["dense"].limit(0)).select("features")
+        likelihood = vector_to_array(F.col("probability"))[1].alias("likelihood")
+        scored = tuned.transform(features).select(likelihood)
+        totals = scored.agg(
+            F.count("*").alias("n_scored"),
+            F.count_if(F.col("likelihood") > regression.getThreshold()).alias("n_flagged"),
+            F.avg("likelihood").alias("mean_probability"),
+        )
+        return {
+            **settings.asDict(),
+            **totals.first().asDict(),
+            "threshold": regression.getThreshold(),
+            "intercept": regression.intercept,
+            "coefficients": regression.coefficients.toArray().tolist(),
+        }
+
+    models = table_path(data_dir, "saved_models")
+    paths = export.export_model(spark, models, target or new_folder(spark, "exports"))
+    schema = (
+        "model_id bigint, encoder string, threshold double, intercept double,"
+        " coefficients array<double>, n_scored bigint, n_flagged bigint, mean_probability double"
+    )
+    return small_table(spark, run_concurrently(spark, try_out, paths), schema)
+
+
 def compare_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cased, uncased or normalised text trains the better classifier."""
     normalizing = NormalizingEncoder(lexicon_normalizer(spark, data_dir))

@@ -63,6 +63,27 @@ def test_reports(run):
     assert "n_posts=40,n_late=0" in run("backfill-flagged-posts @/dumps @/months 2019-12 2020-01")
 
 
+def test_a_report_too_long_to_print_can_be_written_whole(spark, tmp_path, run):
+    dates = "".join(f"{year}-01-01\n" for year in range(1500))
+    write_files(tmp_path, {"accounts.csv": f"account_creation_date\n{dates}"})
+    assert "n_rows:1500" in run("account-creation-report @/accounts.csv --output @/months")
+    assert spark.read.parquet(f"{tmp_path}/months").count() == 1500
+
+
+def test_training_from_lines_with_a_lexicon_and_exporting_the_model(spark, tmp_path, run):
+    lines = {"red.txt": 'kırmızı, "a"\r\n' * 30 + " \n\n", "blue.txt": "mavi\n" * 20}
+    write_files(tmp_path, lines | {"short.txt": "KRMZ\nmv\n"})
+    lexicon = spark.createDataFrame([("krmz", "kırmızı"), ("mv", "mavi")], ["variant", "standard"])
+    lexicon.write.parquet(f"{tmp_path}/lexicon")
+    report = run("train-detector @/red.txt @/blue.txt @/model @/roc --lines --lexicon @/lexicon")
+    assert "n_pos:31\nn_neg:20" in report
+    run("score-posts @/model @/short.txt @/scores --file-format text")
+    scores = spark.read.parquet(f"{tmp_path}/scores").select("tweet_text", "prediction")
+    assert rows(scores) == [("KRMZ", 1), ("mv", 0)]
+    run("export-model @/model @/exports")
+    assert rows(spark.read.parquet(f"{tmp_path}/exports/1/encoder/lexicon")) == rows(lexicon)
+
+
 def test_streams(spark, tmp_path, run):
     run("follow-archive @/archive @/shrunk @/c1")
     run("follow-dumps @/dumps @/flagged @/c2")
@@ -71,6 +92,8 @@ def test_streams(spark, tmp_path, run):
     run("follow-account-counts @/dumps @/accounts @/c5")
     assert "n_kept:30" in run("extract-verified-posts @/shrunk @/from-stream")
     assert "n_pos:40\nn_neg:30" in run("train-detector @/flagged @/verified @/model @/roc.txt")
-    assert rows(spark.read.parquet(f"{tmp_path}/hours"))[0][:2] == ("2020-01-02 06:00", 30)
-    (account,) = rows(spark.read.parquet(f"{tmp_path}/accounts"))
+    run("read-hourly-counts @/hours --output @/all-hours")
+    run("read-account-counts @/accounts --output @/all-accounts")
+    assert rows(spark.read.parquet(f"{tmp_path}/all-hours"))[0][:2] == ("2020-01-02 06:00", 30)
+    (account,) = rows(spark.read.parquet(f"{tmp_path}/all-accounts"))
     assert account[:4] == ("u", None, 40, "posts_2020_01.csv")

@@ -1,12 +1,14 @@
 """Encoders, and saving, loading and applying detectors. All posts are made up for the tests."""
 
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import TrainValidationSplit
+from tokenizers import Tokenizer
 
 from postlens.commands import import_model
 from postlens.ml import store
@@ -22,10 +24,14 @@ from postlens.ml.encoders import (
 )
 from postlens.ml.encodings import Classifier
 from postlens.operators.normalization import Normalizer
-from postlens.queries.text import embed_with_transformer
+from postlens.queries import sql_terms
+from postlens.queries.text import embed_text_transformer
+from postlens.queries.training import export_model, train_normalized_detector
 from tests import brute_force, tiny_transformer
 from tests.support import fetch, rows, values
 
+TEXTS_SQL = "SELECT post_id, tweet_text FROM labelled_posts"
+
 
 def posts(spark, *texts):
     return spark.createDataFrame([(text,) for text in texts], "tweet_text string")
@@ -78,11 +84,51 @@ def test_a_transformer_reads_long_texts_to_the_end(spark, network):
     assert found == pytest.approx((5 * full + 5 * full + 3 * last) / 13, abs=1e-6)
 
 
-def test_every_awkward_post_with_text_gets_a_finite_embedding(spark, awkward_data, network):
-    vectors = dict(embed_with_transformer(spark, awkward_data, network).collect())
-    with_text = fetch(awkward_data, "SELECT post_id FROM labelled_posts WHERE tweet_text NOTNULL")
-    assert set(vectors) == {post_id for (post_id,) in with_text}
-    assert all(len(vector) == 768 and np.isfinite(vector).all() for vector in vectors.values())
+def test_stored_transformers_embed_awkward_posts_as_the_runtime_does(
+    spark, tmp_path, awkward_data, small_data
+):
+    for table, source in {"labelled_posts": awkward_data, "encoder_models": small_data}.items():
+        (tmp_path / f"{table}.parquet").symlink_to(f"{source}/{table}.parquet")
+    found = {row[:2]: row.features for row in embed_text_transformer(spark, tmp_path).collect()}
+    texts = fetch(tmp_path, f"{TEXTS_SQL} WHERE tweet_text NOTNULL")
+    assert len(found) == 2 * len(texts)
+    for name, *files in fetch(tmp_path, "SELECT encoder, tokenizer, network FROM encoder_models"):
+        tokenizer, session = Tokenizer.from_str(files[0]), onnxruntime.InferenceSession(files[1])
+        for post_id, text in texts:
+            first, *ids, last = tokenizer.encode(text).ids
+            windows = [[first, *ids[at : at + 510], last] for at in range(0, len(ids) or 1, 510)]
+            inputs = [{"input_ids": [ids], "attention_mask": [[1] * len(ids)]} for ids in windows]
+            states = [session.run(None, one)[0][0, 0] for one in inputs]
+            expected = np.average(states, 0, list(map(len, windows)))
+            assert np.allclose(found[post_id, name], expected, atol=1e-4)
+
+
+def test_a_saved_normalising_transformer_detector_scores_raw_posts(spark, small_data):
+    scored = train_normalized_detector(spark, small_data).collect()
+    texts = fetch(small_data, f"{TEXTS_SQL} WHERE tweet_text <> ''")
+    lexicon = brute_force.standards(fetch(small_data, "FROM spelling_lexicon"))
+    expected = [(post_id, brute_force.normalize(text, lexicon)) for post_id, text in texts]
+    assert sorted((row.post_id, row.normalized) for row in scored) == sorted(expected)
+    by_text = {row.normalized: row.probability for row in scored}
+    assert all(abs(row.probability - by_text[row.normalized]) < 1e-4 for row in scored)
+    assert brute_force.auc((r.label, r.probability) for r in scored if r.split == "test") > 0.7
+
+
+def test_exports_loaded_by_mllib_keep_their_values_and_scores(spark, tmp_path, awkward_data):
+    export_model(spark, awkward_data, str(tmp_path))
+    exports = sorted(export_model(spark, awkward_data, str(tmp_path)).collect())
+    saved = "SELECT model_id, encoder, threshold, intercept, coefficients FROM saved_models"
+    assert [row[:5] for row in exports] == sorted(fetch(awkward_data, saved))
+
+    texts = fetch(awkward_data, "SELECT tweet_text FROM labelled_posts WHERE tweet_text NOTNULL")
+    dense = fetch(awkward_data, f"SELECT model_id, probability FROM {sql_terms.SCORED_VECTORS}")
+    for row in exports:
+        expected = [probability for model_id, probability in dense if model_id == row.model_id]
+        if prepare := {"cased": str, "uncased": brute_force.fold}.get(row.encoder):
+            expected = [brute_force.probability(prepare(text), *row[3:5]) for (text,) in texts]
+        assert row.n_scored == len(expected)
+        assert row.n_flagged == sum(probability > row.threshold for probability in expected)
+        assert row.mean_probability == pytest.approx(np.mean(expected))
 
 
 def test_profile_features_stay_in_range_for_any_profile(spark, awkward_data):
