@@ -1,14 +1,14 @@
 """Groups of near-duplicate documents, from banded DartMinHash signatures.
 
-Documents that share a band are candidates, and every link is verified on the whole texts. The
-groups are those that verifying all pairs of every bucket would give, but large buckets are never
-expanded like that:
+Documents that share a band are candidates, and every link is verified on the whole texts. No link
+is lost that verifying all pairs of every bucket would find, but no bucket is expanded like that:
 
 1. Exact copies collapse into one document.
 2. Each document is verified against one leader, which settles a family of near copies in linear
    time.
-3. Where a bucket still holds several groups, a document can only link through shingles that some
-   other group has too. Counting those rules out most documents that merely share boilerplate.
+3. Where a bucket still holds several groups, its documents go through an exact prefix filter (Xiao
+   and others, 2008): two of them can only be similar enough if they share one of their rarest
+   shingles. That rules out documents which merely have boilerplate or an ancestor in common.
 4. The pairs across groups that remain are formed in tiles of bounded size, and verified.
 """
 
@@ -98,9 +98,9 @@ def shingle_regions(texts: pa.Array, shingle_words: int) -> list[tuple[np.ndarra
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
     sketches = store(_sketches(texts, similarity), "sketches")
-    alike = sketches.groupBy("fingerprint", "n_shingles", "bands")
+    alike = sketches.groupBy("fingerprint", "bands")
     originals = store(alike.agg(F.min("doc_id").alias("original"), group_size()), "originals")
-    repeated = originals.where("size > 1").select("fingerprint", "original", "size")
+    repeated = originals.where("size > 1").drop("bands")
     copies = join_groups(sketches, repeated, "fingerprint", "doc_id").select("doc_id", "original")
 
     members = store(_bucket_members(originals), "members")
@@ -109,7 +109,7 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     to_leaders = _verified(_leader_pairs(members), shingles, similarity)
     groups = connected_components(copies.union(to_leaders))
-    remaining = _pairs_across_groups(_contenders(members, groups, shingles, similarity), similarity)
+    remaining = _pairs_across_groups(_prefixes(members, groups, shingles, similarity), similarity)
     return connected_components(groups.union(_verified(remaining, shingles, similarity)))
 
 
@@ -124,12 +124,10 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return {
             "doc_id": batch["doc_id"],
             "fingerprint": [xxhash.xxh3_128_digest(strips.tobytes()) for strips, _ in each],
-            "n_shingles": [len(strips) for strips, _ in each],
             "bands": arrays.matrix_rows(bands.view(np.int64)),
         }
 
-    schema = "doc_id long, fingerprint binary, n_shingles long, bands array<long>"
-    return map_batches(texts, sketch, schema)
+    return map_batches(texts, sketch, "doc_id long, fingerprint binary, bands array<long>")
 
 
 def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,9 +141,7 @@ def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """The documents of shared buckets. ``company`` is high at the centre of a family of copies."""
-    entries = originals.select(
-        F.col("original").alias("doc_id"), "n_shingles", F.explode("bands").alias("bucket")
-    )
+    entries = originals.selectExpr("original AS doc_id", "explode(bands) AS bucket")
     shared = store(entries.groupBy("bucket").agg(group_size()).where("size > 1"), "buckets")
     members = join_groups(entries, shared.withColumn("company", F.col("size")), "bucket", "doc_id")
     return members.withColumn("company", F.sum("company").over(Window.partitionBy("doc_id")))
@@ -160,58 +156,64 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
     return votes.groupBy("doc_id").agg(F.max(F.struct("count", "leader"))["leader"]["doc_id"])
 
 
-def _contenders(
+def _prefixes(
     members: DataFrame, groups: DataFrame, shingles: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The bucket members that have enough shingles in common with other groups to link to one."""
+    """The rarest shingles of the documents in mixed buckets, as far as a link must include one.
+
+    Only shingles that another group has too are of use. ``n_left`` counts a document's shingles
+    from this one on, which bounds its overlap with any document that shares no rarer one.
+    """
     grouped = members.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "doc_id")).drop("company")
-    fewest = F.min("n_shingles").alias("fewest")
-    in_mixed = store(_in_several_groups(grouped, "bucket", fewest), "mixed")
-
-    owners = in_mixed.select("doc_id", "group").distinct().join(shingles, "doc_id")
-    uses = owners.select("doc_id", "group", F.explode("shingles").alias("shingle"))
-    shared_uses = _in_several_groups(uses, "shingle")
-    shared = shared_uses.groupBy("doc_id").agg(F.count("*").alias("n_shared"))
-    # The best partner would have the shared shingles and as few others as the bucket allows.
-    partner = F.greatest("fewest", F.least("n_shared", "n_shingles"))
-    possible = similarity.reached(F.col("n_shared"), F.col("n_shingles"), partner)
-    return store(in_mixed.join(shared, "doc_id").where(possible).drop("fewest"), "contenders")
-
-
-def _in_several_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one group, with aggregates over that key."""
+    grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+    mixed = _in_several_groups(grouped, "bucket").select("doc_id", "group").distinct()
+    sized = shingles.withColumn("n_shingles", F.size("shingles"))
+    holders = sized.join(store(mixed, "mixed"), "doc_id")
+    uses = holders.select("doc_id", "group", "n_shingles", F.explode("shingles").alias("shingle"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_uses"), "shingle")
+    shared = _in_several_groups(uses, "shingle")
+    ranked = shared.withColumn("n_left", F.row_number().over(commonest_first))
+    enough = similarity.reached(F.col("n_left"), F.col("n_shingles"), F.col("n_left"))
+    return store(ranked.where(enough).drop("n_uses"), "prefixes")
+
+
+def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one group, with its number of rows, ``n_uses``."""
     several = (F.min("group") < F.max("group")).alias("several")
-    keys = rows.groupBy(key).agg(several, group_size(), *aggregates).where("several")
-    return join_groups(rows, store(keys.drop("several"), key), key, "doc_id")
+    keys = rows.groupBy(key).agg(several, group_size()).where("several").select(key, "size")
+    return join_groups(rows, store(keys, key).withColumn("n_uses", F.col("size")), key, "doc_id")
 
 
-def _pairs_across_groups(contenders: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair those outside each bucket's largest group with the members of other groups."""
-    counts = contenders.groupBy("bucket", "group").count()
-    buckets = counts.groupBy("bucket").agg(
-        F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("size")
+def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each shingle, pair the documents outside its largest group with those of other groups."""
+    counts = prefixes.groupBy("shingle", "group").agg(
+        F.count("*").alias("count"), F.min("n_shingles").alias("fewest")
+    )
+    holders = counts.groupBy("shingle").agg(
+        F.max(F.struct("count", "group")).alias("largest"),
+        F.min("fewest").alias("fewest"),
+        F.sum("count").alias("size"),
     )
-    layouts = buckets.where("largest.count < size").selectExpr(
-        "bucket",
-        "size",
+    layouts = holders.where("largest.count < size").selectExpr(
+        "* EXCEPT (largest)",
         "largest.group AS largest",
         f"int(ceil((size - largest.count) / {_TILE_SIDE})) AS n_rows",
         f"int(ceil(size / {_TILE_SIDE})) AS n_columns",
     )
-    placed = join_groups(contenders, store(layouts, "layouts"), "bucket", "doc_id")
+    placed = join_groups(prefixes, store(layouts, "layouts"), "shingle", "doc_id")
+    placed = placed.where(similarity.reached(*map(F.col, ("n_left", "n_shingles", "fewest"))))
 
     def tiled(rows: DataFrame, own: str, every: str, name: str) -> DataFrame:
         return rows.select(
-            "bucket",
+            "shingle",
             F.pmod(F.hash("doc_id"), F.col(f"n_{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
-            F.struct("doc_id", "group", "n_shingles", "n_shared").alias(name),
+            F.struct("doc_id", "group", "n_shingles", "n_left").alias(name),
         )
 
     outsiders = tiled(placed.where("group != largest"), "row", "column", "a")
-    pairs = outsiders.join(tiled(placed, "column", "row", "b"), ["bucket", "row", "column"])
-    at_most = F.least("a.n_shared", "b.n_shared")
+    pairs = outsiders.join(tiled(placed, "column", "row", "b"), ["shingle", "row", "column"])
+    at_most = F.least("a.n_left", "b.n_left")
     possible = similarity.reached(at_most, F.col("a.n_shingles"), F.col("b.n_shingles"))
     ends = F.greatest("a.doc_id", "b.doc_id"), F.least("a.doc_id", "b.doc_id")
     return pairs.where(possible & F.expr("a.group != b.group")).select(*ends).distinct()
@@ -221,8 +223,9 @@ def _verified(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) ->
     """The pairs of ids whose exact similarity reaches the threshold."""
     joined = pairs = store(pairs.toDF("a", "b"), "pairs")
     for side, other in ("ab", "ba"):
+        needed = filter_by_ids(shingles, pairs.select(side), keep=True).toDF(side, f"of_{side}")
         sizes = pairs.groupBy(side).agg(group_size())
-        joined = join_groups(joined, shingles.toDF(side, f"of_{side}"), side, other, sizes=sizes)
+        joined = join_groups(joined, needed, side, other, sizes=sizes)
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     similar = similarity.reached(overlap, F.size("of_a"), F.size("of_b"))
     return joined.where(similar).select("a", "b")

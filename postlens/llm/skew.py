@@ -46,6 +46,6 @@ def filter_by_ids(documents: DataFrame, ids: DataFrame, keep: bool) -> DataFrame
     The ids are counted first. Up to `MAX_BROADCAST_IDS` are broadcast, so that no text moves.
     """
     ids = ids.toDF("_listed_id")
-    listed = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    listed = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.distinct()
     same = documents["doc_id"] == ids["_listed_id"]
     return documents.join(listed, same, "left_semi" if keep else "left_anti")
