@@ -28,7 +28,7 @@ CATEGORY_CUES = {
 _STEM_LETTERS = (4, 6)
 _MIN_POSITIVES = 2
 _MIN_Z_SCORE = 3.5
-_MIN_LOG_RATIO = 1.0
+_MIN_ODDS_RATIO = np.e
 
 
 @dataclass(frozen=True)
@@ -143,14 +143,19 @@ def _fit_link(terms: SparseRows, earlier: np.ndarray, target: np.ndarray) -> Lin
         return Link(np.zeros(n_terms), np.zeros(earlier.shape[1]), -np.log(len(target) + 100))
     positives, totals = terms.column_sums(target), terms.column_sums(np.ones(len(target)))
     rate = n_positive / (len(target) + 1)
-    ratios = np.log((positives + rate) / (totals - positives + 1 - rate) * (1 - rate) / rate)
+    ratios = _odds_ratio(positives, totals, rate)
     z_scores = (positives - totals * rate) / np.sqrt(np.maximum(totals, 1) * rate * (1 - rate))
-    clear = (positives >= _MIN_POSITIVES) & (z_scores >= _MIN_Z_SCORE) & (ratios >= _MIN_LOG_RATIO)
-    scales = np.where(clear, ratios, 0)
+    clear = (positives >= _MIN_POSITIVES) & (z_scores >= _MIN_Z_SCORE) & (ratios >= _MIN_ODDS_RATIO)
+    scales = np.where(clear, np.log(ratios), 0)
     weights, intercept = fit_logistic(terms.scaled(scales).beside(earlier), target)
     return Link(weights[:n_terms] * scales, weights[n_terms:], intercept)
 
 
+def _odds_ratio(positives, totals, rate: float):
+    """How much a term raises the odds of a category, for arrays and columns of counts alike."""
+    return (positives + rate) / (totals - positives + 1 - rate) * (1 - rate) / rate
+
+
 def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: int) -> np.ndarray:
     """The terms that are most over-represented in any category, ascending by hash."""
     n_examples, *n_positives = examples.agg(F.count("*"), *map(F.sum, categories)).first()
@@ -161,12 +166,13 @@ def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: in
     )
 
     def z_score(name: str, rate: float) -> Column:
-        expected = F.col("_total") * rate
-        excess = F.when(F.col(name) >= _MIN_POSITIVES, F.col(name) - expected)
-        return F.try_divide(excess, F.sqrt(expected * (1 - rate)))
+        positives, expected = F.col(name), F.col("_total") * rate
+        odds_ratio = _odds_ratio(positives, F.col("_total"), rate)
+        enough = (positives >= _MIN_POSITIVES) & (odds_ratio >= _MIN_ODDS_RATIO)
+        return F.when(enough, (positives - expected) / F.sqrt(expected * (1 - rate)))
 
-    rates = [(n_positive or 0) / (n_examples + 1) for n_positive in n_positives]
-    best = F.array_max(F.array(*map(z_score, categories, rates)))
+    rates = {name: n / (n_examples + 1) for name, n in zip(categories, n_positives) if n}
+    best = F.array_max(F.array(F.lit(0.0), *map(z_score, rates, rates.values())))
     top = counts.where(best >= _MIN_Z_SCORE).orderBy(best.desc(), "term").limit(max_terms)
     return np.array(sorted(row.term for row in top.select("term").collect()), np.int64)
 
