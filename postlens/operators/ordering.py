@@ -8,7 +8,8 @@ from pyspark.sql.types import ArrayType
 
 from postlens.workspace import materialize, shuffle_tasks
 
-_SAMPLES_PER_SLICE = 40
+_SAMPLES_PER_SLICE = 200
+_MAX_SAMPLES = 1_000_000
 
 
 def running_totals(
@@ -70,12 +71,13 @@ def _range_number(rows: DataFrame, key: Column, slices: int) -> Column:
     reader and for every retried task.
     """
     keys = rows.select(key.alias("key"))
-    share = min(1.0, _SAMPLES_PER_SLICE * slices / max(rows.count(), 1))
-    in_order = F.sort_array(F.collect_list("key"))
-    as_json = F.transform(in_order, lambda value: F.to_json(value))
-    sample = keys.sample(share, seed=0).agg(as_json).first()[0]
-    chosen = [sample[len(sample) * n // slices] for n in range(1, slices)] if sample else []
-    bounds = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(keys.schema["key"].dataType))
+    n_samples = min(_SAMPLES_PER_SLICE * slices, _MAX_SAMPLES)
+    sample = keys.sample(min(1.0, n_samples / max(rows.count(), 1)), seed=0)
+    in_order = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    evenly_spaced = f"n -> to_json(get(keys, int(n * size(keys) div {slices})))"
+    listing = f"array_join(transform(sequence(1L, {slices}), {evenly_spaced}), ',')"
+    chosen = in_order.selectExpr(listing).first()[0]
+    bounds = F.from_json(F.lit(f"[{chosen}]"), ArrayType(keys.schema["key"].dataType))
 
     def advance(found: Column, step: Column) -> Column:
         return F.when(F.try_element_at(bounds, found + step) <= key, found + step).otherwise(found)
