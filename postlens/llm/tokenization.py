@@ -1,7 +1,7 @@
 """Tokenises batches of texts a distinct word at a time.
 
-Most words of a corpus have been seen before. Texts are therefore cut at spaces where no token can
-span the cut, and only words that the worker has not met yet reach the tokenizer.
+Most words of a corpus have been seen before. Texts are therefore cut where no token can span the
+cut, and only words that the worker has not met yet reach the tokenizer.
 """
 
 import functools
@@ -22,7 +22,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _CACHE_BYTES = 80 * 2**20
 # The bytes with which a control character or any Unicode white space can start in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's  a test,\n of the 12 345 ways in which\tone can 'cut' É . "
+_WORD_ENDS = ".,;:!?\n"
+_PROBE = "It's  a test,\n of the 12 345 ways.\nIn which\tone\n\ncan 'cut' É . "
 
 
 def tokenizer_path(name: str) -> str:
@@ -49,8 +50,9 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class WordwiseEncoder:
     """Gives texts the ids that ``tokenizer`` would, by calling ``encode_words`` on new words only.
 
-    A word keeps the space before it. The tokenizer must start a new token at such a space, as
-    those that split by a word pattern do; one that fails a trial of this is refused.
+    Cuts fall before the space that precedes a word, between a word and a mark or line break, and
+    after a single line break. Tokenizers that split by a word pattern start a new token at all of
+    these; one that fails a trial of this is refused.
     """
 
     def __init__(self, tokenizer: Tokenizer, encode_words: Callable[[list[str]], pa.Array]):
@@ -63,21 +65,33 @@ class WordwiseEncoder:
         self._starts_word = np.ones(256, bool)
         self._starts_word[_SPACE_LEADS + [token.encode()[0] for token in added]] = False
         expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if " " in "".join(added) or self.encode(pa.array([_PROBE])).to_pylist() != [expected]:
+        cuts_added = set(" " + _WORD_ENDS) & set("".join(added))
+        if cuts_added or self.encode(pa.array([_PROBE])).to_pylist() != [expected]:
             raise ValueError("the tokenizer has tokens that span several words")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of 32-bit ids for each text. Null counts as empty."""
         content, text_offsets = arrays.utf8_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[content[spaces + 1]]
+        is_cut = self._cuts(content)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.as_strings(content, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return arrays.as_lists(ids.values, ids.offsets.to_numpy()[cuts.searchsorted(text_offsets)])
 
+    def _cuts(self, content: np.ndarray) -> np.ndarray:
+        """Whether to cut before each byte, and after the last."""
+        is_cut = np.zeros(len(content) + 1, bool)
+        spaces = np.flatnonzero(content[:-1] == ord(" "))
+        is_cut[spaces] = self._starts_word[content[spaces + 1]]
+        marks = np.frombuffer(_WORD_ENDS.encode(), np.uint8)
+        ends = np.flatnonzero(np.isin(content[1:-1], marks, kind="sort")) + 1
+        before, after = content[ends - 1], content[ends + 1]
+        is_cut[ends[(before >= ord("a")) & (before <= ord("z"))]] = True
+        alone = (before > ord(" ")) & (before < 0x80) & self._starts_word[after]
+        is_cut[ends[alone & (content[ends] == ord("\n"))] + 1] = True
+        return is_cut
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         places = pc.index_in(self._cache["word"], words)
         known_ids = self._cache["ids"].filter(places.is_valid())
@@ -98,10 +112,11 @@ def library_encoder(definition: str) -> WordwiseEncoder:
     tokenizer = load_tokenizer(definition)
 
     def encode_words(words: list[str], step: int = 2048) -> pa.Array:
-        ids = []
-        for start in range(0, len(words), step):
+        parts = []
+        for start in range(0, len(words) + 1, step):
             some = words[start : start + step]
-            ids += [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.int32()))
+            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([one.ids for one in encodings], pa.list_(pa.int32())))
+        return pa.concat_arrays(parts)
 
     return WordwiseEncoder(tokenizer, encode_words)
