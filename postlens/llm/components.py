@@ -1,6 +1,7 @@
 """Connected components of a graph that fits on no single machine."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,26 +13,26 @@ from postlens.llm.runtime import in_chunks, prepare_workers
 from postlens.llm.skew import join_groups
 from postlens.workspace import store
 
-_CHUNK_BYTES = 16 * 2**20
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_bytes: int = 16 * 2**20) -> DataFrame:
     """``node, component`` for every node that is linked, directly or not, to a smaller one.
 
     ``edges`` has two columns of integers or of strings; direction, repeats, loops and nulls do not
     matter. ``component`` is the smallest node in reach. That node has no row itself.
 
     Edges point from a node to a smaller parent. Each pass moves edges on to their parent's parent,
-    which halves long chains, and lets every task contract the edges it holds. Edges are dealt out
-    by their larger end, so the members of a huge component never gather. Every pass is stored, so
-    a lost executor costs at most a part of one pass.
+    which halves long chains, and lets every task contract its edges, ``chunk_bytes`` at a time.
+    Edges are dealt out by their larger end, so the members of a huge component never gather. Every
+    pass is stored, so a lost executor costs at most a part of one pass.
     """
     prepare_workers(edges.sparkSession)
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    links = links.mapInArrow(_contract, links.schema)
+    contract = partial(_contract, chunk_bytes)
+    links = links.mapInArrow(contract, links.schema)
     while True:
-        links = store(links.repartition("node").mapInArrow(_contract, links.schema), "links")
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = store(by_node.mapInArrow(contract, links.schema), "links")
         unsettled = store(_unsettled_nodes(links), "unsettled")
         if unsettled.isEmpty():
             return links.withColumnRenamed("parent", "component")
@@ -65,12 +66,22 @@ def _unsettled_nodes(links: DataFrame) -> DataFrame:
     return nodes.where("n_parents > 1 OR (n_parents = 1 AND size > 0)")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each chunk of edges by stars that connect the same nodes."""
-    for chunk in in_chunks(batches, _CHUNK_BYTES):
-        ends = pa.concat_arrays(chunk.columns)
+def _contract(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each chunk of edges by stars that connect the same nodes.
+
+    The largest node's edge is carried into the next chunk. So if the edges are sorted, every node
+    ends up with a single parent, wherever the chunks happen to end.
+    """
+    carried = []
+    for chunk in in_chunks(batches, chunk_bytes):
+        parts = [*carried, chunk]
+        ends = pa.concat_arrays([part[end] for end in ("node", "parent") for part in parts])
         nodes = ends.unique().sort()
         numbers = pc.index_in(ends, nodes).to_numpy().astype(np.int64)
         roots = smallest_in_reach(len(nodes), *np.split(numbers, 2))
         children = np.flatnonzero(roots != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes.take(children), "parent": nodes.take(roots[children])})
+        parents = nodes.take(roots[children])
+        stars = pa.record_batch({"node": nodes.take(children), "parent": parents})
+        carried = [stars[-1:]]
+        yield stars[:-1]
+    yield from carried

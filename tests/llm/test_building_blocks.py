@@ -64,6 +64,12 @@ def test_components_of_chains_stars_and_random_edges_spread_over_many_tasks(spar
     assert found == in_order((a, b) for a, b in smallest_relatives(edges).items() if a > b)
 
 
+def test_components_settle_when_each_chunk_holds_a_single_edge(spark):
+    table = spark.createDataFrame([(9, 1), (9, 2), (9, 3), (8, 3)], "a long, b long")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 1):
+        assert rows(connected_components(table, chunk_bytes=1)) == [(n, 1) for n in (2, 3, 8, 9)]
+
+
 def test_components_of_strings_and_of_nothing(spark):
     table = spark.createDataFrame([("é", "z"), ("z", "😀"), ("b", "")], "a string, b string")
     assert rows(connected_components(table)) == [("b", ""), ("é", "z"), ("😀", "z")]
