@@ -17,6 +17,7 @@ from postlens.llm.arrays import mix
 
 # The fraction of the golden ratio in 64 bits. Its multiples give evenly spread seeds.
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
+_STRIPS_AT_ONCE = 2**16
 _EMPTY = np.iinfo(np.uint64).max
 # The Poisson distribution function for a mean of 1, on the scale of 64-bit hashes.
 _POISSON_STEPS = np.array(
@@ -40,20 +41,28 @@ def dart_signature(strips: np.ndarray, filled: np.ndarray, coordinates: int) ->
     periods = np.arange(math.ceil(coordinates * (math.log(coordinates) + 1) / filled.sum()))
     periods = periods.astype(np.uint64)
     while signature.max() == _EMPTY:
-        # A cell is one strip during one period of time, and expects one dart.
-        cells = mix(strips + (periods * _STRIDE)[:, None]).ravel()
-        owners, numbers = _expand(_POISSON_STEPS.searchsorted(cells))
-        darts = mix(cells[owners] + numbers * _STRIDE)
-        period, strip = np.divmod(owners, len(strips))
-        # A dart's bits are its time within the period (32), its height (16) and coordinate (16).
-        times = periods[period] << 32 | darts >> 32
-        caught = (darts >> 16 & 0xFFFF) < filled[strip] * 0x10000
-        places = ((darts & 0xFFFF) * coordinates >> 16).view(np.int64)
-        np.minimum.at(signature, places[caught], times[caught])
+        for start in range(0, len(strips), _STRIPS_AT_ONCE):
+            some = slice(start, start + _STRIPS_AT_ONCE)
+            _throw(signature, strips[some], filled[some], periods)
         periods += np.uint64(len(periods))
     return signature
 
 
+def _throw(
+    signature: np.ndarray, strips: np.ndarray, filled: np.ndarray, periods: np.ndarray
+) -> None:
+    # A cell is one strip during one period of time, and expects one dart.
+    cells = mix(strips + (periods * _STRIDE)[:, None]).ravel()
+    owners, numbers = _expand(_POISSON_STEPS.searchsorted(cells))
+    darts = mix(cells[owners] + numbers * _STRIDE)
+    period, strip = np.divmod(owners, len(strips))
+    # A dart's bits are its time within the period (32), its height (16) and its coordinate (16).
+    times = periods[period] << 32 | darts >> 32
+    caught = (darts >> 16 & 0xFFFF) < filled[strip] * 0x10000
+    places = ((darts & 0xFFFF) * len(signature) >> 16).view(np.int64)
+    np.minimum.at(signature, places[caught], times[caught])
+
+
 def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For ``counts[i]`` items per owner ``i``: each item's owner and its number there."""
     owners = np.arange(len(counts)).repeat(counts)

@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import arrays
@@ -105,21 +105,28 @@ def curve_keys(documents: list[np.ndarray], dimensions: int, seed: int) -> np.nd
 
 
 def _cut(in_order: DataFrame, sequence_tokens: int) -> DataFrame:
-    end = F.col("doc_tokens_running")
-    spans = in_order.withColumns({"doc_start": end - F.col("doc_tokens"), "doc_end": end})
-    touched = f"sequence(doc_start div {sequence_tokens}, (doc_end - 1) div {sequence_tokens})"
-    sequence_start = F.col("sequence_id") * sequence_tokens
-    piece_start = F.greatest("doc_start", sequence_start)
-    start = piece_start - F.col("doc_start")
-    length = F.least("doc_end", sequence_start + sequence_tokens) - piece_start
+    doc_end = F.col("doc_tokens_running")
+    doc_start = doc_end - F.col("doc_tokens")
+    first = F.expr(f"(doc_tokens_running - doc_tokens) div {sequence_tokens}")
+    last = F.expr(f"(doc_tokens_running - 1) div {sequence_tokens}")
     width = _ID_TYPE.itemsize
-    return spans.withColumn("sequence_id", F.explode(F.expr(touched))).select(
-        "doc_id",
-        "doc_tokens",
-        "curve_key",
-        start.alias("start"),
-        length.alias("length"),
-        "sequence_id",
-        (piece_start - sequence_start).alias("offset"),
-        F.substring("token_bytes", start * width + 1, length * width).alias("token_bytes"),
-    )
+
+    def piece(tokens: Column, sequence_id: Column) -> Column:
+        sequence_start = sequence_id * sequence_tokens
+        piece_start = F.greatest(doc_start, sequence_start)
+        start = piece_start - doc_start
+        length = F.least(doc_end, sequence_start + sequence_tokens) - piece_start
+        return F.struct(
+            start.alias("start"),
+            length.alias("length"),
+            sequence_id.alias("sequence_id"),
+            (piece_start - sequence_start).alias("offset"),
+            F.substring(tokens, start * width + 1, length * width).alias("token_bytes"),
+        )
+
+    def pieces(tokens: Column) -> Column:
+        return F.transform(F.sequence(first, last), lambda sequence_id: piece(tokens, sequence_id))
+
+    # Spark copies a binary column at every mention, but a lambda's argument only once.
+    cut_once = F.transform(F.array("token_bytes"), pieces)[0]
+    return in_order.select("doc_id", "doc_tokens", "curve_key", F.inline(cut_once))
