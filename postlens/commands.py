@@ -16,6 +16,7 @@ from postlens.sources.csv_files import read_csv, read_dumps, stream_dumps
 from postlens.sources.filesystem import require_separate
 from postlens.sources.tables import BATCH_BYTES
 from postlens.streaming import corpora, counts
+from postlens.workspace import shuffle_tasks
 
 
 def backfill_flagged_posts(
@@ -93,6 +94,9 @@ def score_posts(
         require_separate(spark, source, target)
     if file_format == "csv":
         table = read_csv(spark, posts)
+        # A CSV file is parsed by one task, but its posts can be encoded by all.
+        if len(table.inputFiles()) < spark.sparkContext.defaultParallelism:
+            table = table.repartition(shuffle_tasks(spark))
     elif file_format == "text":
         table = spark.read.text(posts).toDF(text_column)
     else:

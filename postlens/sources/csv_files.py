@@ -19,7 +19,6 @@ from postlens.sources.tables import BATCH_BYTES, stream_options
 # Left to detect the line ending, Spark would also rewrite line breaks inside quoted text.
 _READ_OPTIONS = {
     "header": True,
-    "enforceSchema": False,
     "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
@@ -56,9 +55,12 @@ def read_csv(
     schema = _strings([name.removesuffix("\r") for name in header])
     all_lf = trust_header and schema.names == header
     other_endings = {} if all_lf else _files_with_crlf(spark, path)
+    # Spark numbers empty and repeated names, and could not compare those with a file's header.
+    renamed = any(name.endswith(str(number)) for number, name in enumerate(schema.names))
 
     def read(files: str, **options) -> DataFrame:
-        records = spark.read.schema(schema).options(**_READ_OPTIONS | options).csv(path)
+        reader = spark.read.options(**_READ_OPTIONS, enforceSchema=renamed)
+        records = reader.csv(path, schema, **options)
         return records.where(files).selectExpr("_metadata.file_path AS _path", "*")
 
     records = read(f"NOT ({' OR '.join(['false', *other_endings.values()])})")

@@ -75,6 +75,11 @@ def test_empty_fields_are_null_quoted_or_not(spark, tmp_path):
     assert rows(read_csv(spark, folder)) == [(None, None)] * 2
 
 
+def test_a_header_may_have_empty_and_repeated_names(spark, tmp_path):
+    folder = write_files(tmp_path, {"x.csv": ",a,a\n1,2,3\n"})
+    assert rows(read_csv(spark, folder)) == [("1", "2", "3")]
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     folder = write_files(tmp_path, {"x.csv": "a,b\n1,2\n", "y.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="header does not conform"):
