@@ -22,17 +22,23 @@ def lookup(
 
     The table is measured first and broadcast if it is small. If it is not, only the entries of the
     ``hot_keys`` most frequent keys are, and the remaining rows are joined by shuffle. No key among
-    those holds more than one in ``hot_keys`` of all rows. ``table`` is read more than once, so it
-    should be stored.
+    those holds more than one in ``hot_keys`` of all rows. Should even the hot entries be too large,
+    Spark's adaptive join splits their rows instead. ``table`` is read more than once, so it should
+    be stored.
     """
     on = list(on)
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if _n_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), on, "left")
 
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("_rows"), *on).limit(hot_keys).select(*on)))
-    hot_entries = F.broadcast(table.join(hot, on, "left_semi"))
-    hot_rows = rows.join(hot, on, "left_semi").join(hot_entries, on, "left")
-    other_rows = rows.join(hot, on, "left_anti").join(table.hint("merge"), on, "left")
+    counts = rows.groupBy(F.xxhash64(*on).alias("_hash")).agg(F.count("*").alias("_rows"))
+    hottest = counts.orderBy(F.desc("_rows"), "_hash").limit(hot_keys).select("_hash")
+    hot, listed = F.broadcast(materialize(hottest)), F.xxhash64(*on) == F.col("_hash")
+    hot_entries = table.join(hot, listed, "left_semi")
+    strategy = "broadcast" if _n_bytes(hot_entries) <= max_broadcast_bytes else "merge"
+    hot_rows = rows.join(hot, listed, "left_semi").join(hot_entries.hint(strategy), on, "left")
+    other_rows = rows.join(hot, listed, "left_anti").join(table.hint("merge"), on, "left")
     return hot_rows.unionByName(other_rows)
+
+
+def _n_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
