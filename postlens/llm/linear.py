@@ -41,33 +41,37 @@ class SparseRows:
         kept = values != 0
         return SparseRows(self.rows[kept], self.columns[kept], values[kept], self.shape)
 
-    def beside(self, dense: np.ndarray) -> "SparseRows":
-        """This matrix with further columns on its right."""
-        rows, columns = np.nonzero(dense)
-        return SparseRows(
-            np.concatenate([self.rows, rows]),
-            np.concatenate([self.columns, columns + self.shape[1]]),
-            np.concatenate([self.values, dense[rows, columns]]),
-            (self.shape[0], self.shape[1] + dense.shape[1]),
-        )
-
 
 def fit_logistic(
-    features: SparseRows, target: np.ndarray, l1: float = 0.7, l2: float = 0.3, steps: int = 600
-) -> tuple[np.ndarray, float]:
-    """Non-negative weights and an intercept for non-negative features, under an elastic net.
+    sparse: SparseRows,
+    dense: np.ndarray,
+    target: np.ndarray,
+    l1: float = 0.7,
+    l2: float = 0.3,
+    steps: int = 600,
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Non-negative weights for two blocks of non-negative features, and an intercept.
 
-    The solver is accelerated projected gradient descent. Each weight has a step size of its own,
-    from a diagonal bound on the loss's curvature, so rare features converge as fast as common ones.
+    The penalty is an elastic net, and the solver accelerated projected gradient descent. Each
+    weight has a step size of its own, from a diagonal bound on the loss's curvature, so rare
+    features converge as fast as common ones.
     """
-    design = features.beside(np.ones((len(target), 1)))
-    penalised = np.arange(design.shape[1]) < features.shape[1]
+    n_sparse = sparse.shape[1]
+    columns = np.vstack([dense.T, np.ones(len(target))]).copy(order="C")
+
+    def dot(weights: np.ndarray) -> np.ndarray:
+        return sparse.dot(weights[:n_sparse]) + np.einsum("i,ij->j", weights[n_sparse:], columns)
+
+    def column_sums(row_weights: np.ndarray) -> np.ndarray:
+        of_dense = np.einsum("ij,j->i", columns, row_weights)
+        return np.concatenate([sparse.column_sums(row_weights), of_dense])
+
+    weights = ahead = np.zeros(n_sparse + len(columns))
+    penalised = np.arange(len(weights)) < len(weights) - 1
     lowest = np.where(penalised, 0, -np.inf)
-    curvature = design.column_sums(design.dot(np.ones(design.shape[1]))) / 4 + l2
-    weights = ahead = np.zeros(design.shape[1])
+    curvature = column_sums(dot(np.ones(len(weights)))) / 4 + l2
     for step in range(steps):
-        errors = sigmoid(design.dot(ahead)) - target
-        gradient = design.column_sums(errors) + penalised * (l1 + l2 * ahead)
+        gradient = column_sums(sigmoid(dot(ahead)) - target) + penalised * (l1 + l2 * ahead)
         improved = np.maximum(ahead - gradient / curvature, lowest)
         weights, ahead = improved, improved + step / (step + 3) * (improved - weights)
-    return weights[:-1], float(weights[-1])
+    return weights[:n_sparse], weights[n_sparse:-1], float(weights[-1])

@@ -147,8 +147,8 @@ def _fit_link(terms: SparseRows, earlier: np.ndarray, target: np.ndarray) -> Lin
     z_scores = (positives - totals * rate) / np.sqrt(np.maximum(totals, 1) * rate * (1 - rate))
     clear = (positives >= _MIN_POSITIVES) & (z_scores >= _MIN_Z_SCORE) & (ratios >= _MIN_ODDS_RATIO)
     scales = np.where(clear, np.log(ratios), 0)
-    weights, intercept = fit_logistic(terms.scaled(scales).beside(earlier), target)
-    return Link(weights[:n_terms] * scales, weights[n_terms:], intercept)
+    term_weights, chain_weights, intercept = fit_logistic(terms.scaled(scales), earlier, target)
+    return Link(term_weights * scales, chain_weights, intercept)
 
 
 def _odds_ratio(positives, totals, rate: float):
