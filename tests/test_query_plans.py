@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.operators import curation
 from postlens.operators.messages import parse_messages
+from postlens.operators.ordering import running_totals
 from postlens.plans.inspection import examine_dataset
 from postlens.queries import accounts, scoring, text
 from postlens.queries import curation as curation_queries
@@ -62,5 +64,13 @@ def test_counts_are_combined_before_the_shuffle(spark, small_data):
     assert "partial_count" in plan and "struct<userid:string,account_creation_date:string>" in plan
 
 
+def test_running_totals_give_every_task_an_even_range_of_its_own(spark):
+    table = spark.range(80_000).selectExpr("id", "id % 3 = 0 AS hot", "1 AS one")
+    totals = running_totals(table, ["hot"], ["id"], ["one"], slices=8)
+    loads = totals.groupBy(F.spark_partition_id()).agg(F.count("one_running")).collect()
+    assert len(loads) == 8 and all(7000 < load[1] < 13_000 for load in loads)
+    assert "hashpartitioning(_slice" not in plan_of(totals)
+
+
 def test_the_daily_top_is_limited_before_the_shuffle(spark, small_data):
     assert "20, Partial" in plan_of(scoring.top_scored_posts(spark, small_data))

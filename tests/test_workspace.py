@@ -1,5 +1,7 @@
 """Intermediate results go to the shared folder, and a cluster has to name one."""
 
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -31,6 +33,22 @@ def test_only_a_single_machine_falls_back_to_a_temporary_folder():
     local.sparkContext.setCheckpointDir.assert_called_once()
 
 
+def test_the_temporary_folder_is_removed_when_the_process_ends():
+    script = f"""
+from {__name__} import session_without_folder, workspace
+workspace.shared_root(session := session_without_folder("local"))
+print(session.sparkContext.setCheckpointDir.call_args.args[0])"""
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1])
+    folder = Path(printed.decode().strip())
+    assert folder.name.startswith("postlens-") and not folder.exists()
+
+
+def test_a_stored_table_lies_in_the_shared_folder(spark):
+    stored = workspace.store(spark.range(5), "numbers")
+    assert stored.count() == 5
+    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+
+
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     counts = workspace.run_concurrently(spark, lambda n: spark.range(n).count(), [9, 1, 5])
     assert counts == [9, 1, 5]
