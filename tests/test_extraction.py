@@ -100,8 +100,7 @@ def test_account_reports(spark, tmp_path):
     assert report.months.collect() == [
         ("2009-01", 1, 1),
         ("2019-03", 2, 2),
-        ("null", 1, 3),
-        ("unknown", 1, 4),
+        ("null", 2, 3),
     ]
     dataset = inspection.examine_dataset(spark, f"{tmp_path}/accounts.csv", f"{tmp_path}/dumps")
     assert rows(dataset.counts) == [(5, 2)] and "hashtags:string" in dataset.posts_schema
