@@ -11,7 +11,6 @@ from postlens.functions.dates import UNKNOWN, first_period, month_bucket
 from postlens.operators.curation import is_original_record
 from postlens.operators.ordering import median_of_ranks, running_totals, value_ranks
 from postlens.schemas import ACCOUNT_KEY
-from postlens.workspace import materialize
 
 
 def accounts_per_month(accounts: DataFrame) -> DataFrame:
@@ -20,12 +19,11 @@ def accounts_per_month(accounts: DataFrame) -> DataFrame:
 
 
 def number_months(histogram: DataFrame) -> DataFrame:
-    """Sort a table with one row per ``month`` as text, and add its ``position`` from 1.
+    """Sort a stored table with one row per ``month`` as text, and add its ``position`` from 1.
 
     Months are cut from unchecked strings, so their number has no bound that a calendar would give.
     """
-    months = materialize(histogram.withColumn("one", F.lit(1)))
-    numbered = running_totals(months, [], ["month"], ["one"])
+    numbered = running_totals(histogram.withColumn("one", F.lit(1)), [], ["month"], ["one"])
     position = F.col("one_running").alias("position")
     return numbered.select(*histogram.columns, position).orderBy("position")
 

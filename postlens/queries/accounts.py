@@ -7,6 +7,7 @@ from postlens.operators import accounts
 from postlens.queries import sql_terms as terms
 from postlens.schemas import ACCOUNT_KEY
 from postlens.sources.tables import read_table
+from postlens.workspace import materialize
 
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ ACCOUNTS_PER_MONTH_SQL = f"""
 
 def sort_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """`accounts_per_month` in month order, numbered from 1."""
-    return accounts.number_months(accounts_per_month(spark, data_dir))
+    return accounts.number_months(materialize(accounts_per_month(spark, data_dir)))
 
 
 SORT_HISTOGRAM_SQL = f"""
