@@ -2,4 +2,7 @@
 
 They score, deduplicate, tokenise and pack documents, search embeddings, and handle web archives,
 licence notices and URL rules. Nothing else in postlens depends on this package.
+
+In every text and URL, bytes that are not valid UTF-8 count as U+FFFD. Filters return such rows
+unchanged, and archives keep their payloads byte for byte.
 """

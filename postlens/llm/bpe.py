@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import arrays
 from postlens.llm.pair_index import MergeTable, PairIndex
-from postlens.llm.runtime import in_chunks, prepare_workers
+from postlens.llm.runtime import in_chunks, prepare_workers, well_formed
 from postlens.llm.tokenization import WordwiseEncoder, load_tokenizer, share_tokenizer
 
 _CHUNK_BYTES = 6 * 2**20
@@ -44,7 +44,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
             token_ids = index_encoder(definition.value).encode(chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": token_ids})
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), well_formed("text"))
     return texts.mapInArrow(encode, "doc_id long, token_ids array<int>")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.hashing import draw
+from postlens.llm.runtime import well_formed
 
 MAX_EXAMPLES = 20_000
 
@@ -22,6 +23,6 @@ def labelled_sample(
     any_positive = [F.max(F.col(name).cast("int")).alias(name) for name in columns]
     known = labels.select("doc_id", *columns).dropna().groupBy("doc_id").agg(*any_positive)
     chosen = known.orderBy(draw("doc_id", "examples", seed)).limit(max_examples)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select("doc_id", F.coalesce(well_formed("text"), F.lit("")).alias("text"))
     examples = texts.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(*any_positive)
     return examples.withColumn("draw", draw("text", "folds", seed))

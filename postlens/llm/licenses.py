@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.runtime import map_batches
+from postlens.llm.runtime import map_batches, well_formed
 
 # Words are runs of ASCII letters, ASCII digits and characters beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -98,7 +98,7 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = NOTICES) ->
         }
 
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in _MATCH_FIELDS.items())
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), well_formed("text"))
     found = map_batches(texts, scan, f"doc_id long, n_words long, matches array<struct<{fields}>>")
     likeness = F.transform("matches", lambda match: 1 - match["edits"] / F.length(match["phrase"]))
     return found.withColumns(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postlens.llm import arrays
 from postlens.llm.components import connected_components
 from postlens.llm.darts import dart_signature, regions
-from postlens.llm.runtime import map_batches
+from postlens.llm.runtime import map_batches, well_formed
 from postlens.llm.skew import filter_by_ids, group_size, join_groups
 from postlens.llm.words import plain_words
 from postlens.workspace import store
@@ -96,7 +96,8 @@ def shingle_regions(texts: pa.Array, shingle_words: int) -> list[tuple[np.ndarra
 
 
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
+    texts = documents.select(F.col("doc_id").cast("long"), well_formed("text"))
+    texts = texts.where(F.isnotnull("doc_id"))
     sketches = store(_sketches(texts, similarity), "sketches")
     alike = sketches.groupBy("fingerprint", "bands")
     originals = store(alike.agg(F.min("doc_id").alias("original"), group_size()), "originals")

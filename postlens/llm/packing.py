@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import arrays
 from postlens.llm.hilbert import hilbert_keys
-from postlens.llm.runtime import map_batches
+from postlens.llm.runtime import map_batches, well_formed
 from postlens.llm.tokenization import library_encoder, share_tokenizer
 from postlens.operators.ordering import running_totals
 from postlens.workspace import store
@@ -60,7 +60,7 @@ def pack_documents(
             "token_bytes": pa.array([own.tobytes() for own in each], pa.binary()),
         }
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), well_formed("text"))
     schema = "doc_id long, curve_key long, doc_tokens long, token_bytes binary"
     tokenized = store(map_batches(texts, tokenize, schema), "tokens")
     in_order = running_totals(tokenized, [], ["curve_key", "doc_id"], ["doc_tokens"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlens.llm import arrays
 from postlens.llm.examples import MAX_EXAMPLES, labelled_sample
 from postlens.llm.network import Network, calibrate, fit_network
-from postlens.llm.runtime import prepare_workers
+from postlens.llm.runtime import prepare_workers, well_formed
 from postlens.llm.word_vectors import WordVectors, learn_word_vectors
 
 _ONE_IN_N_CALIBRATES = 5
@@ -79,4 +79,4 @@ def _score(documents: DataFrame, model: QualityModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array(model.predict(texts))
 
-    return F.arrow_udf(predict, "double")("text")
+    return F.arrow_udf(predict, "double")(well_formed("text"))

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import postlens
 from postlens.sources.filesystem import FileSystem
@@ -36,6 +37,15 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def well_formed(name: str) -> Column:
+    """A string column under its own name, with U+FFFD for each sequence that is not UTF-8.
+
+    Spark lets any bytes pass as a string, and crawled text has all kinds. Python and Arrow refuse
+    them, so a single damaged page would fail the whole job.
+    """
+    return F.make_valid_utf8(name).alias(name)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from postlens.functions.planning import constant
 from postlens.llm import arrays
 from postlens.llm.examples import MAX_EXAMPLES, labelled_sample
 from postlens.llm.linear import SparseRows, fit_logistic
-from postlens.llm.runtime import prepare_workers
+from postlens.llm.runtime import prepare_workers, well_formed
 from postlens.llm.words import plain_words
 from postlens.workspace import store
 
@@ -210,7 +210,7 @@ def _probabilities(documents: DataFrame, chain: ToxicityChain) -> Column:
         return pa.StructArray.from_arrays(list(chain.predict(texts).T), chain.categories)
 
     fields = ", ".join(f"`{name}`: double" for name in chain.categories)
-    return F.arrow_udf(predict, f"struct<{fields}>")("text")
+    return F.arrow_udf(predict, f"struct<{fields}>")(well_formed("text"))
 
 
 def _cued_label(verdict: str, words: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.runtime import map_batches
+from postlens.llm.runtime import map_batches, well_formed
 
 # Query parameters that record where a visitor came from and do not choose the page.
 _TRACKING = r"&(?:utm_[a-z]+|fbclid|gclid|msclkid)=[^&]*"
@@ -50,7 +50,8 @@ def alias_links(pages: DataFrame) -> DataFrame:
 
     tags = pages.select("url", F.explode(F.regexp_extract_all("html", F.lit(_TAG))).alias("tag"))
     wanted = tags.where(F.isnotnull("url") & F.col("tag").rlike("(?i)canonical|refresh"))
-    return map_batches(wanted, resolve, "source string, target string").dropna()
+    readable = wanted.select(well_formed("url"), well_formed("tag"))
+    return map_batches(readable, resolve, "source string, target string").dropna()
 
 
 def _part(url: Column | str, pattern: str) -> Column:

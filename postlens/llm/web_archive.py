@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.runtime import prepare_workers
+from postlens.llm.runtime import prepare_workers, well_formed
 from postlens.llm.skew import group_size, join_groups
 from postlens.llm.warc_source import WarcSource
 from postlens.workspace import store
@@ -60,7 +60,7 @@ def archive_pages(pages: DataFrame, path: str, date: str, min_revisit_bytes: int
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = pages.select(
         F.col("page_id").cast("long"),
-        F.coalesce("url", F.lit("about:blank")).alias("url"),
+        F.coalesce(well_formed("url"), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )

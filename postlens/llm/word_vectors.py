@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import arrays
-from postlens.llm.runtime import prepare_workers
+from postlens.llm.runtime import prepare_workers, well_formed
 from postlens.llm.words import Words, written_words
 
 _VIEWS = 2
@@ -79,7 +79,7 @@ def learn_word_vectors(
         yield pa.record_batch([used, *sums[used].T], ["slot", *names])
 
     schema = ", ".join(f"{name} long" for name in ["slot", *names])
-    partial = documents.select("text").mapInArrow(sum_contexts, schema)
+    partial = documents.select(well_formed("text")).mapInArrow(sum_contexts, schema)
     totals = partial.groupBy("slot").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
     table = np.zeros((_VIEWS * slots, dimensions))
     table[totals["slot"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in names])
