@@ -7,7 +7,7 @@ character, and a record ends at LF or CRLF outside quotes.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,6 +25,7 @@ _READ_OPTIONS = {
     # The default for this is NUL, which would then vanish from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }
+_FILE_HASH = "xxhash64(_metadata.file_path)"
 
 WRITE_OPTIONS = {
     "header": True,
@@ -108,15 +109,14 @@ def _strings(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in columns])
 
 
-def _files_with_crlf(spark: SparkSession, path: str | list[str]) -> dict[str, str]:
-    """SQL tests for the files whose records all (``crlf``) or partly (``mixed``) end in CRLF.
+def line_endings(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Per ``file``, named by the hash of its path: whether a record ``has_crlf`` or ``has_lf``.
 
-    A line ends a record if the quotes up to its end are even in number. They are counted within
-    each split of a file first, so large files are scanned by many tasks and no text is shuffled.
+    A line ends a record if the quotes up to its end are even in number. The scan, which splits
+    large files, sums up every 64 lines in bit masks, and only those are shuffled.
     """
-    file = "xxhash64(_metadata.file_path)"
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        f"{file} AS file",
+        f"{_FILE_HASH} AS file",
         "_metadata.file_size",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS number",
@@ -124,25 +124,36 @@ def _files_with_crlf(spark: SparkSession, path: str | list[str]) -> dict[str, st
         """octet_length(value) - octet_length(replace(value, '"')) AS n_quotes""",
         r"endswith(value, '\r') AS crlf",
     )
-    in_split = Window.partitionBy("file", "split").orderBy("number")
-    counts = (
-        lines.withColumn("parity", F.sum("n_quotes").over(in_split) % 2)
-        .groupBy("file", "file_size", "split", "parity", "crlf")
-        .agg(F.count("*").alias("n"), *[F.sum(n).alias(n) for n in ("n_bytes", "n_quotes")])
+
+    def mask(condition: str) -> Column:
+        return F.expr(f"bit_or(shiftleft(bigint({condition}), int(number % 64)))")
+
+    blocks = lines.groupBy("file", "file_size", "split", F.expr("number div 64 AS block")).agg(
+        mask("n_quotes % 2 = 1").alias("odd"),
+        mask("crlf").alias("crlf"),
+        mask("NOT crlf").alias("lf"),
+        F.sum("n_bytes").alias("n_bytes"),
     )
-    before = Window.partitionBy("file").orderBy("split").rangeBetween(Window.unboundedPreceding, -1)
-    ends_record = F.coalesce(F.sum("n_quotes").over(before), F.lit(0)) % 2 == F.col("parity")
+    in_file = Window.partitionBy("file").orderBy("split", "block")
+    starts_quoted = (F.sum(F.bit_count("odd")).over(in_file) - F.bit_count("odd")) % 2 == 1
+    # Doubling shifts turn each bit into the parity of all bits up to it.
+    odd_so_far = F.expr("aggregate(array(1, 2, 4, 8, 16, 32), odd, (m, n) -> m ^ shiftleft(m, n))")
+    record_ends = F.when(starts_quoted, odd_so_far).otherwise(F.bitwise_not(odd_so_far))
     # Lines add up to one byte more than their file if the last has no ending at all.
-    n_lf = "sum(if(ends_record AND NOT crlf, n, 0)) - int(sum(n_bytes) = file_size + 1)"
-    files = (
-        counts.withColumn("ends_record", ends_record)
+    n_lf = "sum(bit_count(record_ends & lf)) - int(sum(n_bytes) = file_size + 1)"
+    return (
+        blocks.withColumn("record_ends", record_ends)
         .groupBy("file", "file_size")
-        .agg(F.expr("any(ends_record AND crlf) AS has_crlf"), F.expr(f"{n_lf} > 0 AS has_lf"))
+        .agg(F.expr("any((record_ends & crlf) != 0) AS has_crlf"), F.expr(f"{n_lf} > 0 AS has_lf"))
     )
+
+
+def _files_with_crlf(spark: SparkSession, path: str | list[str]) -> dict[str, str]:
+    """SQL tests for the files whose records all (``crlf``) or partly (``mixed``) end in CRLF."""
     found: dict[str, list[str]] = {}
-    for row in files.where("has_crlf").collect():
+    for row in line_endings(spark, path).where("has_crlf").collect():
         found.setdefault("mixed" if row.has_lf else "crlf", []).append(f"{row.file}L")
-    return {kind: f"{file} IN ({', '.join(hashes)})" for kind, hashes in found.items()}
+    return {kind: f"{_FILE_HASH} IN ({', '.join(hashes)})" for kind, hashes in found.items()}
 
 
 def _without_record_ends(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from postlens.sources.csv_files import read_csv, write_csv
+from postlens.sources.csv_files import line_endings, read_csv, write_csv
 from tests.support import in_order, rows, setting, stored_text, write_files
 
 PIECES = ['"', '"', ",", "\\", "\n", "\r\n", "\rx", " ", "x", "ş", "#", "\t", "'", "\0"]
@@ -65,6 +65,15 @@ def test_each_file_is_read_with_its_own_ending_whatever_its_size(spark, tmp_path
         assert rows(table.select("b")) == in_order(row[2:3] for row in expected)
 
 
+@pytest.mark.parametrize(("usual", "other"), [("\n", "\r\n"), ("\r\n", "\n")])
+@pytest.mark.parametrize("quoted", [True, False])
+def test_another_ending_counts_on_any_line_unless_quoted(spark, tmp_path, usual, other, quoted):
+    record = f'"{other * 150}"{usual}' if quoted else f'"{usual * 150}"{other}'
+    files = {f"{n}.csv": f"a{usual}" * n + record + f"z{usual}" for n in range(1, 70)}
+    found = line_endings(spark, write_files(tmp_path, files)).select("has_crlf", "has_lf")
+    assert rows(found) == [(usual == "\r\n" or not quoted, usual == "\n" or not quoted)] * 69
+
+
 def test_a_header_is_not_trusted_if_it_ends_in_crlf(spark, tmp_path):
     folder = write_files(tmp_path, {"x.csv": "a,b\r\n1,2\r\n"})
     assert rows(read_csv(spark, folder, trust_header=True)) == [("1", "2")]
