@@ -4,6 +4,7 @@ Every choice is a function of a row's key and the seed. It is the same on every
 input is ordered or partitioned, and the same when a lost task is computed again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -135,15 +136,18 @@ def balance_classes(posts: DataFrame, key: str = "post_id", seed: int = SEED) ->
     return posts.withColumns({"n_min": F.lit(n_min).cast("bigint"), "kept": sampler.keep(n_min)})
 
 
-def with_post_ids(posts: DataFrame, copies_per_block: int = 10_000) -> DataFrame:
+def with_post_ids(
+    posts: DataFrame, by: Sequence[str] = (), copies_per_block: int = 10_000
+) -> DataFrame:
     """Add a ``post_id`` to a table without a key: a hash of each row and its number among copies.
 
     Unlike a row number, it does not depend on file order. Copies are counted before the shuffle and
     restored in blocks that go to different tasks, so the result is evenly partitioned.
+    ``by`` names columns that determine all others; the ids then depend on those alone.
     """
     columns, copies, first = posts.columns, F.col("_copies"), F.col("_first")
     last = F.least(first + copies_per_block - 1, copies)
-    post_id = F.xxhash64(F.to_json(F.struct(*columns)), "_copy")
+    post_id = F.xxhash64(F.to_json(F.struct(*(by or columns))), "_copy")
     return (
         posts.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))

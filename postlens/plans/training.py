@@ -21,6 +21,7 @@ from postlens.ml.encodings import ENCODING, Classifier
 from postlens.ml.fitting import Grid, tune
 from postlens.ml.store import save_detector
 from postlens.operators.curation import label_union
+from postlens.operators.lookup import lookup
 from postlens.operators.normalization import Normalizer
 from postlens.operators.sampling import (
     TEST,
@@ -82,6 +83,16 @@ class Training:
         return score(self.posts, [self.detector]).withColumns(settings)
 
 
+@dataclass(frozen=True)
+class _Choice:
+    """The class sizes, and the ``split`` that follows from a post's id and label."""
+
+    n_pos: int
+    n_neg: int
+    n_used: int
+    split: Column
+
+
 def train_detector(
     spark: SparkSession,
     flagged: str,
@@ -109,14 +120,28 @@ def train_detector(
         require_separate(spark, source, model_path)
     encoder = choose_encoder(spark, uncased, transformer, lexicon)
     posts = (load_line_corpora if lines else load_corpora)(spark, flagged, verified)
-    if id_column:
-        named = posts.select(F.col(id_column).alias("post_id"), "label", "tweet_text")
-        keyed = named.repartition(shuffle_tasks(spark), "post_id")
+    own_id = [F.col(id_column).alias("post_id")] if id_column else []
+    digest = F.xxhash64(id_column or "tweet_text").alias("_digest")
+    posts = posts.select(*own_id, "label", digest, "tweet_text")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        if id_column:
+            return rows.repartition(shuffle_tasks(spark), "post_id")
+        return with_post_ids(rows, by=["label", "_digest"])
+
+    if limit:
+        # Posts are chosen by their digests. A second scan then fetches only the texts of those.
+        ids = materialize(keyed(posts.drop("tweet_text")))
+        choice = _choose(ids, limit, seed)
+        wanted = ids.where(choice.split != UNUSED).groupBy("_digest").count()
+        found = lookup(posts, materialize(wanted), ["_digest"]).where(F.isnotnull("count"))
+        every, needed = keyed(posts), keyed(found.drop("count"))
     else:
-        keyed = with_post_ids(posts.select("label", "tweet_text"))
+        # Stored once in even parts, the posts are not parsed again and the encoder gets every core.
+        every = needed = materialize(keyed(posts))
+        choice = _choose(every, limit, seed)
     grid = Grid(parallelism=parallel_fits)
-    # Stored once in even parts, the posts are not parsed again and the encoder gets every core.
-    return train_on_posts(materialize(keyed), encoder, model_path, roc_path, limit, grid, seed)
+    return _train(every.drop("_digest"), needed, choice, encoder, model_path, roc_path, grid, seed)
 
 
 def raw_to_detector(
@@ -203,13 +228,33 @@ def train_on_posts(
     Both classes are cut to the smaller one, and to ``limit`` unless that is 0. Only train rows
     influence the model. ``roc_path`` becomes one line with the ROC curve of the test rows.
     """
-    spark, posts = posts.sparkSession, with_text(posts)
-    sampler = ClassSampler(posts, seed=seed)
+    posts = with_text(posts)
+    choice = _choose(posts, limit, seed)
+    return _train(posts, posts, choice, encoder, model_path, roc_path, grid, seed)
+
+
+def _choose(ids: DataFrame, limit: int, seed: int) -> _Choice:
+    sampler = ClassSampler(ids, seed=seed)
     n_pos, n_neg = sampler.sizes[FLAGGED], sampler.sizes[VERIFIED]
     if not n_pos or not n_neg:
         raise ValueError(f"both classes need posts; found {n_pos} flagged and {n_neg} verified")
-    posts = posts.withColumn("split", balanced_split(sampler, limit, seed))
-    examples = encode_examples(posts, encoder)
+    n_used = 2 * sampler.balanced_size(limit)
+    return _Choice(n_pos, n_neg, n_used, balanced_split(sampler, limit, seed))
+
+
+def _train(
+    posts: DataFrame,
+    needed: DataFrame,
+    choice: _Choice,
+    encoder: Encoder,
+    model_path: str,
+    roc_path: str,
+    grid: Grid,
+    seed: int,
+) -> Training:
+    """Only ``needed`` is read: a part of ``posts`` that includes all the chosen ones."""
+    spark = posts.sparkSession
+    examples = encode_examples(needed.withColumn("split", choice.split), encoder)
 
     tuning = tune(examples.where(F.col("split") == TRAIN), "post_id", encoder.size, grid, seed=seed)
     detector, best = Detector(encoder, tuning.classifier), tuning.best
@@ -222,15 +267,15 @@ def train_on_posts(
     )
 
     report = TrainingReport(
-        n_pos=n_pos,
-        n_neg=n_neg,
-        n_used=2 * sampler.balanced_size(limit),
+        n_pos=choice.n_pos,
+        n_neg=choice.n_neg,
+        n_used=choice.n_used,
         reg_param=best.reg_param,
         max_iter=best.max_iter,
         threshold=best.threshold,
         evaluation=evaluation,
     )
-    return Training(detector, announce(report), posts)
+    return Training(detector, announce(report), posts.withColumn("split", choice.split))
 
 
 def build_training_set(

@@ -111,6 +111,30 @@ def test_training_from_files_saves_a_model_and_a_curve(spark, tmp_path, corpora)
     assert len(scored) == 420 and all(row.prediction == row.label for row in scored)
 
 
+@pytest.mark.parametrize("id_column", [None, "number"])
+def test_a_limit_stores_no_text_and_changes_nothing_unless_reached(
+    spark, tmp_path, monkeypatch, id_column
+):
+    for name, size in (("flagged", 150), ("verified", 60)):
+        records = [f"{name}{n},{'copy' if n % 3 else f'{name} {n % 20}'}" for n in range(size)]
+        (tmp_path / name).write_text("\n".join(["number,tweet_text", *records]))
+    paths = [str(tmp_path / name) for name in ("flagged", "verified", "model", "roc")]
+    unlimited = training.train_detector(spark, *paths, id_column=id_column)
+
+    def without_text(frame, materialize=training.materialize):
+        assert "tweet_text" not in frame.columns
+        return materialize(frame)
+
+    monkeypatch.setattr(training, "materialize", without_text)
+    limited = training.train_detector(spark, *paths, limit=1000, id_column=id_column)
+
+    def outcomes(run: training.Training) -> dict:
+        return {(row.post_id, row.split): row.probability for row in run.scored_posts().collect()}
+
+    assert limited.report.n_used == 120
+    assert outcomes(limited) == pytest.approx(outcomes(unlimited))
+
+
 def test_an_empty_class_is_rejected(spark, tmp_path, corpora):
     flagged, _, nothing = corpora
     with pytest.raises(ValueError, match="300 flagged and 0 verified"):
