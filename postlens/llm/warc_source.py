@@ -1,8 +1,8 @@
 """The ``warc`` data source: web archives as tables, with filters applied before payloads are read.
 
 Options for reading are ``path`` (a file or a folder), ``payloads`` (false to read headers only),
-``partitionBytes`` and ``pushdown``. Options for writing are ``path``, ``fileBytes`` and ``level``
-(of gzip). Paths may name any store that PyArrow can open.
+``partitionBytes``, ``minPartitions`` and ``pushdown``. Options for writing are ``path``,
+``fileBytes`` and ``level`` (of gzip). Paths may name any store that PyArrow can open.
 
 ``pushdown`` has to be asked for, because Spark 4.1.2 remembers the filters that it pushed into a
 Python source and applies them to later queries on the same loaded table. `web_archive.read_warc`
@@ -73,6 +73,7 @@ class WarcSource(api.DataSource):
             payloads=self.options.get("payloads", "true").lower() == "true",
             pushdown=self.options.get("pushdown", "false").lower() == "true",
             partition_bytes=int(self.options.get("partitionBytes", 128 * 2**20)),
+            min_partitions=int(self.options.get("minPartitions", 1)),
         )
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
@@ -85,9 +86,16 @@ class WarcSource(api.DataSource):
 class WarcReader(api.DataSourceReader):
     """Reads each record's headers, and its block only if they pass the pushed filters."""
 
-    def __init__(self, path: str, payloads: bool, pushdown: bool, partition_bytes: int):
-        self._path, self._partition_bytes = path, partition_bytes
-        self._payloads, self._pushdown = payloads, pushdown
+    def __init__(
+        self,
+        path: str,
+        payloads: bool,
+        pushdown: bool,
+        partition_bytes: int,
+        min_partitions: int = 1,
+    ):
+        self._path, self._payloads, self._pushdown = path, payloads, pushdown
+        self._partition_bytes, self._min_partitions = partition_bytes, min_partitions
         self._filters: list[api.Filter] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
@@ -95,17 +103,22 @@ class WarcReader(api.DataSourceReader):
         return [test for test in filters if test not in self._filters]
 
     def partitions(self) -> list[api.InputPartition]:
-        """Whole files, largest first, with small ones gathered up to the partition size."""
+        """Whole files, largest first, with small ones gathered up to the partition size.
+
+        That size is lowered where it would give fewer than ``min_partitions``.
+        """
         files, root = _locate(self._path)
         found = [files.get_file_info(root)]
         if not found[0].is_file:
             listed = files.get_file_info(fs.FileSelector(root, recursive=True))
             found = [info for info in listed if _is_archive(info, root)]
-        groups, free = [[]], self._partition_bytes
+        total = sum(info.size + _OPENING_COST_BYTES for info in found)
+        room = min(self._partition_bytes, total // self._min_partitions)
+        groups, free = [[]], room
         for info in sorted(found, key=lambda info: (-info.size, info.path)):
             if groups[-1] and info.size > free:
                 groups.append([])
-                free = self._partition_bytes
+                free = room
             groups[-1].append(info.path)
             free -= info.size + _OPENING_COST_BYTES
         return [api.InputPartition(group) for group in groups]

@@ -39,7 +39,8 @@ def read_warc(
     register_source(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     options = {"payloads": payloads, "partitionBytes": partition_bytes, "pushdown": True}
-    records = spark.read.load(path, "warc", **options)
+    cores = spark.sparkContext.defaultParallelism
+    records = spark.read.load(path, "warc", minPartitions=cores, **options)
     chosen = records if where is None else records.where(where)
     # No filter moves below a non-deterministic one. That keeps the caller's later filters out of
     # the reader, where Spark would leave them for every other use of this table.

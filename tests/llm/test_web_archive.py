@@ -85,6 +85,14 @@ def test_small_files_share_a_partition_and_hidden_ones_are_ignored(tmp_path):
     assert list(map(len, read_directly(tmp_path, partition_bytes=100_000))) == [4, 2, 1]
 
 
+@pytest.mark.parametrize(("cores", "n_files"), [(1, [12]), (4, [3] * 4), (50, [1] * 12)])
+def test_small_files_are_dealt_over_the_cores(tmp_path, cores, n_files):
+    for number in range(12):
+        (tmp_path / f"{number}.warc").write_bytes(RECORDS[0])
+    reader = WarcReader(str(tmp_path), True, True, partition_bytes=2**27, min_partitions=cores)
+    assert [len(partition.value) for partition in reader.partitions()] == n_files
+
+
 def test_a_repeated_task_adds_its_records_once_in_files_of_bounded_size(tmp_path):
     headers = pa.array([{"WARC-Type": "resource"}] * 3, pa.map_(pa.string(), pa.string()))
     batch = pa.record_batch({"headers": headers, "block": [b"a", b"b", None]})
