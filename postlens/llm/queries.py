@@ -128,20 +128,18 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     def number_in(header: str) -> Column:
         return F.col("headers")[header.lower()].cast("long")
 
-    def report(record_type: str, n_bytes: Column, digest: Column) -> DataFrame:
-        records = web_archive.read_warc(spark, folder, F.col("record_type") == record_type)
-        return records.select(
-            number_in(web_archive.PAGE_ID_HEADER).alias("page_id"),
-            n_bytes.cast("long").alias("payload_bytes"),
-            digest.alias("payload_digest"),
-            "record_type",
-            number_in(web_archive.ORIGINAL_ID_HEADER).alias("refers_to"),
-        )
-
-    responses = report("response", F.length("payload"), F.sha2("payload", 256))
+    records = web_archive.read_warc(spark, folder, "record_type IN ('response', 'revisit')")
+    # A response is measured by its payload. A revisit has none, and states that of the original.
+    is_revisit = F.col("record_type") == "revisit"
+    stated_bytes = F.col("http_headers")["content-length"].cast("long")
     stated_digest = F.replace("payload_digest", F.lit(web_archive.DIGEST_PREFIX))
-    revisits = report("revisit", F.col("http_headers")["content-length"], stated_digest)
-    return responses.union(revisits)
+    return records.select(
+        number_in(web_archive.PAGE_ID_HEADER).alias("page_id"),
+        F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(is_revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type",
+        number_in(web_archive.ORIGINAL_ID_HEADER).alias("refers_to"),
+    )
 
 
 ARCHIVED_PAGES_SQL = """
