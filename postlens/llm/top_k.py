@@ -43,7 +43,7 @@ def max_score_search(
         raise ValueError("k must be at least 1")
     spark = corpus.sparkSession
     prepare_workers(spark)
-    corpus, queries = _complete(corpus), _complete(queries)
+    corpus, queries = _one_row_per_id(corpus), _one_row_per_id(queries)
     counts = {
         "shard": max(math.ceil(corpus.count() / shard_rows), 1),
         "block": max(math.ceil(queries.count() / block_rows), 1),
@@ -57,8 +57,8 @@ def max_score_search(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
         if len(shard) and len(block):
-            index = ShardIndex(*_one_row_per_id(shard))
-            query_ids, terms, weights, offsets = _one_row_per_id(block)
+            index = ShardIndex(*_by_id(shard))
+            query_ids, terms, weights, offsets = _by_id(block)
             for query_id, start, end in zip(query_ids, offsets, offsets[1:]):
                 skipped = query_id if skip_own_id else None
                 ids, scores = index.best(terms[start:end], weights[start:end], k, skipped)
@@ -168,7 +168,8 @@ def _score_to_beat(rows: np.ndarray, partial: np.ndarray, unread: list, k: int)
     return int(np.sort(scores)[-k])
 
 
-def _complete(rows: DataFrame) -> DataFrame:
+def _one_row_per_id(rows: DataFrame) -> DataFrame:
+    """The usable rows. Those of one id merge before any shuffle, so no id can swell a shard."""
     typed = rows.selectExpr(
         "bigint(id) AS id",
         "cast(terms AS array<bigint>) AS terms",
@@ -176,13 +177,13 @@ def _complete(rows: DataFrame) -> DataFrame:
     )
     filled = F.forall(F.concat("terms", "weights"), lambda value: value.isNotNull())
     complete = typed.where(F.isnotnull("id") & filled & (F.size("terms") == F.size("weights")))
-    return complete.withColumn("content", F.xxhash64("terms", "weights"))
+    smallest = F.min(F.struct("terms", "weights")).alias("row")
+    return complete.groupBy("id").agg(smallest).select("id", "row.*")
 
 
-def _one_row_per_id(table: pa.Table) -> tuple[np.ndarray, ...]:
+def _by_id(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Ascending ids, their terms and weights end to end, and the offsets that delimit those."""
-    table = table.sort_by([("id", "ascending"), ("content", "ascending")])
-    ids, firsts = np.unique(table["id"].to_numpy(), return_index=True)
-    terms, offsets = arrays.flatten(table["terms"].take(firsts).combine_chunks())
-    weights, _ = arrays.flatten(table["weights"].take(firsts).combine_chunks())
-    return ids, terms, weights, offsets
+    table = table.sort_by("id")
+    terms, offsets = arrays.flatten(table["terms"].combine_chunks())
+    weights, _ = arrays.flatten(table["weights"].combine_chunks())
+    return table["id"].to_numpy(), terms, weights, offsets

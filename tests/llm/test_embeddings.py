@@ -130,3 +130,10 @@ def test_top_products_match_their_statement(spark, request, data):
     data_dir = request.getfixturevalue(data)
     found = queries.top_inner_products(spark, data_dir)
     assert_matches_sql(found, queries.TOP_INNER_PRODUCTS_SQL, data_dir)
+
+
+def test_an_id_that_holds_most_rows_counts_once_by_its_smallest_content(spark):
+    columns = "least(id, 3) AS id", "array(0) AS terms", "array(id) AS weights"
+    corpus = spark.range(1, 100_000).selectExpr(*columns)
+    found = top_k.max_score_search(corpus, corpus, k=1, shard_rows=2, block_rows=2)
+    assert rows(found) == [(1, 1, 3, 3), (2, 1, 3, 6), (3, 1, 2, 6)]
