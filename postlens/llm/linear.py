@@ -17,10 +17,12 @@ class SparseRows:
     shape: tuple[int, int]
 
     @classmethod
-    def of_ones(cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]) -> "SparseRows":
-        """A matrix with a 1 in each cell that is named, however often."""
-        cells = np.unique(rows * shape[1] + columns)
-        return cls(*np.divmod(cells, max(shape[1], 1)), np.ones(len(cells)), shape)
+    def counting(
+        cls, rows: np.ndarray, columns: np.ndarray, shape: tuple[int, int]
+    ) -> "SparseRows":
+        """A matrix that says how often each cell is named."""
+        cells, counts = np.unique(rows * shape[1] + columns, return_counts=True)
+        return cls(*np.divmod(cells, max(shape[1], 1)), counts, shape)
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
@@ -35,9 +37,8 @@ class SparseRows:
         shape = (int(chosen.sum()), self.shape[1])
         return SparseRows(rows, self.columns[kept], self.values[kept], shape)
 
-    def scaled(self, factors: np.ndarray) -> "SparseRows":
-        """Each column times its factor."""
-        values = self.values * factors[self.columns]
+    def with_values(self, values: np.ndarray) -> "SparseRows":
+        """The same cells with other values, less those that have become zero."""
         kept = values != 0
         return SparseRows(self.rows[kept], self.columns[kept], values[kept], self.shape)
 

@@ -9,11 +9,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.planning import constant
 from postlens.llm import arrays
 from postlens.llm.examples import MAX_EXAMPLES, labelled_sample
 from postlens.llm.linear import SparseRows, fit_logistic
-from postlens.llm.runtime import prepare_workers, well_formed
+from postlens.llm.runtime import map_batches, prepare_workers, well_formed
 from postlens.llm.words import plain_words
 from postlens.workspace import store
 
@@ -31,17 +30,48 @@ _MIN_Z_SCORE = 3.5
 _MIN_ODDS_RATIO = np.e
 
 
+@dataclass(frozen=True)
+class TermCounts:
+    """Per text: how many of its distinct words have each term, and how many it has in all."""
+
+    counts: SparseRows
+    n_words: np.ndarray
+
+    def subset(self, chosen: np.ndarray) -> "TermCounts":
+        return TermCounts(self.counts.subset(chosen), self.n_words[chosen])
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """Turns counts into Poisson log likelihood ratios, which allow for a text's length.
+
+    Outside the category a term occurs at its ``usual_rates`` per word, and at least ``floor`` times
+    per text; the category brings ``added`` occurrences. So a stem that harmless words share says
+    little in a long text, while a word that is never harmless cannot be hidden by padding.
+    """
+
+    usual_rates: np.ndarray
+    added: np.ndarray
+    floor: float
+
+    def of(self, terms: TermCounts) -> SparseRows:
+        cells = terms.counts
+        expected = self.usual_rates[cells.columns] * terms.n_words[cells.rows] + self.floor
+        return cells.with_values(cells.values * np.log1p(self.added[cells.columns] / expected))
+
+
 @dataclass(frozen=True)
 class Link:
     """A logistic model over a text's terms and the probabilities of the earlier categories."""
 
+    evidence: Evidence
     term_weights: np.ndarray
     chain_weights: np.ndarray
     intercept: float
 
-    def predict(self, terms: SparseRows, earlier: np.ndarray) -> np.ndarray:
-        margins = terms.dot(self.term_weights) + earlier @ self.chain_weights + self.intercept
-        return arrays.sigmoid(margins)
+    def predict(self, terms: TermCounts, earlier: np.ndarray) -> np.ndarray:
+        of_terms = self.evidence.of(terms).dot(self.term_weights)
+        return arrays.sigmoid(of_terms + earlier @ self.chain_weights + self.intercept)
 
 
 @dataclass(frozen=True)
@@ -85,16 +115,15 @@ def train_chain(
     examples = labelled_sample(documents, labels, categories, max_examples, seed)
     cued = {name: _cued_label(categories[-1], words) for name, words in (cues or {}).items()}
     names = (*cued, *categories)
-    terms = F.arrow_udf(_distinct_terms, "array<bigint>")("text").alias("terms")
-    examples = store(examples.withColumns(cued).select("draw", *names, terms), "examples")
-
+    examples = store(examples.withColumns(cued), "examples")
     telling = _telling_terms(examples, names, max_terms)
-    kept = F.array_intersect("terms", constant(telling.tolist(), "array<bigint>"))
-    table = examples.withColumn("terms", kept).orderBy("draw").limit(max_examples).toArrow()
-    hashes, offsets = arrays.flatten(table["terms"].combine_chunks())
-    present = SparseRows.of_ones(
-        arrays.owners_of(offsets), telling.searchsorted(hashes), (len(table), len(telling))
-    )
+
+    counted = _counted(examples, names, telling)
+    table = counted.orderBy("draw").limit(max_examples).toArrow()
+    columns, offsets = arrays.flatten(table["_columns"].combine_chunks())
+    counts, _ = arrays.flatten(table["_counts"].combine_chunks())
+    cells = SparseRows(arrays.owners_of(offsets), columns, counts, (len(table), len(telling)))
+    present = TermCounts(cells, table["_n_words"].to_numpy())
     targets = np.column_stack([table[name].to_numpy() for name in names])
     return ToxicityChain(names, telling, fit_links(present, targets, folds))
 
@@ -117,7 +146,7 @@ def drop_toxic(documents: DataFrame, chain: ToxicityChain, threshold: float = 0.
     return documents.where(_probabilities(documents, chain)[chain.categories[-1]] < threshold)
 
 
-def fit_links(terms: SparseRows, targets: np.ndarray, folds: int) -> tuple[Link, ...]:
+def fit_links(terms: TermCounts, targets: np.ndarray, folds: int) -> tuple[Link, ...]:
     """One link per column of ``targets``, each fed the out-of-fold output of those before it."""
     fold_of = np.arange(len(targets)) % folds
     out_of_fold = np.zeros(targets.shape)
@@ -132,23 +161,30 @@ def fit_links(terms: SparseRows, targets: np.ndarray, folds: int) -> tuple[Link,
     return tuple(links)
 
 
-def _fit_link(terms: SparseRows, earlier: np.ndarray, target: np.ndarray) -> Link:
-    """Logistic regression on terms scaled by their naive Bayes ratio (Wang and Manning, 2012).
+def _fit_link(terms: TermCounts, earlier: np.ndarray, target: np.ndarray) -> Link:
+    evidence = _fit_evidence(terms, target)
+    if not target.any():
+        no_weights = np.zeros(len(evidence.added)), np.zeros(earlier.shape[1])
+        return Link(evidence, *no_weights, -np.log(len(target) + 100))
+    return Link(evidence, *fit_logistic(evidence.of(terms), earlier, target))
+
 
-    Terms that do not clearly speak for the category get no weight. Otherwise thousands of small
-    chance weights would add up in long texts, and harmless padding could hide an insult.
+def _fit_evidence(terms: TermCounts, target: np.ndarray) -> Evidence:
+    """Terms that do not clearly speak for the category are no evidence at all.
+
+    Otherwise thousands of small chance weights would add up in long texts.
     """
-    n_terms, n_positive = terms.shape[1], target.sum()
+    n_positive, negative = target.sum(), 1 - target
     if not n_positive:
-        return Link(np.zeros(n_terms), np.zeros(earlier.shape[1]), -np.log(len(target) + 100))
-    positives, totals = terms.column_sums(target), terms.column_sums(np.ones(len(target)))
+        return Evidence(*np.zeros((2, terms.counts.shape[1])), floor=1)
+    present = terms.counts.with_values(np.sign(terms.counts.values))
+    positives, totals = present.column_sums(target), present.column_sums(np.ones(len(target)))
     rate = n_positive / (len(target) + 1)
     ratios = _odds_ratio(positives, totals, rate)
     z_scores = (positives - totals * rate) / np.sqrt(np.maximum(totals, 1) * rate * (1 - rate))
     clear = (positives >= _MIN_POSITIVES) & (z_scores >= _MIN_Z_SCORE) & (ratios >= _MIN_ODDS_RATIO)
-    scales = np.where(clear, np.log(ratios), 0)
-    term_weights, chain_weights, intercept = fit_logistic(terms.scaled(scales), earlier, target)
-    return Link(term_weights * scales, chain_weights, intercept)
+    usual_rates = terms.counts.column_sums(negative) / max(terms.n_words @ negative, 1)
+    return Evidence(usual_rates, clear * positives / n_positive, 1 / max(negative.sum(), 1))
 
 
 def _odds_ratio(positives, totals, rate: float):
@@ -159,8 +195,9 @@ def _odds_ratio(positives, totals, rate: float):
 def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: int) -> np.ndarray:
     """The terms that are most over-represented in any category, ascending by hash."""
     n_examples, *n_positives = examples.agg(F.count("*"), *map(F.sum, categories)).first()
+    terms = F.arrow_udf(_distinct_terms, "array<bigint>")("text")
     counts = (
-        examples.select(F.explode("terms").alias("term"), *categories)
+        examples.select(F.explode(terms).alias("term"), *categories)
         .groupBy("term")
         .agg(F.count("*").alias("_total"), *[F.sum(name).alias(name) for name in categories])
     )
@@ -193,14 +230,35 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
     return pa.array(distinct, pa.list_(pa.int64()))
 
 
-def _known_terms(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+def _known_terms(texts: pa.Array, terms: np.ndarray) -> TermCounts:
+    """A word counts once however often it is repeated, and once if it is its own stem."""
     words = plain_words(texts)
-    hashes = _term_hashes(words.vocabulary)
+    hashes = np.sort(_term_hashes(words.vocabulary))
     columns = arrays.find_sorted(terms, hashes.ravel()).reshape(hashes.shape)
-    places = np.flatnonzero((columns.max(axis=1) >= 0)[words.codes])
-    rows = np.repeat(words.offsets.searchsorted(places, "right") - 1, hashes.shape[1])
-    found = columns[words.codes[places]].ravel()
-    return SparseRows.of_ones(rows[found >= 0], found[found >= 0], (len(texts), len(terms)))
+    columns[:, 1:][hashes[:, 1:] == hashes[:, :-1]] = -1
+    shape = (len(texts), len(hashes))
+    used = SparseRows.counting(arrays.owners_of(words.offsets), words.codes, shape)
+    known = (columns.max(axis=1) >= 0)[used.columns]
+    rows, found = used.rows[known].repeat(hashes.shape[1]), columns[used.columns[known]].ravel()
+    counts = SparseRows.counting(rows[found >= 0], found[found >= 0], (len(texts), len(terms)))
+    return TermCounts(counts, np.bincount(used.rows, minlength=len(texts)))
+
+
+def _counted(examples: DataFrame, categories: Sequence[str], terms: np.ndarray) -> DataFrame:
+    """The examples with their `_known_terms` in place of their texts."""
+
+    def count(batch: pa.RecordBatch) -> dict:
+        found = _known_terms(batch["text"], terms)
+        offsets = found.counts.rows.searchsorted(np.arange(batch.num_rows + 1))
+        return {name: batch[name] for name in ("draw", *categories)} | {
+            "_n_words": found.n_words,
+            "_columns": arrays.as_lists(found.counts.columns.astype(np.int32), offsets),
+            "_counts": arrays.as_lists(found.counts.values.astype(np.int32), offsets),
+        }
+
+    labels = ", ".join(f"`{name}` int" for name in categories)
+    schema = f"draw long, {labels}, _n_words long, _columns array<int>, _counts array<int>"
+    return map_batches(examples, count, schema)
 
 
 def _probabilities(documents: DataFrame, chain: ToxicityChain) -> Column:

@@ -12,7 +12,13 @@ from postlens.llm.linear import SparseRows
 from postlens.llm.word_vectors import learn_word_vectors
 from postlens.sources.tables import read_table
 from tests.llm.samples import documents, odd_rows, prose, with_clashing_columns
-from tests.support import in_order, plan_of, rows
+from tests.support import fetch, in_order, plan_of, rows
+
+
+def one_term_each(columns: np.ndarray) -> toxicity.TermCounts:
+    """3,000 texts of one word, of which the first ones have these of 50 terms."""
+    counts = SparseRows.counting(np.arange(len(columns)), columns, (3000, 50))
+    return toxicity.TermCounts(counts, np.ones(3000))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +44,7 @@ def test_a_later_link_can_rest_on_an_earlier_one_alone():
     # Each term is too rare to prove anything about the common second category.
     first = (np.arange(3000) < 300).astype(int)
     second = np.maximum(first, np.arange(3000) % 2)
-    terms = SparseRows.of_ones(np.arange(300), np.arange(300) // 6, (3000, 50))
+    terms = one_term_each(np.arange(300) // 6)
     _, later = toxicity.fit_links(terms, np.column_stack([first, second]), folds=5)
     assert not later.term_weights.any() and later.chain_weights[0] > 2
 
@@ -47,7 +53,7 @@ def test_a_link_is_not_trusted_for_what_it_has_only_memorised():
     # All rows with the same term fall into the same fold, so no held-out row has a known term.
     positive = np.arange(3000) < 300
     numbers = np.arange(300)
-    terms = SparseRows.of_ones(numbers, numbers // 30 * 5 + numbers % 5, (3000, 50))
+    terms = one_term_each(numbers // 30 * 5 + numbers % 5)
     first, later = toxicity.fit_links(terms, np.column_stack([positive] * 2).astype(int), folds=5)
     assert first.term_weights.all() and later.chain_weights[0] < 0.1
 
@@ -69,7 +75,20 @@ def test_toxicity_on_held_out_labels(spark, large_data):
     fitted = toxicity.train_chain(table, learned, cues=toxicity.CATEGORY_CUES)
     tested = toxicity.score_toxicity(table, fitted).join(labels.exceptAll(learned), "doc_id")
     flagged = dict(tested.groupBy("toxic").agg(F.avg(F.col("is_toxic").cast("int"))).collect())
-    assert flagged[1] > 0.8 and flagged[0] < 0.01
+    assert flagged[1] > 0.85 and flagged[0] < 0.01
+
+    texts = dict(fetch(large_data, "SELECT doc_id, text FROM documents"))
+    clean = [texts[doc_id] for (doc_id,) in rows(tested.where("toxic = 0").select("doc_id"))]
+    books = [" ".join(clean[start : start + 50]) for start in range(0, len(clean), 50)]
+    assert (fitted.predict(pa.array(books))[:, -1] >= 0.5).mean() < 0.15
+
+
+def test_only_terms_that_harmless_texts_have_too_lose_weight_in_long_texts():
+    evidence = toxicity.Evidence(np.array([0, 1e-4]), added=np.array([0.3, 0.3]), floor=1e-3)
+    both_terms = SparseRows.counting(np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1]), (2, 2))
+    found = evidence.of(toxicity.TermCounts(both_terms, np.array([20, 100_000])))
+    short, long = found.values.reshape(2, 2)
+    assert long[0] == short[0] and long[1] < short[1] / 100
 
 
 def test_models_trained_on_nothing_reject_nothing(spark):
