@@ -62,8 +62,11 @@ def pack_documents(
 
     texts = documents.select(F.col("doc_id").cast("long"), well_formed("text"))
     schema = "doc_id long, curve_key long, doc_tokens long, token_bytes binary"
-    tokenized = store(map_batches(texts, tokenize, schema), "tokens")
-    in_order = running_totals(tokenized, [], ["curve_key", "doc_id"], ["doc_tokens"])
+    tokenized = map_batches(texts, tokenize, schema)
+    # Rows are numbered so that even those with the same key and id can be divided among tasks.
+    numbered = tokenized.withColumn("row", F.monotonically_increasing_id())
+    order = ["curve_key", "doc_id", "row"]
+    in_order = running_totals(store(numbered, "tokens"), [], order, ["doc_tokens"])
     return _cut(in_order, sequence_tokens)
 
 

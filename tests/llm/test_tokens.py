@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlens.llm import bpe, packing, queries, tokenization
@@ -134,6 +135,13 @@ def test_similar_documents_become_neighbours_whatever_the_partitions(spark):
     assert rows(queries.training_pieces(table.repartition(3))) == rows(pieces)
 
 
+def test_rows_with_the_same_text_and_id_are_divided_among_tasks(spark):
+    pieces = queries.training_pieces(documents(spark, [(None, None)] * 4000))
+    found = pieces.select("sequence_id", "offset", F.spark_partition_id().alias("task")).collect()
+    assert sorted(piece[:2] for piece in found) == [divmod(n, 2048) for n in range(4000)]
+    assert np.bincount([piece.task for piece in found]).max() < 1000
+
+
 def test_packed_pieces_tile_both_documents_and_sequences(spark, small_data):
     tokenizer = Tokenizer.from_file(tokenizer_path(queries.PACKING_TOKENIZER))
     texts = fetch(small_data, "SELECT doc_id, text FROM documents")
