@@ -3,12 +3,12 @@
 Documents that share a band are candidates, and every link is verified on the whole texts. No link
 is lost that verifying all pairs of every bucket would find, but no bucket is expanded like that:
 
-1. Exact copies collapse into one document.
-2. Each document is verified against one leader, which settles a family of near copies in linear
-   time.
-3. Where a bucket still holds several groups, its documents go through an exact prefix filter (Xiao
-   and others, 2008): two of them can only be similar enough if they share one of their rarest
-   shingles. That rules out documents which merely have boilerplate or an ancestor in common.
+1. Exact copies collapse into one text. Texts get numbers of their own, so the work does not depend
+   on how many rows share an id.
+2. Each text is verified against one leader, which settles a family of near copies in linear time.
+3. Where a bucket still holds several groups, its texts go through an exact prefix filter (Xiao and
+   others, 2008): two of them can only be similar enough if they share one of their rarest shingles.
+   That rules out texts which merely have boilerplate or an ancestor in common.
 4. The pairs across groups that remain are formed in tiles of bounded size, and verified.
 """
 
@@ -100,17 +100,22 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = texts.where(F.isnotnull("doc_id"))
     sketches = store(_sketches(texts, similarity), "sketches")
     alike = sketches.groupBy("fingerprint", "bands")
-    originals = store(alike.agg(F.min("doc_id").alias("original"), group_size()), "originals")
-    repeated = originals.where("size > 1").drop("bands")
+    distinct = alike.agg(F.min("doc_id").alias("original"), group_size())
+    originals = store(distinct.withColumn("text_id", F.monotonically_increasing_id()), "originals")
+    repeated = originals.where("size > 1").drop("bands", "text_id")
     copies = join_groups(sketches, repeated, "fingerprint", "doc_id").select("doc_id", "original")
 
     members = store(_bucket_members(originals), "members")
-    candidates = store(members.select("doc_id").distinct(), "candidates")
-    shingles = store(_shingles(filter_by_ids(texts, candidates, keep=True), similarity), "shingles")
+    named = originals.selectExpr("text_id", "original AS doc_id", "fingerprint")
+    candidates = store(named.join(members.select("text_id").distinct(), "text_id"), "candidates")
+    shingles = store(_shingles(texts, candidates, similarity), "shingles")
 
     to_leaders = _verified(_leader_pairs(members), shingles, similarity)
     groups = connected_components(copies.union(to_leaders))
-    remaining = _pairs_across_groups(_prefixes(members, groups, shingles, similarity), similarity)
+    placed = candidates.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    group_of = placed.select("text_id", F.coalesce("group", "doc_id").alias("group"))
+    prefixes = _prefixes(members.join(group_of, "text_id"), shingles, similarity)
+    remaining = _pairs_across_groups(prefixes, similarity)
     return connected_components(groups.union(_verified(remaining, shingles, similarity)))
 
 
@@ -124,54 +129,59 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         bands = (arrays.mix(signatures) * factors).reshape(-1, *shape).sum(axis=2)
         return {
             "doc_id": batch["doc_id"],
-            "fingerprint": [xxhash.xxh3_128_digest(strips.tobytes()) for strips, _ in each],
+            "fingerprint": _fingerprints(each),
             "bands": arrays.matrix_rows(bands.view(np.int64)),
         }
 
     return map_batches(texts, sketch, "doc_id long, fingerprint binary, bands array<long>")
 
 
-def _shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _fingerprints(each: list[tuple[np.ndarray, np.ndarray]]) -> list[bytes]:
+    return [xxhash.xxh3_128_digest(strips.tobytes()) for strips, _ in each]
+
+
+def _shingles(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """``text_id, doc_id, shingles`` once per candidate, however often its row is repeated."""
+
     def shingle(batch: pa.RecordBatch) -> dict:
         each = shingle_regions(batch["text"], similarity.shingle_words)
         hashes = [strips.view(np.int64) for strips, _ in each]
-        return {"doc_id": batch["doc_id"], "shingles": hashes}
+        return {"fingerprint": _fingerprints(each), "shingles": hashes}
 
-    return map_batches(texts, shingle, "doc_id long, shingles array<long>")
+    needed = filter_by_ids(texts, candidates.select("doc_id"), keep=True)
+    found = map_batches(needed, shingle, "fingerprint binary, shingles array<long>")
+    distinct = found.dropDuplicates(["fingerprint"])
+    return distinct.join(candidates, "fingerprint").select("text_id", "doc_id", "shingles")
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The documents of shared buckets. ``company`` is high at the centre of a family of copies."""
-    entries = originals.selectExpr("original AS doc_id", "explode(bands) AS bucket")
+    """The texts of shared buckets. ``company`` is high at the centre of a family of copies."""
+    entries = originals.selectExpr("text_id", "explode(bands) AS bucket")
     shared = store(entries.groupBy("bucket").agg(group_size()).where("size > 1"), "buckets")
-    members = join_groups(entries, shared.withColumn("company", F.col("size")), "bucket", "doc_id")
-    return members.withColumn("company", F.sum("company").over(Window.partitionBy("doc_id")))
+    members = join_groups(entries, shared.withColumn("company", F.col("size")), "bucket", "text_id")
+    return members.withColumn("company", F.sum("company").over(Window.partitionBy("text_id")))
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Pair each document with the other document that is central to most of its buckets."""
-    central = F.max(F.struct("company", "doc_id")).alias("leader")
+    """Pair each text with the other text that is central to most of its buckets."""
+    central = F.max(F.struct("company", "text_id")).alias("leader")
     leaders = store(members.groupBy("bucket").agg(central, group_size()), "leaders")
-    led = join_groups(members, leaders, "bucket", "doc_id").where("leader.doc_id != doc_id")
-    votes = led.repartition("doc_id").groupBy("doc_id", "leader").count()
-    return votes.groupBy("doc_id").agg(F.max(F.struct("count", "leader"))["leader"]["doc_id"])
+    led = join_groups(members, leaders, "bucket", "text_id").where("leader.text_id != text_id")
+    votes = led.repartition("text_id").groupBy("text_id", "leader").count()
+    return votes.groupBy("text_id").agg(F.max(F.struct("count", "leader"))["leader"]["text_id"])
 
 
-def _prefixes(
-    members: DataFrame, groups: DataFrame, shingles: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The rarest shingles of the documents in mixed buckets, as far as a link must include one.
+def _prefixes(grouped: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rarest shingles of the texts in mixed buckets, as far as a link must include one.
 
-    Only shingles that another group has too are of use. ``n_left`` counts a document's shingles
-    from this one on, which bounds its overlap with any document that shares no rarer one.
+    Only shingles that another group has too are of use. ``n_left`` counts a text's shingles
+    from this one on, which bounds its overlap with any text that shares no rarer one.
     """
-    grouped = members.join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
-    mixed = _in_several_groups(grouped, "bucket").select("doc_id", "group").distinct()
+    mixed = _in_several_groups(grouped, "bucket").select("text_id", "group").distinct()
     sized = shingles.withColumn("n_shingles", F.size("shingles"))
-    holders = sized.join(store(mixed, "mixed"), "doc_id")
-    uses = holders.select("doc_id", "group", "n_shingles", F.explode("shingles").alias("shingle"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n_uses"), "shingle")
+    holders = sized.join(store(mixed, "mixed"), "text_id")
+    uses = holders.select("text_id", "group", "n_shingles", F.explode("shingles").alias("shingle"))
+    commonest_first = Window.partitionBy("text_id").orderBy(F.desc("n_uses"), "shingle")
     shared = _in_several_groups(uses, "shingle")
     ranked = shared.withColumn("n_left", F.row_number().over(commonest_first))
     enough = similarity.reached(F.col("n_left"), F.col("n_shingles"), F.col("n_left"))
@@ -182,11 +192,11 @@ def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in more than one group, with its number of rows, ``n_uses``."""
     several = (F.min("group") < F.max("group")).alias("several")
     keys = rows.groupBy(key).agg(several, group_size()).where("several").select(key, "size")
-    return join_groups(rows, store(keys, key).withColumn("n_uses", F.col("size")), key, "doc_id")
+    return join_groups(rows, store(keys, key).withColumn("n_uses", F.col("size")), key, "text_id")
 
 
 def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each shingle, pair the documents outside its largest group with those of other groups."""
+    """For each shingle, pair the texts outside its largest group with those of other groups."""
     counts = prefixes.groupBy("shingle", "group").agg(
         F.count("*").alias("count"), F.min("n_shingles").alias("fewest")
     )
@@ -201,32 +211,33 @@ def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFra
         f"int(ceil((size - largest.count) / {_TILE_SIDE})) AS n_rows",
         f"int(ceil(size / {_TILE_SIDE})) AS n_columns",
     )
-    placed = join_groups(prefixes, store(layouts, "layouts"), "shingle", "doc_id")
+    placed = join_groups(prefixes, store(layouts, "layouts"), "shingle", "text_id")
     placed = placed.where(similarity.reached(*map(F.col, ("n_left", "n_shingles", "fewest"))))
 
     def tiled(rows: DataFrame, own: str, every: str, name: str) -> DataFrame:
         return rows.select(
             "shingle",
-            F.pmod(F.hash("doc_id"), F.col(f"n_{own}s")).alias(own),
+            F.pmod(F.hash("text_id"), F.col(f"n_{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
-            F.struct("doc_id", "group", "n_shingles", "n_left").alias(name),
+            F.struct("text_id", "group", "n_shingles", "n_left").alias(name),
         )
 
     outsiders = tiled(placed.where("group != largest"), "row", "column", "a")
     pairs = outsiders.join(tiled(placed, "column", "row", "b"), ["shingle", "row", "column"])
     at_most = F.least("a.n_left", "b.n_left")
     possible = similarity.reached(at_most, F.col("a.n_shingles"), F.col("b.n_shingles"))
-    ends = F.greatest("a.doc_id", "b.doc_id"), F.least("a.doc_id", "b.doc_id")
+    ends = F.greatest("a.text_id", "b.text_id"), F.least("a.text_id", "b.text_id")
     return pairs.where(possible & F.expr("a.group != b.group")).select(*ends).distinct()
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ids whose exact similarity reaches the threshold."""
+    """The document ids of the pairs of texts whose exact similarity reaches the threshold."""
     joined = pairs = store(pairs.toDF("a", "b"), "pairs")
     for side, other in ("ab", "ba"):
-        needed = filter_by_ids(shingles, pairs.select(side), keep=True).toDF(side, f"of_{side}")
+        needed = filter_by_ids(shingles, pairs.select(side), keep=True, on="text_id")
+        needed = needed.toDF(side, f"id_of_{side}", f"of_{side}")
         sizes = pairs.groupBy(side).agg(group_size())
         joined = join_groups(joined, needed, side, other, sizes=sizes)
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     similar = similarity.reached(overlap, F.size("of_a"), F.size("of_b"))
-    return joined.where(similar).select("a", "b")
+    return joined.where(similar).select("id_of_a", "id_of_b")

@@ -40,12 +40,12 @@ def group_size() -> Column:
     return F.count("*").alias("size")
 
 
-def filter_by_ids(documents: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
-    """Keep or drop the rows whose ``doc_id`` is in a stored table of one integer column.
+def filter_by_ids(rows: DataFrame, ids: DataFrame, keep: bool, on: str = "doc_id") -> DataFrame:
+    """Keep or drop the rows whose column ``on`` is in a stored table of one integer column.
 
     The ids are counted first. Up to `MAX_BROADCAST_IDS` are broadcast, so that no text moves.
     """
     ids = ids.toDF("_listed_id")
     listed = F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids.distinct()
-    same = documents["doc_id"] == ids["_listed_id"]
-    return documents.join(listed, same, "left_semi" if keep else "left_anti")
+    same = rows[on] == ids["_listed_id"]
+    return rows.join(listed, same, "left_semi" if keep else "left_anti")

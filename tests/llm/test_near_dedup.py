@@ -70,6 +70,21 @@ def test_large_groups_cost_about_one_verification_per_text(spark, verified_pairs
     assert sum(verified_pairs) < 2 * len(texts)
 
 
+def test_rows_that_share_an_id_do_not_multiply_the_comparisons(spark, monkeypatch):
+    compared, verify = [], near_dedup._verified
+
+    def counting(pairs, shingles, similarity):
+        compared.append(verify(pairs, shingles, near_dedup.Similarity(threshold=0)).count())
+        return verify(pairs, shingles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    listed = [(1, prose(1)), (2, edited(prose(1), 1, 0))] * 200
+    listed += [(1 + n % 3, prose(n)) for n in range(100, 400)]
+    found = near_dedup.near_duplicate_groups(documents(spark, listed))
+    assert classes(found) == {1: 1, 2: 1, 3: 3}
+    assert sum(compared) == 1
+
+
 def test_odd_rows(spark):
     table = documents(spark, [*odd_rows(), (None, "one"), (20, "other"), (20, "ONE")])
     originals = {1: 0, 6: 5, 20: 3}
