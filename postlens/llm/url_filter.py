@@ -59,39 +59,52 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     together. The longest name wins; among equals an allow does, and then the larger name. A null
     path counts as empty, a rule without a host fits nothing, and an unknown action is an error.
 
-    Rules are looked up once per distinct host, so the list may be of any length.
+    A path is cut at the lengths that its domains' rules have, and the prefixes are looked up. So
+    the list may be of any length, even for a single site.
     """
+    rules = store(_rules_by_prefix(rules), "rules")
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
     located = urls.withColumns({"host": url_host("url"), "path": url_path("url")})
-    hosts = located.groupBy("host").agg(group_size()).withColumn("labels", F.split("host", r"\."))
+    places = located.groupBy("host", "path").agg(group_size())
+    found = lookup(_prefixes(places, store(lengths, "lengths")), rules, ["domain", "prefix"])
+    best = found.groupBy(*places.columns).agg(F.max("rule").alias("best"))
+
+    place = F.concat("host", "path").alias("_place")
+    # Places without a rule stay only so that the large ones among them are salted.
+    needed = best.where("best IS NOT NULL OR size > 1")
+    ruled = needed.select(place, "size", F.col("best.name").alias("rule"), "best.action")
+    keyed = located.select("*", place)
+    return join_groups(keyed, store(ruled, "ruled"), "_place", F.struct("*"), "left").drop("_place")
+
+
+def _prefixes(places: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Each ``domain`` and ``prefix`` under which a place may have a rule; at least one row each."""
     depths = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(_MAX_LABELS)))
     domains = F.transform(depths, lambda n: F.array_join(F.slice("labels", -n, n), "."))
-    each_domain = hosts.select("host", "size", F.explode(domains).alias("domain"))
-    found = lookup(each_domain, store(_rules_by_domain(rules), "rules"), ["domain"])
-    by_host = found.groupBy("host", "size").agg(F.flatten(F.collect_list("rules")).alias("rules"))
+    labelled = places.withColumn("labels", F.split("host", r"\."))
+    each_domain = labelled.select(*places.columns, F.explode(domains).alias("domain"))
+    fitting = F.filter("lengths", lambda length: length <= F.length("path"))
+    prefix = F.explode_outer(F.transform(fitting, lambda length: F.left("path", length)))
+    return lookup(each_domain, lengths, ["domain"]).withColumn("prefix", prefix).drop("lengths")
 
-    joined = join_groups(located, store(by_host, "hosts"), "host", F.struct("*"))
-    best = F.array_max(F.filter("rules", lambda rule: F.startswith("path", rule["path"])))
-    return joined.withColumns({"rule": best["name"], "action": best["action"]}).drop("rules")
 
-
-def _rules_by_domain(rules: DataFrame) -> DataFrame:
-    """Per ``domain``, its ``rules`` as structs that compare in order of precedence."""
+def _rules_by_prefix(rules: DataFrame) -> DataFrame:
+    """Per ``domain`` and ``prefix``, one ``rule``: a struct that compares by precedence."""
     known = F.col("action").isin(ALLOW, BLOCK)
     action = F.when(known, F.col("action")).otherwise(F.raise_error("a rule has an unknown action"))
     tidy = rules.select(
         action.alias("action"),
         url_host(F.concat(F.lit("://"), "host")).alias("domain"),
-        F.coalesce("path", F.lit("")).alias("path"),
+        F.coalesce("path", F.lit("")).alias("prefix"),
     )
-    name = F.concat("domain", "path")
+    name = F.concat("domain", "prefix")
     rule = F.struct(
         F.length(name).alias("length"),
         (F.col("action") == ALLOW).alias("allows"),
         name.alias("name"),
         "action",
-        "path",
     )
-    return tidy.where("domain != ''").groupBy("domain").agg(F.collect_set(rule).alias("rules"))
+    return tidy.where("domain != ''").groupBy("domain", "prefix").agg(F.max(rule).alias("rule"))
 
 
 def _inherited_blocks(judged: DataFrame, links: DataFrame) -> DataFrame:

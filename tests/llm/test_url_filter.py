@@ -50,6 +50,16 @@ def test_the_longest_rule_of_a_host_or_its_parents_wins(spark):
         match_rules(urls, rules(spark, [("deny", "a.test", "/")]))
 
 
+def test_one_site_may_have_very_many_rules_and_urls(spark):
+    listed = spark.range(0, 200_000, 2).selectExpr(
+        "'block' AS action", "'big.test' AS host", "concat('/user/', id, '/') AS path"
+    )
+    urls = spark.range(200_000).selectExpr("id", "concat('http://big.test/user/', id, '/a') AS url")
+    found = match_rules(urls, listed)
+    expected = "if(id % 2 = 0, concat('big.test/user/', id, '/'), NULL)"
+    assert rows(found.selectExpr("count(*)", f"every(rule <=> {expected})")) == [(200_000, True)]
+
+
 def test_links_are_found_in_any_spelling_but_not_in_comments_or_scripts(spark):
     html = f"""
         <!-- {canonical("/comment")} --><script>x = '{canonical("/script")}'</script>
