@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm import arrays
 from postlens.llm.pair_index import MergeTable, PairIndex
-from postlens.llm.runtime import in_chunks, prepare_workers, well_formed
+from postlens.llm.runtime import in_chunks, prepare_workers, releasing_memory, well_formed
 from postlens.llm.tokenization import WordwiseEncoder, load_tokenizer, share_tokenizer
 
 _CHUNK_BYTES = 6 * 2**20
@@ -40,7 +40,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     definition = share_tokenizer(documents.sparkSession, tokenizer_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches, _CHUNK_BYTES):
+        for chunk in in_chunks(releasing_memory(batches), _CHUNK_BYTES):
             token_ids = index_encoder(definition.value).encode(chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": token_ids})
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlens.llm import arrays
 from postlens.llm.examples import MAX_EXAMPLES, labelled_sample
 from postlens.llm.network import Network, calibrate, fit_network
-from postlens.llm.runtime import prepare_workers, well_formed
+from postlens.llm.runtime import map_column, prepare_workers, well_formed
 from postlens.llm.word_vectors import WordVectors, learn_word_vectors
 
 _ONE_IN_N_CALIBRATES = 5
@@ -48,7 +48,7 @@ def train_quality_model(
         return arrays.matrix_rows(vectors.pool(texts))
 
     examples = labelled_sample(documents, labels, [label], max_examples, seed)
-    pooled = examples.select("draw", label, F.arrow_udf(pool, "array<float>")("text").alias("row"))
+    pooled = examples.select("draw", label, map_column("text", pool, "array<float>").alias("row"))
     table = pooled.orderBy("draw").limit(max_examples).toArrow()
     features = arrays.flatten(table["row"].combine_chunks())[0].reshape(-1, vectors.pooled_size)
     target = table[label].to_numpy()
@@ -79,4 +79,4 @@ def _score(documents: DataFrame, model: QualityModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array(model.predict(texts))
 
-    return F.arrow_udf(predict, "double")(well_formed("text"))
+    return map_column(well_formed("text"), predict, "double")

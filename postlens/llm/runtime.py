@@ -46,6 +46,28 @@ def well_formed(name: str) -> Column:
     return F.make_valid_utf8(name).alias(name)
 
 
+def releasing_memory(batches: Iterator) -> Iterator:
+    """Pass on a task's input, and return what Arrow has freed to the system when it ends.
+
+    Workers outlive their tasks, and with Arrow's own allocator each would stay at its largest size.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from batches
+    pa.system_memory_pool().release_unused()
+
+
+def map_column(
+    column: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Column:
+    """Apply a function to a column, an Arrow batch at a time. Call `prepare_workers` first."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(function, releasing_memory(batches))
+
+    apply.__name__ = function.__name__
+    return F.arrow_udf(apply, result_type)(column)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
@@ -53,7 +75,7 @@ def map_batches(
     prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             if batch.num_rows:
                 yield pa.record_batch(function(batch))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlens.llm import arrays
 from postlens.llm.examples import MAX_EXAMPLES, labelled_sample
 from postlens.llm.linear import SparseRows, fit_logistic
-from postlens.llm.runtime import map_batches, prepare_workers, well_formed
+from postlens.llm.runtime import map_batches, map_column, prepare_workers, well_formed
 from postlens.llm.words import plain_words
 from postlens.workspace import store
 
@@ -195,7 +195,7 @@ def _odds_ratio(positives, totals, rate: float):
 def _telling_terms(examples: DataFrame, categories: Sequence[str], max_terms: int) -> np.ndarray:
     """The terms that are most over-represented in any category, ascending by hash."""
     n_examples, *n_positives = examples.agg(F.count("*"), *map(F.sum, categories)).first()
-    terms = F.arrow_udf(_distinct_terms, "array<bigint>")("text")
+    terms = map_column("text", _distinct_terms, "array<bigint>")
     counts = (
         examples.select(F.explode(terms).alias("term"), *categories)
         .groupBy("term")
@@ -268,7 +268,7 @@ def _probabilities(documents: DataFrame, chain: ToxicityChain) -> Column:
         return pa.StructArray.from_arrays(list(chain.predict(texts).T), chain.categories)
 
     fields = ", ".join(f"`{name}`: double" for name in chain.categories)
-    return F.arrow_udf(predict, f"struct<{fields}>")(well_formed("text"))
+    return map_column(well_formed("text"), predict, f"struct<{fields}>")
 
 
 def _cued_label(verdict: str, words: Sequence[str]) -> Column:

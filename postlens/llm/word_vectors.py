@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm import arrays
-from postlens.llm.runtime import prepare_workers, well_formed
+from postlens.llm.runtime import prepare_workers, releasing_memory, well_formed
 from postlens.llm.words import Words, written_words
 
 _VIEWS = 2
@@ -73,7 +73,7 @@ def learn_word_vectors(
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, signs = _index_vectors(slots, dimensions, seed)
         sums = np.zeros((_VIEWS * slots, dimensions), np.int64)
-        for batch in batches:
+        for batch in releasing_memory(batches):
             _add_contexts(sums, written_words(batch["text"]), places, signs)
         used = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([used, *sums[used].T], ["slot", *names])
