@@ -72,9 +72,11 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     place = F.concat("host", "path").alias("_place")
     # Places without a rule stay only so that the large ones among them are salted.
     needed = best.where("best IS NOT NULL OR size > 1")
-    ruled = needed.select(place, "size", F.col("best.name").alias("rule"), "best.action")
-    keyed = located.select("*", place)
-    return join_groups(keyed, store(ruled, "ruled"), "_place", F.struct("*"), "left").drop("_place")
+    name = F.col("best.name").alias("rule")
+    ruled = store(needed.select(place, "size", name, "best.action"), "ruled")
+    # This table grows with the URLs, and compresses well enough to look fit for a broadcast.
+    keyed, merged = located.select("*", place), ruled.hint("merge")
+    return join_groups(keyed, merged, "_place", F.struct("*"), "left", sizes=ruled).drop("_place")
 
 
 def _prefixes(places: DataFrame, lengths: DataFrame) -> DataFrame:
