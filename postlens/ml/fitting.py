@@ -21,6 +21,7 @@ from postlens.defaults import (
     VALIDATION_SHARE,
 )
 from postlens.functions.hashing import chosen
+from postlens.ml import newton
 from postlens.ml.encodings import Classifier, feature_vector, holds_positions, margins
 from postlens.ml.metrics import exact_auc
 from postlens.schemas import FLAGGED
@@ -28,6 +29,8 @@ from postlens.workspace import run_concurrently
 
 # Every solver step is a Spark job. Tasks smaller than this cost more to start than to run.
 _MIN_SPARSE_ROWS, _MIN_DENSE_ROWS = 50_000, 5_000
+# Newton's method holds a matrix of features by features.
+_MAX_NEWTON_FEATURES = 2048
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class Grid:
     """The settings to try. Ties go to the values listed first.
 
     Each of the ``parallelism`` concurrent fits caches its own copy of the examples; lower it if
-    those do not fit in the cluster's memory.
+    those do not fit in the cluster's memory. Fits by Newton's method cache nothing.
     """
 
     reg_params: Sequence[float] = REG_PARAMS
@@ -75,7 +78,8 @@ class Tuning:
 class Fitter:
     """Fits L2 logistic regressions on one set of examples with ``encoding`` and ``label``.
 
-    The penalty applies to standardised features and spares the intercept.
+    The penalty applies to standardised features and spares the intercept. Dense examples that fill
+    several tasks are fitted by Newton's method, and all others by MLlib, to the same optimum.
     """
 
     def __init__(self, examples: DataFrame, size: int = FEATURE_SIZE):
@@ -87,9 +91,22 @@ class Fitter:
         tasks = max(math.ceil(self.n_rows / task_rows), 1)
         features = feature_vector(examples, size).alias("features")
         self._examples = examples.select(features, "label").coalesce(tasks)
-
-    def fit(self, reg_param: float, max_iter: int = MAX_ITERS[0], threshold: float = 0.5) -> Fit:
-        """Fit to convergence or ``max_iter``. Without examples every post gets even odds."""
+        self._encoded = examples
+        self._many_dense = tasks > 1 and not holds_positions(examples)
+
+    def fit(
+        self,
+        reg_param: float,
+        max_iter: int = MAX_ITERS[0],
+        threshold: float = 0.5,
+        start: Classifier | None = None,
+    ) -> Fit:
+        """Fit to convergence or ``max_iter``. Without examples every post gets even odds.
+
+        Newton's method begins at ``start``, a classifier fitted on similar examples, if given one.
+        """
+        if self._suits_newton([reg_param]):
+            return self._fit_by_newton([reg_param], max_iter, threshold, start)[0]
         settings = threshold, reg_param, max_iter
         if self.n_rows == 0:
             return Fit(Classifier(0.0, (0.0,) * self._size, *settings), None, 0)
@@ -108,6 +125,43 @@ class Fitter:
                 converged = fits[max_iter]
         return fits
 
+    def fit_grid(self, grid: Grid) -> list[dict[int, Fit]]:
+        """For each of the grid's penalties, a fit for each of its iteration limits."""
+        if not self._suits_newton(grid.reg_params):
+            return run_concurrently(
+                self._examples.sparkSession,
+                lambda reg_param: self.fit_each_limit(reg_param, grid.max_iters),
+                grid.reg_params,
+                grid.parallelism,
+            )
+        by_limit, converged = {}, None
+        for max_iter in sorted(grid.max_iters):
+            by_limit[max_iter] = converged or self._fit_by_newton(grid.reg_params, max_iter)
+            if all(fit.iterations < max_iter for fit in by_limit[max_iter]):
+                converged = by_limit[max_iter]
+        return [dict(zip(by_limit, fits)) for fits in zip(*by_limit.values())]
+
+    def _suits_newton(self, reg_params: Sequence[float]) -> bool:
+        has_one_optimum = self.has_both_classes and min(reg_params) > 0
+        return self._many_dense and has_one_optimum and self._size <= _MAX_NEWTON_FEATURES
+
+    def _fit_by_newton(
+        self,
+        reg_params: Sequence[float],
+        max_iter: int,
+        threshold: float = 0.5,
+        start: Classifier | None = None,
+    ) -> list[Fit]:
+        solutions = newton.solve(self._encoded, self.n_rows, reg_params, max_iter, start)
+        return [
+            Fit(
+                Classifier(found.intercept, found.coefficients, threshold, reg_param, max_iter),
+                found.objective,
+                found.iterations,
+            )
+            for reg_param, found in zip(reg_params, solutions)
+        ]
+
 
 def tune(
     examples: DataFrame,
@@ -124,12 +178,7 @@ def tune(
     """
     held_back = chosen(key, validation_share, "validation", seed)
     fitter = Fitter(examples.where(~held_back), size)
-    fits_by_penalty = run_concurrently(
-        examples.sparkSession,
-        lambda reg_param: fitter.fit_each_limit(reg_param, grid.max_iters),
-        grid.reg_params,
-        grid.parallelism,
-    )
+    fits_by_penalty = fitter.fit_grid(grid)
     candidates = {fit.classifier for fits in fits_by_penalty for fit in fits.values()}
     aucs = _validate(examples.where(held_back), list(candidates))
     trials = [
@@ -139,7 +188,9 @@ def tune(
         for threshold in grid.thresholds
     ]
     best = max(trials, key=lambda trial: -1 if trial.auc is None else trial.auc)
-    winner = Fitter(examples, size).fit(best.reg_param, best.max_iter, best.threshold)
+    best_fit = fits_by_penalty[grid.reg_params.index(best.reg_param)][best.max_iter]
+    start = best_fit.classifier if fitter.has_both_classes else None
+    winner = Fitter(examples, size).fit(best.reg_param, best.max_iter, best.threshold, start)
     return Tuning(trials, best, winner.classifier)
 
 

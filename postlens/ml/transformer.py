@@ -3,15 +3,20 @@
 import os
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
+from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 from pyspark import SparkFiles, cloudpickle
 
+from postlens.ml.first_tokens import STATES, trim
+
 # Sent to the workers with each job, so that they do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOKENS_PER_RUN = 4096
+_PROBE_TOKENS = 16
 
 
 def is_remote(folder: str) -> bool:
@@ -28,17 +33,15 @@ class Transformer:
 
     def __init__(self, tokenizer: str, network: bytes | str, max_tokens: int):
         """Takes the content of a ``tokenizer.json``, and that of a ``model.onnx`` or its path."""
-        import onnxruntime
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._window = max_tokens - self._tokenizer.num_special_tokens_to_add(False)
-        # Spark already runs one task per core.
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = options.inter_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(network, options)
+        shape = 3, min(max_tokens, _PROBE_TOKENS)
+        probe = np.random.default_rng(0).integers(self._tokenizer.get_vocab_size(False), size=shape)
+        self._session = _open_trimmed(network, probe)
 
     @classmethod
     def from_folder(cls, folder: str, max_tokens: int) -> "Transformer":
@@ -62,11 +65,12 @@ class Transformer:
                 indexes, token_ids = zip(*windows[start : start + step])
                 owners.extend(indexes)
                 lengths.extend([length] * len(indexes))
-                states.append(self._first_states(np.array(token_ids, dtype=np.int64)))
+                states.append(_first_states(self._session, np.array(token_ids, dtype=np.int64)))
 
         shares = np.array(lengths) / np.bincount(owners, weights=lengths)[owners]
         vectors = np.zeros((len(distinct), states[0].shape[1]))
-        np.add.at(vectors, owners, np.concatenate(states) * shares[:, None])
+        for owner, state in zip(owners, np.concatenate(states) * shares[:, None]):
+            vectors[owner] += state
         return vectors[[distinct[text] for text in texts]]
 
     def _windows(self, text: str) -> Iterator[list[int]]:
@@ -76,11 +80,32 @@ class Transformer:
         for window in (framed, *framed.overflowing):
             yield window.ids
 
-    def _first_states(self, token_ids: np.ndarray) -> np.ndarray:
-        available = {
-            "input_ids": token_ids,
-            "attention_mask": np.ones_like(token_ids),
-            "token_type_ids": np.zeros_like(token_ids),
-        }
-        inputs = {needed.name: available[needed.name] for needed in self._session.get_inputs()}
-        return self._session.run(["last_hidden_state"], inputs)[0][:, 0, :].copy()
+
+def _open(network: bytes | str):
+    import onnxruntime
+
+    # Spark already runs one task per core.
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = options.inter_op_num_threads = 1
+    return onnxruntime.InferenceSession(network, options)
+
+
+def _open_trimmed(network: bytes | str, probe: np.ndarray):
+    """The trimmed network if it gives the same states for ``probe``, otherwise the whole one."""
+    expected = _first_states(_open(network), probe)
+    # The runtime's errors have no narrower base class.
+    with suppress(Exception):
+        trimmed = _open(trim(Path(network).read_bytes() if isinstance(network, str) else network))
+        if np.allclose(_first_states(trimmed, probe), expected, atol=1e-6):
+            return trimmed
+    return _open(network)
+
+
+def _first_states(session, token_ids: np.ndarray) -> np.ndarray:
+    available = {
+        "input_ids": token_ids,
+        "attention_mask": np.ones_like(token_ids),
+        "token_type_ids": np.zeros_like(token_ids),
+    }
+    inputs = {needed.name: available[needed.name] for needed in session.get_inputs()}
+    return session.run([STATES], inputs)[0][:, 0, :].copy()
