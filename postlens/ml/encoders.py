@@ -1,5 +1,6 @@
 """Encoders: the ways in which a post becomes a fixed number of features."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -22,12 +23,19 @@ from postlens.schemas import COUNT_COLUMNS
 
 BatchFunction = Callable[[Sequence[str]], np.ndarray]
 
+# A network's work follows the length of the text, and even an empty post has its framing tokens.
+_TASK_TEXT_BYTES, _FRAME_BYTES = 2 * 2**20, 8
+
 
 class Encoder(ABC):
-    """Turns a column of posts into ``size`` features. ``name`` identifies it in saved models."""
+    """Turns a column of posts into ``size`` features. ``name`` identifies it in saved models.
+
+    Posts should go through `in_short_tasks` before an encoder that is ``costly``.
+    """
 
     name: str
     size: int
+    costly = False
 
     @abstractmethod
     def encode(self, posts: DataFrame, text: str = "tweet_text") -> DataFrame:
@@ -113,6 +121,7 @@ class TransformerEncoder(Encoder):
     size: int = FEATURE_SIZE
     max_tokens: int = 512
     name = "transformer"
+    costly = True
 
     def encode(self, posts: DataFrame, text: str = "tweet_text") -> DataFrame:
         if is_remote(self.folder):
@@ -135,6 +144,7 @@ class StoredTransformer(Encoder):
     max_tokens: int = 512
     size: int = FEATURE_SIZE
     name = "stored_transformer"
+    costly = True
 
     @classmethod
     def from_table(cls, models: DataFrame, uncased: bool) -> "StoredTransformer":
@@ -162,6 +172,10 @@ class NormalizingEncoder(Encoder):
     def size(self) -> int:
         return self.inner.size
 
+    @property
+    def costly(self) -> bool:
+        return self.inner.costly
+
     def encode(self, posts: DataFrame, text: str = "tweet_text") -> DataFrame:
         normalized = self.normalizer.apply(posts, text, "_normalized")
         return self.inner.encode(normalized, "_normalized").drop("_normalized")
@@ -207,6 +221,20 @@ class ProfileEncoder(Encoder):
         return F.when(count >= 0, band).otherwise(0).cast("int")
 
 
+def in_short_tasks(posts: DataFrame, text: str = "tweet_text") -> DataFrame:
+    """Deal posts evenly into tasks of about 2 MB of text at most, equally many for each core.
+
+    Spark sizes a scan's tasks for reading, so with a network behind them they would get longer as
+    the table grows, instead of more numerous. This takes one extra scan of the texts.
+    """
+    n_bytes = F.coalesce(F.octet_length(text), F.lit(0)) + _FRAME_BYTES
+    total = posts.agg(F.sum(n_bytes)).first()[0] or 0
+    if total <= _TASK_TEXT_BYTES:
+        return posts
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    return posts.repartition(cores * math.ceil(total / (cores * _TASK_TEXT_BYTES)))
+
+
 def embed(posts: DataFrame, encoder: Encoder, text: str = "tweet_text") -> DataFrame:
     """Add ``features``: the encoded text as a vector that any MLlib estimator accepts."""
     encoded = encoder.encode(posts, text)

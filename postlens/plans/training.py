@@ -16,6 +16,7 @@ from postlens.ml.encoders import (
     TokenEncoder,
     TransformerEncoder,
     embed,
+    in_short_tasks,
 )
 from postlens.ml.encodings import ENCODING, Classifier
 from postlens.ml.fitting import Grid, tune
@@ -80,7 +81,8 @@ class Training:
     def scored_posts(self) -> DataFrame:
         """Every post with its score and the winning settings, unused posts included."""
         settings = {name: F.lit(getattr(self.report, name)) for name in ("reg_param", "threshold")}
-        return score(self.posts, [self.detector]).withColumns(settings)
+        posts = _dealt_for(self.detector.encoder, self.posts)
+        return score(posts, [self.detector]).withColumns(settings)
 
 
 @dataclass(frozen=True)
@@ -289,7 +291,8 @@ def build_training_set(
     spark, posts = posts.sparkSession, with_text(posts)
     sampler = ClassSampler(posts, seed=seed)
     used = posts.withColumn("split", balanced_split(sampler, limit, seed)).where(_is_used())
-    examples = embed(used, encoder).select("post_id", "tweet_text", "features", "label", "split")
+    embedded = embed(_dealt_for(encoder, used), encoder)
+    examples = embedded.select("post_id", "tweet_text", "features", "label", "split")
     examples.write.parquet(target, "overwrite")
 
     sizes = [{"label": label, "n_available": size} for label, size in sampler.sizes.items()]
@@ -315,7 +318,7 @@ def balanced_split(sampler: ClassSampler, limit: int = 0, seed: int = SEED) -> C
 
 def encode_examples(posts: DataFrame, encoder: Encoder) -> DataFrame:
     """Encode the posts that have a side, once, into the shared folder."""
-    encoded = encoder.encode(posts.where(_is_used()))
+    encoded = encoder.encode(_dealt_for(encoder, posts.where(_is_used())))
     return materialize(encoded.select("post_id", "label", "split", ENCODING))
 
 
@@ -348,5 +351,9 @@ def _write_test_curve(scored: DataFrame, path: str) -> None:
     FileSystem(scored.sparkSession, path).write(path, curve.encode())
 
 
+def _dealt_for(encoder: Encoder, posts: DataFrame) -> DataFrame:
+    return in_short_tasks(posts) if encoder.costly else posts
+
+
 def _is_used() -> Column:
     return F.col("split") != UNUSED

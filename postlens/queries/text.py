@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions import strings, unicode
-from postlens.ml.encoders import NormalizingEncoder, StoredTransformer, TokenEncoder
+from postlens.ml.encoders import NormalizingEncoder, StoredTransformer, TokenEncoder, in_short_tasks
 from postlens.ml.encodings import ENCODING
 from postlens.operators import inflection, morphology, normalization
 from postlens.operators.curation import is_complete, text_record
@@ -138,7 +138,7 @@ def embed_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_text_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post's 768 ``features`` from the stored cased and uncased transformer."""
     models = read_table(spark, data_dir, "encoder_models")
-    posts = with_text(_posts(spark, data_dir))
+    posts = in_short_tasks(with_text(_posts(spark, data_dir)))
     for name in ("cased", "uncased"):
         encoder = StoredTransformer.from_table(models, uncased=name == "uncased")
         posts = encoder.encode(posts).withColumnRenamed(ENCODING, name)

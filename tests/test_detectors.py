@@ -8,10 +8,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.tuning import TrainValidationSplit
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlens.commands import import_model
-from postlens.ml import store
+from postlens.ml import encoders, store
 from postlens.ml.detector import Detector, score
 from postlens.ml.encoders import (
     CustomEncoder,
@@ -24,6 +25,7 @@ from postlens.ml.encoders import (
 )
 from postlens.ml.encodings import Classifier
 from postlens.operators.normalization import Normalizer
+from postlens.plans.training import encode_examples
 from postlens.queries import sql_terms
 from postlens.queries.text import embed_text_transformer
 from postlens.queries.training import export_model, train_normalized_detector
@@ -103,6 +105,24 @@ def test_stored_transformers_embed_awkward_posts_as_the_runtime_does(
             assert np.allclose(found[post_id, name], expected, atol=1e-4)
 
 
+@pytest.mark.parametrize("posts_per_core", [20, 60])
+def test_more_posts_give_a_network_more_tasks_instead_of_longer_ones(
+    spark, tmp_path, small_data, network, monkeypatch, posts_per_core
+):
+    monkeypatch.setattr(encoders, "_TASK_TEXT_BYTES", 2000)
+    n_posts = posts_per_core * spark.sparkContext.defaultParallelism
+    columns = "id AS post_id", "repeat('ak ', 30) AS tweet_text", "1 AS label", "'train' AS split"
+    table = spark.range(n_posts, numPartitions=1).selectExpr(*columns)
+    table.write.parquet(f"{tmp_path}/labelled_posts.parquet")
+    (tmp_path / "encoder_models.parquet").symlink_to(f"{small_data}/encoder_models.parquet")
+
+    embedded = embed_text_transformer(spark, tmp_path).where("encoder = 'cased'")
+    examples = encode_examples(table, NormalizingEncoder(Normalizer(), TransformerEncoder(network)))
+    for encoded in (embedded, examples):
+        loads = values(encoded.groupBy(F.spark_partition_id()).count(), "count")
+        assert loads == [20] * (n_posts // 20)
+
+
 def test_a_saved_normalising_transformer_detector_scores_raw_posts(spark, small_data):
     scored = train_normalized_detector(spark, small_data).collect()
     texts = fetch(small_data, f"{TEXTS_SQL} WHERE tweet_text <> ''")
