@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from postlens.functions.planning import once
 from postlens.functions.strings import file_name, parse_count
 from postlens.schemas import BATCH_COLUMN, CANONICAL_COLUMNS, COUNT_COLUMNS
+from postlens.sources.filesystem import list_in_few_tasks
 from postlens.sources.tables import BATCH_BYTES, stream_options
 
 # Left to detect the line ending, Spark would also rewrite line breaks inside quoted text.
@@ -52,6 +53,7 @@ def read_csv(
     ``trust_header`` saves that scan where a header that ends in LF speaks for all records, as in
     corpora written here.
     """
+    list_in_few_tasks(spark)
     header = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=False).columns
     schema = _strings([name.removesuffix("\r") for name in header])
     all_lf = trust_header and schema.names == header
@@ -76,6 +78,7 @@ def read_csv(
 
 def stream_dumps(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Follow a folder of dumps as a stream with the ``path`` of each new file, for `read_dumps`."""
+    list_in_few_tasks(spark)
     listing = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.load(folder, "binaryFile", listing, **stream_options(batch_bytes))
     return files.where(F.col("length") > 0).select("path")

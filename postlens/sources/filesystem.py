@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class FileSystem:
     """The file system that holds ``location``. Meant for markers and folders, never for data."""
@@ -63,6 +65,16 @@ class FileSystem:
             self._files.delete(self._path(folder), True)
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Have the session look up many paths in one task per core, unless it has its own setting.
+
+    By default Spark starts a task for each path, and each task sends back a report many times
+    the size of its file's entry. The setting stays, since streams consult it for each batch.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+
+
 def require_separate(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that is or holds ``source``, since overwriting it would destroy that."""
     inner = FileSystem(spark, source).qualified(source)

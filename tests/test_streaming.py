@@ -17,6 +17,7 @@ from postlens.operators.suspects import scorable_posts
 from postlens.queries import streams
 from postlens.sources.archive import read_hourly_json, stream_archive_lines
 from postlens.sources.csv_files import read_canonical, stream_dumps
+from postlens.sources.filesystem import LISTING_TASKS_SETTING
 from postlens.sources.tables import read_table, stream_table
 from postlens.streaming import corpora, counts
 from tests.support import assert_matches_sql, dump_text, post_line, rows, snapshot, write_files
@@ -100,6 +101,29 @@ def test_a_streamed_dump_is_read_by_its_own_header(spark, tmp_path):
     assert rows(read_canonical(spark, target).select("tweet_text")) == [("a",)]
 
 
+def test_many_small_dumps_do_not_take_a_task_each(spark, tmp_path):
+    n_files = 40 + 4 * spark.sparkContext.defaultParallelism
+    contents = {f"{n}.csv": dump_text({"tweet_text": f"{n}.csv"}) for n in range(n_files)}
+    files = stream_dumps(spark.newSession(), write_files(tmp_path / "dumps", contents))
+    target, checkpoint = f"{tmp_path}/corpus", f"{tmp_path}/checkpoint"
+    running = corpora.stream_flagged_posts(files, target, checkpoint)
+    running.awaitTermination()
+    texts = rows(read_canonical(spark, target).select("tweet_text"))
+    assert sorted(text for (text,) in texts) == sorted(contents)
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(running.runId))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < n_files / 2
+
+
+def test_following_dumps_respects_a_chosen_number_of_listing_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(LISTING_TASKS_SETTING, 77)
+    stream_dumps(session, str(tmp_path))
+    assert session.conf.get(LISTING_TASKS_SETTING) == "77"
+
+
 @pytest.mark.parametrize("kind", ["many models", "large lexicon"])
 def test_streamed_scores_equal_batch_scores_at_any_size(spark, tmp_path, awkward_data, kind):
     models = f"{tmp_path}/models"
